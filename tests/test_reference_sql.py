@@ -1,0 +1,23 @@
+"""Every job with reference SQL returns the same rows and columns as that SQL in DuckDB."""
+
+import os
+
+import pytest
+
+from tessera.plans import card_queries, reference_sql
+from tests.comparison import assert_same_multiset, duckdb_rows, spark_rows
+from tests.conftest import data_root
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_matches_reference_sql(spark, name, folder):
+    path = os.path.join(data_root(), folder)
+    if not os.path.exists(path):
+        pytest.skip(f"no {folder} tables")
+    df = getattr(card_queries, name)(spark, path)
+    columns, expected = duckdb_rows(reference_sql.load(name), path)
+    assert df.columns == columns
+    assert_same_multiset(spark_rows(df), expected)
