@@ -1,0 +1 @@
+"""Structured Streaming jobs that apply extract files as they arrive."""
