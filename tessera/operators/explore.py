@@ -67,7 +67,8 @@ def balance_by_description(
     condition = (F.col("fechacorte") == F.lit(key_to_date(date_key))) & F.col("descripcion").contains(pattern)
     if entity is not None:
         condition = condition & (F.col("nombreentidad") == entity)
-    fact = star.fact_of(report.where(condition))
+    needed = ["id_descripcion", "valor"] + (["id_nombre_entidad"] if entity is not None else [])
+    fact = star.fact_of(report.where(condition), needed)
     descriptions = star.dim_descripcion.where(F.col("id_descripcion").isNotNull())
     if entity is not None:
         keys = star.dim_nombre_entidad.where(F.col("nombre_entidad") == entity).select("id_nombre_entidad")

@@ -11,7 +11,7 @@ within the session bound, otherwise joined by shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,12 +72,23 @@ def conform(report: DataFrame, count_codes: Iterable[int] = COUNT_CODES) -> Data
 
 
 def assemble_fact(
-    rows: DataFrame, entities: Dimension, descriptions: Dimension, count_codes: Iterable[int] = COUNT_CODES
+    rows: DataFrame,
+    entities: Dimension,
+    descriptions: Dimension,
+    count_codes: Iterable[int] = COUNT_CODES,
+    columns: Sequence[str] = FACT_COLUMNS,
 ) -> DataFrame:
-    """Conform report rows and key them with the entity and description dimensions."""
-    keyed = resolve_key(conform(rows, count_codes), entities, "nombreentidad", "nombre_entidad", "id_nombre_entidad")
-    keyed = resolve_key(keyed, descriptions, "descripcion", "descripcion", "id_descripcion")
-    return keyed.select(*FACT_COLUMNS)
+    """Conform report rows and key them with the entity and description dimensions.
+
+    Only the key joins that ``columns`` need are made, so a job that never
+    uses a key neither joins for it nor reads its text column.
+    """
+    keyed = conform(rows, count_codes)
+    if "id_nombre_entidad" in columns:
+        keyed = resolve_key(keyed, entities, "nombreentidad", "nombre_entidad", "id_nombre_entidad")
+    if "id_descripcion" in columns:
+        keyed = resolve_key(keyed, descriptions, "descripcion", "descripcion", "id_descripcion")
+    return keyed.select(*columns)
 
 
 @dataclass(frozen=True)
@@ -95,12 +106,12 @@ class Star:
     descriptions: Dimension
     count_codes: tuple[int, ...] = COUNT_CODES
 
-    def fact_of(self, rows: DataFrame) -> DataFrame:
-        """Fact rows for any subset of report rows, keyed with this star's dimensions.
+    def fact_of(self, rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+        """Fact ``columns`` for any subset of report rows, keyed with this star's dimensions.
 
         Filtering the report first lets the filter reach the Parquet scan.
         """
-        return assemble_fact(rows, self.entities, self.descriptions, self.count_codes)
+        return assemble_fact(rows, self.entities, self.descriptions, self.count_codes, columns)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven tables by their published names, fact first."""

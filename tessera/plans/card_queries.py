@@ -256,7 +256,7 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
         "overwrite"
     ).parquet(quarantine_path)
     staged = spark.read.parquet(staged_path)
-    merge.merge_report(base, staged).write.mode("overwrite").partitionBy("fechacorte").parquet(merged_path)
+    sinks.write_partitioned(merge.merge_report(base, staged), merged_path, "fechacorte")
     return spark.read.parquet(merged_path).select(*REPORT_COLUMNS)
 
 

@@ -56,17 +56,19 @@ def star_problems(star: Star, report: DataFrame) -> list[str]:
         problems.append(f"{checks['null_cutoff']} rows with a NULL fechacorte")
     if checks["bad_number"]:
         problems.append(f"{checks['bad_number']} rows whose persona_natural is not a number")
+    keys = None
     for name, frame in star.tables().items():
         if name not in DIMENSION_KEY_COLUMNS or name in UNKEYED_DIMENSIONS:
             continue
-        key = DIMENSION_KEY_COLUMNS[name]
-        counts = frame.groupBy(key).count()
-        bad = counts.agg(
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
-            F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("repeated"),
-        ).first()
-        if bad["null_keys"] or bad["repeated"]:
-            problems.append(f"{name}: {bad['null_keys']} NULL and {bad['repeated']} repeated keys")
+        part = frame.select(F.lit(name).alias("table_name"), F.col(DIMENSION_KEY_COLUMNS[name]).cast("long").alias("k"))
+        keys = part if keys is None else keys.unionByName(part)
+    counted = keys.groupBy("table_name", "k").count()
+    bad = counted.groupBy("table_name").agg(
+        F.count_if(F.col("k").isNull()).alias("null_keys"),
+        F.count_if(F.col("k").isNotNull() & (F.col("count") > 1)).alias("repeated"),
+    ).where((F.col("null_keys") > 0) | (F.col("repeated") > 0))
+    for row in bad.collect():  # at most one row per dimension
+        problems.append(f"{row['table_name']}: {row['null_keys']} NULL and {row['repeated']} repeated keys")
     return problems
 
 
@@ -85,10 +87,10 @@ def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
         raise PublishRefused("; ".join(problems))
     spark = report.sparkSession
     for name, frame in star.tables().items():
-        writer = frame.write.mode("overwrite")
         if name == "fact_tarjetas_credito_debito":
-            writer = writer.partitionBy("id_fecha")
-        writer.parquet(table_location(root, name))
+            write_partitioned(frame, table_location(root, name), "id_fecha")
+        else:
+            frame.write.mode("overwrite").parquet(table_location(root, name))
     counts = read_back_counts(spark, root, list(star.tables()))
     fact_rows = counts.where(F.col("table_name") == "fact_tarjetas_credito_debito").first()["row_count"]
     report_rows = report.count()
@@ -97,14 +99,31 @@ def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
     return counts
 
 
+def write_partitioned(df: DataFrame, path: str, column: str, dynamic: bool = False) -> None:
+    """Overwrite ``path`` partitioned by ``column``, rebalanced first.
+
+    The rebalance lets adaptive execution pack small partitions into few
+    files and split a hot partition value across tasks.  With ``dynamic``
+    only the partitions present in ``df`` are replaced.
+    """
+    writer = df.hint("rebalance", column).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
 
 def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Row counts of the published tables, read back from storage."""
-    rows = [(name, read_published(spark, root, name).count()) for name in names]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    counts = None
+    for name in names:
+        part = read_published(spark, root, name).agg(F.count("*").cast("long").alias("row_count"))
+        part = part.select(F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import merge, risk
 from tessera.operators.joins import join_small
 from tessera.session import work_path
+from tessera.sources.sinks import write_partitioned
 from tessera.sources.exports import parse_export_lines
 from tessera.sources.tables import (
     CARD_REPORT_SCHEMA,
@@ -61,18 +62,13 @@ class ExportStreamSink:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _replace_partitions(self, df: DataFrame, name: str, column: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path(name))
-        )
+        write_partitioned(df, self.path(name), column, dynamic=True)
 
     def _initialize(self) -> None:
         """Write the starting state: the base report and its measures per cut-off."""
-        self.base.select(*MERGED_COLUMNS).write.mode("overwrite").partitionBy("fechacorte").parquet(self.path("merged"))
+        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
         measures = risk.risk_measures(self.base, self.roles, ["fechacorte"])
-        measures.write.mode("overwrite").partitionBy("fechacorte").parquet(self.path("portfolio_by_cutoff"))
+        write_partitioned(measures, self.path("portfolio_by_cutoff"), "fechacorte")
         empty = self.spark.createDataFrame([], PARSED_SCHEMA)
         empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
 
