@@ -17,8 +17,9 @@ from tessera.functions.numbers import MONEY, is_colombian_number, is_plain_decim
 from tessera.operators.joins import join_small
 from tessera.sources.tables import REPORT_COLUMNS
 
-# One CSV field: a double-quoted text with "" for a quote, or anything up to the next comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: a double-quoted text with "" for a quote, or anything up to
+# the next comma.  Lines are matched with a comma in front, so no field match is ever empty.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 HEADER_LINE = 1
 BYTE_ORDER_MARK = "\ufeff"
@@ -33,7 +34,7 @@ EXPECTED_FIELDS = len(REPORT_COLUMNS)
 
 def split_csv_line(text: Column) -> Column:
     """The line's fields, quotes still on; a blank line is one empty field."""
-    return F.regexp_extract_all(text, F.lit(CSV_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
