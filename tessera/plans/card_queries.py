@@ -247,7 +247,7 @@ def materialize_risk_index(spark: SparkSession, folder: str) -> DataFrame:
 def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Validate extract lines, write the staged rows and the quarantine, merge, write and read back the merged report."""
     spark = base.sparkSession
-    parsed = parse_export_lines(lines)
+    parsed = parse_export_lines(lines).persist()
     staged_path, quarantine_path, merged_path = (f"{root}/staged_rows", f"{root}/quarantine", f"{root}/merged_report")
     parsed.where(F.col("motivo").isNull()).select(*REPORT_COLUMNS, "archivo", "extraido_en", "linea").write.mode(
         "overwrite"
@@ -255,6 +255,7 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     parsed.where(F.col("motivo").isNotNull()).select("archivo", "linea", "texto", "motivo").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
+    parsed.unpersist()
     staged = spark.read.parquet(staged_path)
     sinks.write_partitioned(merge.merge_report(base, staged), merged_path, "fechacorte")
     return spark.read.parquet(merged_path).select(*REPORT_COLUMNS)

@@ -50,9 +50,22 @@ def header_names(text: Column) -> Column:
     return F.transform(F.split(clean, ","), lambda n: F.upper(n))
 
 
-def _field(fields: Column, names: Column, column: str) -> Column:
-    position = F.array_position(names, column.upper())
-    return F.when(position > 0, F.try_element_at(fields, position.cast("int")))
+def _position(column: str) -> str:
+    """Name of the column holding ``column``'s 1-based field position."""
+    return f"_pos_{column}"
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: whether its header names the eleven columns, and each column's field position.
+
+    One row per file, so this side of the join grows with files, not lines.
+    """
+    names = header_names(F.col("texto"))
+    positions = [F.array_position(names, c.upper()).cast("int").alias(_position(c)) for c in REPORT_COLUMNS]
+    complete = F.size(names) == EXPECTED_FIELDS
+    for c in REPORT_COLUMNS:
+        complete = complete & (F.array_position(names, c.upper()) > 0)
+    return lines.where(F.col("linea") == HEADER_LINE).select("archivo", complete.alias("_header_ok"), *positions)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -63,35 +76,38 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     not returned.  A data line of a file without a header line breaks
     'field_count', since its fields cannot be named.
     """
-    headers = lines.where(F.col("linea") == HEADER_LINE).select(
-        "archivo", header_names(F.col("texto")).alias("_names")
-    )
     data = lines.where(F.col("linea") != HEADER_LINE)
-    # One header per file: the header table grows with the number of files, not lines.
-    joined = join_small(data, headers, on="archivo", how="left")
-    raw_fields = split_csv_line(F.col("texto"))
-    joined = joined.withColumn("_fields", F.transform(raw_fields, unquote))
-    names = F.col("_names")
-    text = {c: _field(F.col("_fields"), names, c) for c in REPORT_COLUMNS}
-
-    count_ok = (F.size("_fields") == EXPECTED_FIELDS) & (F.coalesce(F.size(names), F.lit(-1)) == EXPECTED_FIELDS)
-    for c in REPORT_COLUMNS:
-        count_ok = count_ok & (F.array_position(F.coalesce(names, F.array()), c.upper()) > 0)
+    joined = join_small(data, header_positions(lines), on="archivo", how="left")
+    fields = F.transform(split_csv_line(F.col("texto")), unquote)
+    split = joined.select(
+        "archivo", "extraido_en", "linea", "texto",
+        (F.coalesce(F.col("_header_ok"), F.lit(False)) & (F.size(fields) == EXPECTED_FIELDS)).alias("_count_ok"),
+        fields.alias("_fields"),
+        *[_position(c) for c in REPORT_COLUMNS],
+    )
+    texts = split.select(
+        "archivo", "extraido_en", "linea", "texto", "_count_ok",
+        *[F.when(F.col("_count_ok"), F.element_at("_fields", F.col(_position(c)))).alias(f"_t_{c}") for c in REPORT_COLUMNS],
+    )
+    text = {c: F.col(f"_t_{c}") for c in REPORT_COLUMNS}
+
     integer_ok = F.lit(True)
     for c in INTEGER_FIELDS:
-        kind = "int" if c != "codigoentidad" else "bigint"
+        kind = "bigint" if c == "codigoentidad" else "int"
         integer_ok = integer_ok & F.coalesce(is_plain_integer(text[c]) & text[c].try_cast(kind).isNotNull(), F.lit(False))
     fecha_text = text["fechacorte"]
     fecha = F.when(fecha_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(fecha_text, "dd/MM/yyyy"))
-    date_ok = fecha.isNotNull()
     number_ok = F.coalesce(is_colombian_number(text["persona_natural"]), F.lit(False))
     for c in AMOUNT_FIELDS:
         number_ok = number_ok & F.coalesce(is_plain_decimal(text[c]) & text[c].try_cast(MONEY).isNotNull(), F.lit(False))
-    motivo = (
-        F.when(~count_ok, F.lit("field_count"))
+    checked = texts.select(
+        "*",
+        fecha.alias("_fecha"),
+        F.when(~F.col("_count_ok"), F.lit("field_count"))
         .when(~integer_ok, F.lit("bad_integer"))
-        .when(~date_ok, F.lit("bad_date"))
+        .when(~fecha.isNotNull(), F.lit("bad_date"))
         .when(~number_ok, F.lit("bad_number"))
+        .alias("motivo"),
     )
     valid = F.col("motivo").isNull()
 
@@ -99,17 +115,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         if c in INTEGER_FIELDS:
             value = text[c].try_cast("bigint" if c == "codigoentidad" else "int")
         elif c == "fechacorte":
-            value = fecha
+            value = F.col("_fecha")
         elif c in AMOUNT_FIELDS:
             value = text[c].try_cast(MONEY)
         else:
             value = text[c]
         return F.when(valid, value).alias(c)
 
-    return joined.withColumn("motivo", motivo).select(
-        "archivo", "extraido_en", "linea", "texto", "motivo",
-        *[typed(c) for c in REPORT_COLUMNS],
-    )
+    return checked.select("archivo", "extraido_en", "linea", "texto", "motivo", *[typed(c) for c in REPORT_COLUMNS])
 
 
 def valid_export_rows(lines: DataFrame) -> DataFrame:

@@ -81,12 +81,13 @@ class ExportStreamSink:
         touched_files = self.spark.read.schema(EXPORT_LINES_SCHEMA).parquet(batch_path).select("archivo").distinct()
         landed = self.spark.read.schema(f"{EXPORT_LINES_SCHEMA}, batch_id long").parquet(self.path("landing"))
         lines = join_small(landed.drop("batch_id"), touched_files, on="archivo", how="left_semi")
-        parsed = parse_export_lines(lines)
+        parsed = parse_export_lines(lines).persist()
         valid = parsed.where(F.col("motivo").isNull()).select(*REPORT_COLUMNS, "extraido_en", "linea", "archivo")
         self._replace_partitions(valid, "parsed", "archivo")
         invalid = parsed.where(F.col("motivo").isNotNull()).select("linea", "texto", "motivo", "archivo")
         self._replace_partitions(invalid, "quarantine", "archivo")
         self._replace_partitions(self._file_counts(lines, parsed), "file_counts", "archivo")
+        parsed.unpersist()
         reparsed = join_small(self._read("parsed", PARSED_SCHEMA), touched_files, on="archivo", how="left_semi")
         self._refresh_cutoffs(reparsed.select("fechacorte").distinct())
 
