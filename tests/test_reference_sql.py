@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tessera.plans import card_queries, reference_sql
+from tessera.streaming import export_streams
 from tests.comparison import assert_same_multiset, duckdb_rows, spark_rows
 from tests.conftest import data_root
 
@@ -17,7 +18,8 @@ def test_matches_reference_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     if not os.path.exists(path):
         pytest.skip(f"no {folder} tables")
-    df = getattr(card_queries, name)(spark, path)
+    job = getattr(card_queries, name, None) or getattr(export_streams, name)
+    df = job(spark, path)
     columns, expected = duckdb_rows(reference_sql.load(name), path)
     assert df.columns == columns
     assert_same_multiset(spark_rows(df), expected)
