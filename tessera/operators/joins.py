@@ -48,3 +48,21 @@ def join_small(
         term = left[c].eqNullSafe(renamed[f"_tessera_r_{c}"])
         condition = term if condition is None else condition & term
     return left.join(renamed, condition, how).drop(*[f"_tessera_r_{c}" for c in keys])
+
+
+IN_LIST_LIMIT = 10_000
+
+
+def restrict_to(df: DataFrame, keys: DataFrame, column: str, keep: bool = True, limit: int = IN_LIST_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is (or, with ``keep=False``, is not) among ``keys``' values.
+
+    When the distinct values are at most ``limit`` they become a literal
+    ``IN`` list, which prunes partitions of a partitioned table and reaches
+    Parquet as a pushed filter; otherwise a semi- or anti-join is used.
+    NULL values never match.
+    """
+    values = keys.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(values) <= limit:
+        condition = F.col(column).isin([row[0] for row in values])
+        return df.where(condition) if keep else df.where(~condition | F.col(column).isNull())
+    return join_small(df, keys.select(column).distinct(), on=column, how="left_semi" if keep else "left_anti")

@@ -7,7 +7,8 @@ before the shuffle and a hot key never gathers in one task.  Base rows of
 cut-offs that no extract touches pass through without a shuffle; only base
 rows of touched cut-offs are anti-joined with the extract keys.  The set of
 touched cut-offs is bounded by the number of calendar days in the report's
-span, so it is broadcast.
+span, so it becomes a literal ``IN`` list that prunes a partitioned base and
+reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_small
+from tessera.operators.joins import join_small, restrict_to
 from tessera.sources.tables import REPORT_COLUMNS
 from tessera.vocabulary import REPORT_KEY
 
@@ -41,9 +42,9 @@ def merge_report(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] =
     changes nothing.
     """
     latest = latest_extract_rows(extract_rows, key)
-    touched = latest.select("fechacorte").distinct()
-    untouched_base = join_small(base, touched, on="fechacorte", how="left_anti")
-    touched_base = join_small(base, touched, on="fechacorte", how="left_semi")
+    touched = extract_rows.select("fechacorte").distinct()
+    untouched_base = restrict_to(base, touched, "fechacorte", keep=False)
+    touched_base = restrict_to(base, touched, "fechacorte")
     kept = touched_base.join(latest.select(*key), list(key), "left_anti")
     return (
         untouched_base.select(*REPORT_COLUMNS)
@@ -59,8 +60,7 @@ def restated_values(base: DataFrame, extract_rows: DataFrame, key: Sequence[str]
     against a value counting as different.
     """
     latest = latest_extract_rows(extract_rows, key).select(*key, F.col("total_tarjetas").alias("new_total"))
-    touched = latest.select("fechacorte").distinct()
-    candidates = join_small(base, touched, on="fechacorte", how="left_semi")
+    candidates = restrict_to(base, extract_rows.select("fechacorte").distinct(), "fechacorte")
     joined = candidates.join(latest, list(key), "inner")
     return joined.groupBy(*key).agg(
         F.count("*").alias("base_rows"),

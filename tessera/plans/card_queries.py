@@ -20,7 +20,7 @@ from tessera.operators.dimensions import dim_description as build_dim_descriptio
 from tessera.operators.dimensions import dim_entity as build_dim_entity
 from tessera.operators.dimensions import dim_franchise as build_dim_franchise
 from tessera.operators.star import FACT_COLUMNS, Star, build_star
-from tessera.session import work_path
+from tessera.session import checkpointed, work_path
 from tessera.sources import sinks
 from tessera.sources.exports import parse_export_lines
 from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles
@@ -306,11 +306,12 @@ def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the star of the report with the star of the merged report; publishes nothing.
 
-    The merge is evaluated lazily here, without writing.
+    The merged report is only checkpointed (to compute it once for the seven
+    comparisons), never published.
     """
     report = _report(spark, folder)
     staged = parse_export_lines(read_report_exports(spark, folder)).where(F.col("motivo").isNull())
-    rebuilt = build_star(merge.merge_report(report, staged))
+    rebuilt = build_star(checkpointed(merge.merge_report(report, staged)))
     return audit.dry_run_diff(build_star(report), rebuilt)
 
 

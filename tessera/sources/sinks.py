@@ -99,17 +99,18 @@ def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
     return counts
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, dynamic: bool = False) -> None:
-    """Overwrite ``path`` partitioned by ``column``, rebalanced first.
+def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynamic: bool = False) -> None:
+    """Overwrite ``path`` partitioned by ``columns``, rebalanced first.
 
     The rebalance lets adaptive execution pack small partitions into few
     files and split a hot partition value across tasks.  With ``dynamic``
     only the partitions present in ``df`` are replaced.
     """
-    writer = df.hint("rebalance", column).write.mode("overwrite")
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    writer = df.hint("rebalance", *columns).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(*columns).parquet(path)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import merge, risk
-from tessera.operators.joins import join_small
-from tessera.session import work_path
+from tessera.operators.joins import restrict_to
+from tessera.session import checkpointed, work_path
 from tessera.sources.sinks import write_partitioned
 from tessera.sources.exports import parse_export_lines
 from tessera.sources.tables import (
@@ -39,6 +39,7 @@ from tessera.sources.tables import (
     read_risk_roles,
 )
 
+PARSED_COLUMNS = [c for c in REPORT_COLUMNS if c != "fechacorte"] + ["extraido_en", "linea", "fechacorte", "archivo"]
 PARSED_SCHEMA = f"{CARD_REPORT_SCHEMA}, extraido_en timestamp, linea int, archivo string"
 QUARANTINE_SCHEMA = "linea int, texto string, motivo string, archivo string"
 FILE_COUNTS_SCHEMA = "extraido_en timestamp, accepted bigint, rejected bigint, archivo string"
@@ -61,35 +62,40 @@ class ExportStreamSink:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _replace_partitions(self, df: DataFrame, name: str, column: str) -> None:
-        write_partitioned(df, self.path(name), column, dynamic=True)
+    def _replace_partitions(self, df: DataFrame, name: str, *columns: str) -> None:
+        write_partitioned(df, self.path(name), list(columns), dynamic=True)
 
     def _initialize(self) -> None:
         """Write the starting state: the base report and its measures per cut-off."""
         write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
         measures = risk.risk_measures(self.base, self.roles, ["fechacorte"])
         write_partitioned(measures, self.path("portfolio_by_cutoff"), "fechacorte")
-        empty = self.spark.createDataFrame([], PARSED_SCHEMA)
-        empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
+        empty = self.spark.createDataFrame([], PARSED_SCHEMA).select(*PARSED_COLUMNS)
+        empty.write.mode("overwrite").partitionBy("fechacorte", "archivo").parquet(self.path("parsed"))
+        lines = self.spark.createDataFrame([], EXPORT_LINES_SCHEMA)
+        lines.write.mode("overwrite").partitionBy("archivo").parquet(self.path("landing/batch_id=-1"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of extract lines; safe to repeat with the same id."""
         if batch_id == 0:
             self._initialize()
         batch_path = self.path(f"landing/batch_id={batch_id}")
-        batch.select("archivo", "extraido_en", "linea", "texto").write.mode("overwrite").parquet(batch_path)
+        batch.select("archivo", "extraido_en", "linea", "texto").write.mode("overwrite").partitionBy("archivo").parquet(
+            batch_path
+        )
         touched_files = self.spark.read.schema(EXPORT_LINES_SCHEMA).parquet(batch_path).select("archivo").distinct()
+        # Landing is partitioned by batch and file: only the touched files' folders are read.
         landed = self.spark.read.schema(f"{EXPORT_LINES_SCHEMA}, batch_id long").parquet(self.path("landing"))
-        lines = join_small(landed.drop("batch_id"), touched_files, on="archivo", how="left_semi")
+        lines = restrict_to(landed.drop("batch_id"), touched_files, "archivo")
         parsed = parse_export_lines(lines).persist()
-        valid = parsed.where(F.col("motivo").isNull()).select(*REPORT_COLUMNS, "extraido_en", "linea", "archivo")
-        self._replace_partitions(valid, "parsed", "archivo")
+        valid = parsed.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
+        self._replace_partitions(valid, "parsed", "fechacorte", "archivo")
         invalid = parsed.where(F.col("motivo").isNotNull()).select("linea", "texto", "motivo", "archivo")
         self._replace_partitions(invalid, "quarantine", "archivo")
         self._replace_partitions(self._file_counts(lines, parsed), "file_counts", "archivo")
         parsed.unpersist()
-        reparsed = join_small(self._read("parsed", PARSED_SCHEMA), touched_files, on="archivo", how="left_semi")
-        self._refresh_cutoffs(reparsed.select("fechacorte").distinct())
+        reparsed = restrict_to(self._read("parsed", PARSED_SCHEMA), touched_files, "archivo")
+        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()))
 
     @staticmethod
     def _file_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -112,11 +118,11 @@ class ExportStreamSink:
         The latest extract row of each key is taken over every parsed file,
         so files applied in any order give the same result.
         """
-        extract_rows = join_small(self._read("parsed", PARSED_SCHEMA), cutoffs, on="fechacorte", how="left_semi")
-        base_rows = join_small(self.base, cutoffs, on="fechacorte", how="left_semi")
+        extract_rows = restrict_to(self._read("parsed", PARSED_SCHEMA), cutoffs, "fechacorte")
+        base_rows = restrict_to(self.base, cutoffs, "fechacorte")
         merged = merge.merge_report(base_rows, extract_rows)
         self._replace_partitions(merged.select(*MERGED_COLUMNS), "merged", "fechacorte")
-        current = join_small(self._read("merged", CARD_REPORT_SCHEMA), cutoffs, on="fechacorte", how="left_semi")
+        current = restrict_to(self._read("merged", CARD_REPORT_SCHEMA), cutoffs, "fechacorte")
         measures = risk.risk_measures(current, self.roles, ["fechacorte"])
         self._replace_partitions(
             measures.select("portfolio", "impairment", "risk_index", "fechacorte"), "portfolio_by_cutoff", "fechacorte"

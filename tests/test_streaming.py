@@ -21,7 +21,7 @@ def _split_lines(spark, folder, target, pieces, seed):
     """Write the extract lines as ``pieces`` Parquet files of shuffled lines; return their paths in shuffled order."""
     lines = read_report_exports(spark, folder).withColumn("_piece", (F.rand(seed) * pieces).cast("int"))
     staging = os.path.join(target, "staging")
-    lines.write.partitionBy("_piece").parquet(staging)
+    lines.repartition("_piece").write.partitionBy("_piece").parquet(staging)
     files = []
     for root, _, names in os.walk(staging):
         files += [os.path.join(root, n) for n in names if n.endswith(".parquet")]
