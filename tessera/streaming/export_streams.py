@@ -4,20 +4,22 @@ Lines of extract files arrive in any order, split across micro-batches; a
 file's header may arrive after its data lines.  Each micro-batch, in
 ``foreachBatch``:
 
-1. lands its lines under ``landing/batch_id=<id>`` (overwritten on replay);
+1. lands its lines under ``landing/batch_id=<id>/archivo=<file>``;
 2. re-parses every landed line of the files it touched and replaces those
-   files' partitions of ``parsed``, ``quarantine`` and ``file_counts``;
+   files' partitions of ``parsed`` and ``quarantine``;
 3. for the cut-offs those files hold, rebuilds the merged report's
-   partitions (base rows of the cut-off, minus the extract keys, plus the
-   latest extract row of each key over all parsed files) and the market
-   measures of those cut-offs.
-
-Every write is a deterministic function of the landed lines and the base,
-written with dynamic partition overwrite, so a batch replayed after a
-failure or a restart rewrites the same contents: no line is lost or applied
-twice, and the stream's own checkpoint records which batches are done.
-Work per batch grows with the files and cut-offs it touches, not with the
-whole history.
+   partitions (base rows of the cut-off minus the extract keys, plus the
+   latest extract row of each key over all parsed files);
+4. writes new versions of the two small tables, the per-file line counts
+   and the per-cut-off market measures, under ``v=<id>``.
+
+Every write is a deterministic function of the landed lines and the base:
+partitions are replaced with dynamic partition overwrite and versions are
+written under the batch id, so a batch replayed after a failure or a
+restart rewrites the same contents; no line is lost or applied twice, and
+the stream's own checkpoint records which batches are done.  Work per batch
+grows with the files and cut-offs it touches: inputs are narrowed with
+literal ``IN`` lists that prune partitions and skip row groups.
 """
 
 from __future__ import annotations
@@ -27,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import merge, risk
-from tessera.operators.joins import restrict_to
+from tessera.operators.joins import join_small, restrict_to
 from tessera.session import checkpointed, work_path
-from tessera.sources.sinks import write_partitioned
 from tessera.sources.exports import parse_export_lines
+from tessera.sources.sinks import write_partitioned
 from tessera.sources.tables import (
     CARD_REPORT_SCHEMA,
     EXPORT_LINES_SCHEMA,
@@ -39,12 +41,13 @@ from tessera.sources.tables import (
     read_risk_roles,
 )
 
-PARSED_COLUMNS = [c for c in REPORT_COLUMNS if c != "fechacorte"] + ["extraido_en", "linea", "fechacorte", "archivo"]
 PARSED_SCHEMA = f"{CARD_REPORT_SCHEMA}, extraido_en timestamp, linea int, archivo string"
+PARSED_COLUMNS = [*REPORT_COLUMNS, "extraido_en", "linea", "archivo"]
 QUARANTINE_SCHEMA = "linea int, texto string, motivo string, archivo string"
-FILE_COUNTS_SCHEMA = "extraido_en timestamp, accepted bigint, rejected bigint, archivo string"
-PORTFOLIO_SCHEMA = "portfolio decimal(38,2), impairment decimal(38,2), risk_index double, fechacorte date"
+FILE_COUNTS_SCHEMA = "archivo string, extraido_en timestamp, accepted bigint, rejected bigint"
+PORTFOLIO_SCHEMA = "fechacorte date, portfolio decimal(38,2), impairment decimal(38,2), risk_index double"
 MERGED_COLUMNS = [c for c in REPORT_COLUMNS if c != "fechacorte"] + ["fechacorte"]
+INITIAL_VERSION = -1
 
 
 class ExportStreamSink:
@@ -62,18 +65,29 @@ class ExportStreamSink:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def _replace_partitions(self, df: DataFrame, name: str, *columns: str) -> None:
-        write_partitioned(df, self.path(name), list(columns), dynamic=True)
+    def _version_before(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """The newest version of a small versioned table written before ``batch_id``."""
+        versions = self.spark.read.schema(f"{schema}, v long").parquet(self.path(name))
+        earlier = versions.where(F.col("v") < batch_id)
+        newest = earlier.agg(F.max("v")).scalar()
+        return earlier.where(F.col("v") == newest).drop("v")
+
+    def _write_version(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.coalesce(1).write.mode("overwrite").parquet(self.path(f"{name}/v={batch_id}"))
 
     def _initialize(self) -> None:
-        """Write the starting state: the base report and its measures per cut-off."""
+        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
         write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
-        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"])
-        write_partitioned(measures, self.path("portfolio_by_cutoff"), "fechacorte")
+        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
+        self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
+        self._write_version(self.spark.createDataFrame([], FILE_COUNTS_SCHEMA), "file_counts", INITIAL_VERSION)
         empty = self.spark.createDataFrame([], PARSED_SCHEMA).select(*PARSED_COLUMNS)
-        empty.write.mode("overwrite").partitionBy("fechacorte", "archivo").parquet(self.path("parsed"))
+        empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
+        self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("overwrite").partitionBy("archivo").parquet(
+            self.path("quarantine")
+        )
         lines = self.spark.createDataFrame([], EXPORT_LINES_SCHEMA)
-        lines.write.mode("overwrite").partitionBy("archivo").parquet(self.path("landing/batch_id=-1"))
+        lines.write.mode("overwrite").partitionBy("archivo").parquet(self.path(f"landing/batch_id={INITIAL_VERSION}"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of extract lines; safe to repeat with the same id."""
@@ -83,19 +97,24 @@ class ExportStreamSink:
         batch.select("archivo", "extraido_en", "linea", "texto").write.mode("overwrite").partitionBy("archivo").parquet(
             batch_path
         )
-        touched_files = self.spark.read.schema(EXPORT_LINES_SCHEMA).parquet(batch_path).select("archivo").distinct()
-        # Landing is partitioned by batch and file: only the touched files' folders are read.
+        touched_files = checkpointed(
+            self.spark.read.schema(EXPORT_LINES_SCHEMA).parquet(batch_path).select("archivo").distinct()
+        )
         landed = self.spark.read.schema(f"{EXPORT_LINES_SCHEMA}, batch_id long").parquet(self.path("landing"))
         lines = restrict_to(landed.drop("batch_id"), touched_files, "archivo")
         parsed = parse_export_lines(lines).persist()
         valid = parsed.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
-        self._replace_partitions(valid, "parsed", "fechacorte", "archivo")
+        # Sorted by cut-off inside each file, so row-group statistics skip untouched cut-offs.
+        write_partitioned(valid.sortWithinPartitions("fechacorte"), self.path("parsed"), "archivo", dynamic=True)
         invalid = parsed.where(F.col("motivo").isNotNull()).select("linea", "texto", "motivo", "archivo")
-        self._replace_partitions(invalid, "quarantine", "archivo")
-        self._replace_partitions(self._file_counts(lines, parsed), "file_counts", "archivo")
+        write_partitioned(invalid, self.path("quarantine"), "archivo", dynamic=True)
+        counts = self._file_counts(lines, parsed)
+        previous = self._version_before("file_counts", FILE_COUNTS_SCHEMA, batch_id)
+        kept = join_small(previous, touched_files, on="archivo", how="left_anti")
+        self._write_version(kept.unionByName(counts), "file_counts", batch_id)
         parsed.unpersist()
         reparsed = restrict_to(self._read("parsed", PARSED_SCHEMA), touched_files, "archivo")
-        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()))
+        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()), batch_id)
 
     @staticmethod
     def _file_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -106,14 +125,14 @@ class ExportStreamSink:
             F.count_if(F.col("motivo").isNotNull()).alias("rejected"),
         )
         return files.join(tallies, "archivo", "left").select(
+            "archivo",
             "extraido_en",
             F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
             F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-            "archivo",
         )
 
-    def _refresh_cutoffs(self, cutoffs: DataFrame) -> None:
-        """Rebuild the merged report's and the measures' partitions of ``cutoffs``.
+    def _refresh_cutoffs(self, cutoffs: DataFrame, batch_id: int) -> None:
+        """Rebuild the merged report's partitions of ``cutoffs`` and a new version of the measures.
 
         The latest extract row of each key is taken over every parsed file,
         so files applied in any order give the same result.
@@ -121,12 +140,12 @@ class ExportStreamSink:
         extract_rows = restrict_to(self._read("parsed", PARSED_SCHEMA), cutoffs, "fechacorte")
         base_rows = restrict_to(self.base, cutoffs, "fechacorte")
         merged = merge.merge_report(base_rows, extract_rows)
-        self._replace_partitions(merged.select(*MERGED_COLUMNS), "merged", "fechacorte")
+        write_partitioned(merged.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte", dynamic=True)
         current = restrict_to(self._read("merged", CARD_REPORT_SCHEMA), cutoffs, "fechacorte")
-        measures = risk.risk_measures(current, self.roles, ["fechacorte"])
-        self._replace_partitions(
-            measures.select("portfolio", "impairment", "risk_index", "fechacorte"), "portfolio_by_cutoff", "fechacorte"
-        )
+        measures = risk.risk_measures(current, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
+        previous = self._version_before("portfolio_by_cutoff", PORTFOLIO_SCHEMA, batch_id)
+        kept = restrict_to(previous, cutoffs, "fechacorte", keep=False)
+        self._write_version(kept.unionByName(measures), "portfolio_by_cutoff", batch_id)
 
     def ensure_initialized(self) -> None:
         """Write the starting state when no batch has run yet."""
@@ -137,19 +156,28 @@ class ExportStreamSink:
             self._initialize()
 
     def merged_report(self) -> DataFrame:
+        """The merged report as it stands."""
         return self._read("merged", CARD_REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
     def file_counts(self) -> DataFrame:
-        return self._read("file_counts", FILE_COUNTS_SCHEMA).select("archivo", "extraido_en", "accepted", "rejected")
+        """Accepted and rejected lines per extract file, newest version."""
+        return self._current("file_counts", FILE_COUNTS_SCHEMA)
 
     def portfolio_by_cutoff(self) -> DataFrame:
-        return self._read("portfolio_by_cutoff", PORTFOLIO_SCHEMA).select(
-            "fechacorte", "portfolio", "impairment", "risk_index"
-        )
+        """Market portfolio, impairment and risk index per cut-off, newest version."""
+        return self._current("portfolio_by_cutoff", PORTFOLIO_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", QUARANTINE_SCHEMA).select("archivo", "linea", "texto", "motivo")
 
+    def _current(self, name: str, schema: str) -> DataFrame:
+        versions = self.spark.read.schema(f"{schema}, v long").parquet(self.path(name))
+        return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
+
+
+def _columns(schema: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in schema.split(", ")]
+
 
 def start_export_stream(
     spark: SparkSession,
