@@ -128,7 +128,11 @@ def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFr
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header, ISO dates, lower-case booleans, two-decimal amounts and empty NULLs."""
+    """Write CSV with a header, ISO dates, lower-case booleans, two-decimal amounts and empty NULLs.
+
+    Leading and trailing spaces are kept: names that differ only in spaces
+    are different names.
+    """
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
@@ -138,6 +142,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escapeQuotes", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
