@@ -166,3 +166,40 @@ def materialize_risk_index(report: DataFrame, roles: Roles, path: str) -> DataFr
     measures = risk_measures(by_institution(report), roles, ["nombre_entidad", "cod_uca"])
     measures.write.mode("overwrite").parquet(path)
     return report.sparkSession.read.parquet(path)
+
+
+def concentration_index_by_cutoff(report: DataFrame, roles: Roles) -> DataFrame:
+    """Herfindahl-Hirschman index of institution portfolio shares at each cut-off.
+
+    The index is the sum of squared shares, computed as the sum of squared
+    portfolios over the squared market total, so two aggregates and no join:
+    1 when one institution holds the whole market, 1/n for n equal ones.
+    """
+    rows = by_institution(report).where(is_portfolio(roles) & F.col("total_tarjetas").isNotNull())
+    per_entity = rows.groupBy("fechacorte", "nombre_entidad").agg(F.sum("total_tarjetas").alias("_p"))
+    market = per_entity.groupBy("fechacorte").agg(
+        F.count("*").alias("institutions"),
+        F.sum("_p").cast(TOTAL).alias("portfolio"),
+        F.sum(F.col("_p").cast("double") * F.col("_p").cast("double")).alias("_squares"),
+    )
+    total = F.col("portfolio").cast("double")
+    return market.select(
+        "fechacorte", "institutions", "portfolio", ratio(F.col("_squares"), total * total).alias("hhi")
+    )
+
+
+def month_end_portfolio_change(report: DataFrame, dim_fecha: DataFrame, roles: Roles) -> DataFrame:
+    """Each institution's month-end portfolio with the change from its previous month-end row.
+
+    The window holds one institution's month-end rows, at most one per
+    calendar month, so no group grows with the data.
+    """
+    month_ends = month_end_portfolio(report, dim_fecha, roles)
+    history = Window.partitionBy("nombre_entidad").orderBy("anio", "mes_num")
+    previous = F.lag("portfolio").over(history)
+    return month_ends.select(
+        "nombre_entidad", "anio", "mes_num", "portfolio",
+        previous.alias("previous_portfolio"),
+        (F.col("portfolio") - previous).cast(TOTAL).alias("change"),
+        ratio(F.col("portfolio") - previous, previous).alias("change_ratio"),
+    )

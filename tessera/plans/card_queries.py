@@ -373,3 +373,12 @@ def franchise_market_share(spark: SparkSession, folder: str) -> DataFrame:
 def month_end_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     report = _report(spark, folder)
     return risk.month_end_portfolio(report, build_dim_date(report), _roles(spark, folder))
+
+
+def concentration_index_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.concentration_index_by_cutoff(_report(spark, folder), _roles(spark, folder))
+
+
+def month_end_portfolio_change(spark: SparkSession, folder: str) -> DataFrame:
+    report = _report(spark, folder)
+    return risk.month_end_portfolio_change(report, build_dim_date(report), _roles(spark, folder))

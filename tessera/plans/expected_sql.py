@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose result plain SQL can state exactly.
+"""Expected-result SQL of the jobs whose result plain SQL can state exactly.
 
 Each ``sql/<job>.sql`` file is a single DuckDB-dialect statement over the
 tables registered as views under their own names (``card_report``,

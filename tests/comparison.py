@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with reference results."""
+"""Multiset comparison of Spark results with expected results."""
 
 from __future__ import annotations
 

@@ -61,7 +61,7 @@ def test_metric_type_by_code(spark, small_report):
 
 
 def test_date_dimension_reproduces_the_model_sample(spark):
-    # The ten dates of the model's published date sample, with their key, weekday and flag.
+    # Ten dates, four months, with their known key, weekday and month-end flag.
     sample = [
         (20280703, "lunes", True), (20280701, "sábado", False), (20280604, "domingo", True),
         (20280402, "domingo", True), (20270712, "lunes", True), (20270710, "sábado", False),

@@ -43,7 +43,7 @@ def test_stream_with_restarts_equals_batch_merge(spark, sf001, scratch):
     root = os.path.join(scratch, "stream")
     checkpoint = os.path.join(root, "_checkpoint")
     sink = ExportStreamSink(base, roles, root)
-    # Deliver the files in three rounds; the stream stops after each and resumes from its checkpoint.
+    # Deliver the files in three deliveries; the stream stops after each and resumes from its checkpoint.
     for round_files in (files[:2], files[2:3], files[3:]):
         for i, path in enumerate(round_files):
             os.link(path, os.path.join(source, f"{len(os.listdir(source)):03d}-{i}.parquet"))
