@@ -3,7 +3,7 @@
 A report line is portfolio or impairment according to its code's role in the
 role table.  The role table is a short code list; when its size is within
 the bound it becomes literal ``IN`` lists, which reach the Parquet scan as
-pushed filters, otherwise it is joined.  Every measure is one grouped
+pushed filters, otherwise it is joined on the code.  Every measure is one grouped
 aggregate of conditional sums, so partial aggregation runs before the
 shuffle and a hot institution costs one partial row per task, not a hot
 partition.  The index is a ratio of sums, recomputed at each grain.
@@ -23,36 +23,66 @@ from tessera.operators.ordering import dense_rank
 from tessera.vocabulary import IMPAIRMENT_ROLE, PORTFOLIO_ROLE
 
 ROLE_LIST_LIMIT = 10_000
+PORTFOLIO_FLAG = "_tessera_portfolio"
+IMPAIRMENT_FLAG = "_tessera_impairment"
 
 
 class Roles(NamedTuple):
-    """Report-line codes of each role."""
+    """Report-line codes of each role.
+
+    A role table within the bound is held as code lists; a longer one is
+    kept as a table with one row per code and joined instead.
+    """
 
     portfolio: tuple[int, ...]
     impairment: tuple[int, ...]
+    table: DataFrame | None = None
 
 
 def load_roles(roles: DataFrame, limit: int = ROLE_LIST_LIMIT) -> Roles:
-    """Read the role table into code lists; refuses a table longer than ``limit``."""
+    """Read the role table into code lists, or keep it as a per-code table when longer than ``limit``."""
     rows = roles.select("subcuenta", "rol").limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"role table has more than {limit} rows")
+        per_code = roles.groupBy("subcuenta").agg(
+            F.max(F.col("rol") == PORTFOLIO_ROLE).alias(PORTFOLIO_FLAG),
+            F.max(F.col("rol") == IMPAIRMENT_ROLE).alias(IMPAIRMENT_FLAG),
+        )
+        return Roles((), (), per_code.withColumn("subcuenta", F.col("subcuenta").cast("int")))
     portfolio = tuple(sorted({int(r["subcuenta"]) for r in rows if r["rol"] == PORTFOLIO_ROLE}))
     impairment = tuple(sorted({int(r["subcuenta"]) for r in rows if r["rol"] == IMPAIRMENT_ROLE}))
     return Roles(portfolio, impairment)
 
 
-def is_portfolio(roles: Roles, code: Column | None = None) -> Column:
-    return (code if code is not None else F.col("subcuenta")).isin(list(roles.portfolio))
+def flag_roles(report: DataFrame, roles: Roles) -> DataFrame:
+    """The report with boolean portfolio and impairment flags per row.
+
+    Code lists become ``IN`` tests; a role table beyond the bound is left-joined on the code.
+    """
+    report = report.drop(PORTFOLIO_FLAG, IMPAIRMENT_FLAG)
+    if roles.table is None:
+        code = F.col("subcuenta")
+        return report.withColumns(
+            {PORTFOLIO_FLAG: code.isin(list(roles.portfolio)), IMPAIRMENT_FLAG: code.isin(list(roles.impairment))}
+        )
+    flagged = join_small(report, roles.table, on="subcuenta", how="left")
+    return flagged.withColumns(
+        {flag: F.coalesce(F.col(flag), F.lit(False)) for flag in (PORTFOLIO_FLAG, IMPAIRMENT_FLAG)}
+    )
 
 
-def is_impairment(roles: Roles, code: Column | None = None) -> Column:
-    return (code if code is not None else F.col("subcuenta")).isin(list(roles.impairment))
+def rows_with_role(report: DataFrame, roles: Roles, portfolio: bool = True, impairment: bool = True) -> DataFrame:
+    """Only the rows of the chosen roles, flagged; with code lists the filter reaches the scan."""
+    if roles.table is None:
+        codes = (roles.portfolio if portfolio else ()) + (roles.impairment if impairment else ())
+        report = report.where(F.col("subcuenta").isin(list(codes)))
+    flagged = flag_roles(report, roles)
+    keep = (F.col(PORTFOLIO_FLAG) if portfolio else F.lit(False)) | (F.col(IMPAIRMENT_FLAG) if impairment else F.lit(False))
+    return flagged.where(keep)
 
 
 def role_rows(report: DataFrame, roles: Roles) -> DataFrame:
-    """Only the rows of portfolio or impairment lines (a filter the scan receives)."""
-    return report.where(F.col("subcuenta").isin(list(roles.portfolio + roles.impairment)))
+    """Only the rows of portfolio or impairment lines."""
+    return rows_with_role(report, roles)
 
 
 def risk_measures(
@@ -67,10 +97,11 @@ def risk_measures(
     group has no row of its role or all its values are NULL.
     """
     v = F.col(value)
-    grouped = report.groupBy(*by) if by else report.groupBy()
+    flagged = flag_roles(report, roles)
+    grouped = flagged.groupBy(*by) if by else flagged.groupBy()
     measures = grouped.agg(
-        conditional_sum(v, is_portfolio(roles)).alias("portfolio"),
-        conditional_sum(v, is_impairment(roles)).alias("impairment"),
+        conditional_sum(v, F.col(PORTFOLIO_FLAG)).alias("portfolio"),
+        conditional_sum(v, F.col(IMPAIRMENT_FLAG)).alias("impairment"),
     )
     return measures.withColumn("risk_index", ratio(F.col("impairment"), F.col("portfolio")))
 
@@ -115,7 +146,7 @@ def market_concentration(report: DataFrame, roles: Roles, n: int = 5) -> DataFra
     The top-n is a distributed take-ordered; the market total is a scalar
     subquery over the same filtered rows.
     """
-    portfolio_rows = by_institution(report).where(is_portfolio(roles))
+    portfolio_rows = rows_with_role(by_institution(report), roles, impairment=False)
     per_entity = portfolio_rows.groupBy("nombre_entidad").agg(
         F.sum("total_tarjetas").cast(TOTAL).alias("portfolio")
     )
@@ -132,7 +163,7 @@ def impairment_breakdown(report: DataFrame, roles: Roles) -> DataFrame:
     The share's denominator is a window over the aggregated rows of one
     institution, which hold at most one row per impairment code.
     """
-    rows = by_institution(report).where(is_impairment(roles))
+    rows = rows_with_role(by_institution(report), roles, portfolio=False)
     lines = rows.groupBy("nombre_entidad", "subcuenta").agg(F.sum("total_tarjetas").cast(TOTAL).alias("amount"))
     institution = Window.partitionBy("nombre_entidad")
     total = F.sum("amount").over(institution).cast(TOTAL)
@@ -141,7 +172,7 @@ def impairment_breakdown(report: DataFrame, roles: Roles) -> DataFrame:
 
 def franchise_market_share(report: DataFrame, roles: Roles, cutoff) -> DataFrame:
     """Each franchise code's portfolio at one cut-off and its share of that cut-off's market."""
-    rows = report.where((F.col("fechacorte") == F.lit(cutoff)) & is_portfolio(roles))
+    rows = rows_with_role(report.where(F.col("fechacorte") == F.lit(cutoff)), roles, impairment=False)
     per_code = rows.groupBy("cod_uca").agg(F.sum("total_tarjetas").cast(TOTAL).alias("portfolio"))
     market = rows.agg(F.sum("total_tarjetas").cast(TOTAL).alias("market"))
     return per_code.select("cod_uca", "portfolio", ratio(F.col("portfolio"), market.scalar()).alias("share"))
@@ -155,7 +186,7 @@ def month_end_portfolio(report: DataFrame, dim_fecha: DataFrame, roles: Roles) -
     closing = dim_fecha.where(F.col("final_mes")).select(
         F.col("fecha_corte").alias("fechacorte"), "anio", "mes_num"
     )
-    rows = join_small(by_institution(report).where(is_portfolio(roles)), closing, on="fechacorte")
+    rows = join_small(rows_with_role(by_institution(report), roles, impairment=False), closing, on="fechacorte")
     return rows.groupBy("nombre_entidad", "anio", "mes_num").agg(
         F.sum("total_tarjetas").cast(TOTAL).alias("portfolio")
     )
@@ -175,7 +206,7 @@ def concentration_index_by_cutoff(report: DataFrame, roles: Roles) -> DataFrame:
     portfolios over the squared market total, so two aggregates and no join:
     1 when one institution holds the whole market, 1/n for n equal ones.
     """
-    rows = by_institution(report).where(is_portfolio(roles) & F.col("total_tarjetas").isNotNull())
+    rows = rows_with_role(by_institution(report), roles, impairment=False).where(F.col("total_tarjetas").isNotNull())
     per_entity = rows.groupBy("fechacorte", "nombre_entidad").agg(F.sum("total_tarjetas").alias("_p"))
     market = per_entity.groupBy("fechacorte").agg(
         F.count("*").alias("institutions"),

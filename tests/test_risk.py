@@ -71,3 +71,22 @@ def test_ranking_by_cutoff_restarts_per_cutoff(institutions):
     more = spark.createDataFrame([_row("A", 85, "10", other), _row("A", 65, "1", other)], CARD_REPORT_SCHEMA)
     ranked = risk.entity_risk_ranking(institutions.unionByName(more), ROLES, by=["fechacorte"]).collect()
     assert {(r["nombre_entidad"], r["fechacorte"]): r["rank"] for r in ranked if r["fechacorte"] == other} == {("A", other): 1}
+
+
+def test_concentration_index_hand_cases(spark):
+    other = datetime.date(2025, 11, 30)
+    rows = [_row("A", 85, "50"), _row("B", 85, "50"), _row("A", 85, "10", other), _row("A", 65, "99", other)]
+    got = {r["fechacorte"]: (r["institutions"], r["hhi"])
+           for r in risk.concentration_index_by_cutoff(spark.createDataFrame(rows, CARD_REPORT_SCHEMA), ROLES).collect()}
+    assert got == {DAY: (2, 0.5), other: (1, 1.0)}
+
+
+def test_long_role_table_is_joined_with_the_same_results(spark, sf001):
+    report = read_card_report(spark, sf001)
+    listed = risk.load_roles(read_risk_roles(spark, sf001))
+    joined = risk.load_roles(read_risk_roles(spark, sf001), limit=1)
+    assert joined.table is not None
+    for job in (risk.risk_index, risk.impairment_breakdown, risk.portfolio_health, risk.market_concentration):
+        a = sorted(map(tuple, job(report, listed).collect()), key=repr)
+        b = sorted(map(tuple, job(report, joined).collect()), key=repr)
+        assert a == b
