@@ -4,7 +4,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import merge
 from tessera.sources.exports import parse_export_lines, quarantined_lines, valid_export_rows

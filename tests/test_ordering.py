@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from tessera.operators.ordering import dense_rank, number_in_order
 
