@@ -12,7 +12,7 @@ within the session bound, otherwise joined by shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,47 +71,66 @@ def conform(report: DataFrame, count_codes: Iterable[int] = COUNT_CODES) -> Data
     )
 
 
-def assemble_fact(
-    rows: DataFrame,
-    entities: Dimension,
-    descriptions: Dimension,
-    count_codes: Iterable[int] = COUNT_CODES,
-    columns: Sequence[str] = FACT_COLUMNS,
-) -> DataFrame:
-    """Conform report rows and key them with the entity and description dimensions.
+class Star:
+    """The seven tables of the model built from one report.
 
-    Only the key joins that ``columns`` need are made, so a job that never
-    uses a key neither joins for it nor reads its text column.
+    Dimensions are built when first used, so a job pays only for the
+    dimensions it needs; the keyed ones keep their exact row counts, which
+    decide whether they are broadcast.
     """
-    keyed = conform(rows, count_codes)
-    if "id_nombre_entidad" in columns:
-        keyed = resolve_key(keyed, entities, "nombreentidad", "nombre_entidad", "id_nombre_entidad")
-    if "id_descripcion" in columns:
-        keyed = resolve_key(keyed, descriptions, "descripcion", "descripcion", "id_descripcion")
-    return keyed.select(*columns)
 
+    def __init__(self, report: DataFrame, count_codes: Iterable[int] = COUNT_CODES):
+        self.report = report
+        self.count_codes = tuple(count_codes)
 
-@dataclass(frozen=True)
-class Star:
-    """The seven tables of the model, plus the keyed dimensions' sizes."""
-
-    fact: DataFrame
-    dim_tipo_entidad: DataFrame
-    dim_nombre_entidad: DataFrame
-    dim_uca: DataFrame
-    dim_descripcion: DataFrame
-    dim_metrica: DataFrame
-    dim_fecha: DataFrame
-    entities: Dimension
-    descriptions: Dimension
-    count_codes: tuple[int, ...] = COUNT_CODES
+    @cached_property
+    def entities(self) -> Dimension:
+        return dim_entity(self.report)
+
+    @cached_property
+    def descriptions(self) -> Dimension:
+        return dim_description(self.report)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.fact_of(self.report)
+
+    @property
+    def dim_tipo_entidad(self) -> DataFrame:
+        return dim_entity_type(self.report.sparkSession)
+
+    @property
+    def dim_nombre_entidad(self) -> DataFrame:
+        return self.entities.frame
+
+    @property
+    def dim_uca(self) -> DataFrame:
+        return dim_franchise(self.report)
+
+    @property
+    def dim_descripcion(self) -> DataFrame:
+        return self.descriptions.frame
+
+    @property
+    def dim_metrica(self) -> DataFrame:
+        return dim_metric(self.report.sparkSession)
+
+    @property
+    def dim_fecha(self) -> DataFrame:
+        return dim_date(self.report)
 
     def fact_of(self, rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
         """Fact ``columns`` for any subset of report rows, keyed with this star's dimensions.
 
-        Filtering the report first lets the filter reach the Parquet scan.
+        Filtering the report first lets the filter reach the Parquet scan;
+        only the dimensions that ``columns`` need are built and joined.
         """
-        return assemble_fact(rows, self.entities, self.descriptions, self.count_codes, columns)
+        keyed = conform(rows, self.count_codes)
+        if "id_nombre_entidad" in columns:
+            keyed = resolve_key(keyed, self.entities, "nombreentidad", "nombre_entidad", "id_nombre_entidad")
+        if "id_descripcion" in columns:
+            keyed = resolve_key(keyed, self.descriptions, "descripcion", "descripcion", "id_descripcion")
+        return keyed.select(*columns)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven tables by their published names, fact first."""
@@ -127,24 +146,9 @@ class Star:
 
 
 def build_star(report: DataFrame, count_codes: Iterable[int] = COUNT_CODES) -> Star:
-    """Build the star from the flat report, gaining and losing no row.
+    """The star of the flat report, gaining and losing no row.
 
     The fact fails at execution on a NULL cut-off or an individuals' part
     that is not a Colombian number.
     """
-    spark = report.sparkSession
-    entities = dim_entity(report)
-    descriptions = dim_description(report)
-    codes = tuple(count_codes)
-    return Star(
-        fact=assemble_fact(report, entities, descriptions, codes),
-        dim_tipo_entidad=dim_entity_type(spark),
-        dim_nombre_entidad=entities.frame,
-        dim_uca=dim_franchise(report),
-        dim_descripcion=descriptions.frame,
-        dim_metrica=dim_metric(spark),
-        dim_fecha=dim_date(report),
-        entities=entities,
-        descriptions=descriptions,
-        count_codes=codes,
-    )
+    return Star(report, count_codes)
