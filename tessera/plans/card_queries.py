@@ -66,26 +66,32 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_entity(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution dimension: each distinct name, compared exactly, keyed 1.. in code-point order, NULL last."""
     return build_dim_entity(_report(spark, folder)).frame
 
 
 def dim_franchise(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise dimension: distinct (code, name) pairs; a code with two names has two rows."""
     return build_dim_franchise(_report(spark, folder))
 
 
 def dim_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Report-line label dimension: each distinct label keyed 1.. in code-point order, NULL last."""
     return build_dim_description(_report(spark, folder)).frame
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension of observed cut-offs with Spanish names and the month's-latest-day flag."""
     return build_dim_date(_report(spark, folder))
 
 
 def classify_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric type each code receives (2 for count codes, else 1, NULL and unlisted codes included), with row counts."""
     return audit.classify_metric(_report(spark, folder))
 
 
 def split_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's value split into a peso amount column and a unit count column by metric type."""
     return explore.split_measures(_star(spark, folder).fact)
 
 
@@ -93,78 +99,96 @@ def split_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of three exact labels: portfolio balance, arrears interest and capital write-offs."""
     return explore.lookup_descriptions(_star(spark, folder), LOOKUP_LABELS)
 
 
 def description_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution, franchise and measures of every fact row of the portfolio-balance label."""
     report = _report(spark, folder)
     return explore.description_detail(build_star(report), report, PORTFOLIO_LABEL)
 
 
 def snapshot_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows of labels containing 'cartera' at 2025-12-31 with names, largest value first."""
     report = _report(spark, folder)
     return explore.snapshot_detail(build_star(report), report, SNAPSHOT_PATTERN, SNAPSHOT_KEY)
 
 
 def balance_by_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Total value per label containing 'Saldo' at 2025-12-31."""
     report = _report(spark, folder)
     return explore.balance_by_description(build_star(report), report, BALANCE_PATTERN, SNAPSHOT_KEY)
 
 
 def entity_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Total value per label containing 'Saldo' at 2025-12-31 for one institution chosen by exact name."""
     report = _report(spark, folder)
     return explore.balance_by_description(build_star(report), report, BALANCE_PATTERN, SNAPSHOT_KEY, AUDITED_ENTITY)
 
 
 def top_individual_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fact rows with the largest individuals' part, to check the number conversion."""
     return explore.top_individual_values(_star(spark, folder).fact)
 
 
 def top_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fact rows with the largest value."""
     return explore.top_values(_star(spark, folder).fact)
 
 
 def latest_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten report rows of the latest cut-offs."""
     return explore.latest_raw_rows(_report(spark, folder))
 
 
 def latest_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten latest rows of the date dimension."""
     return explore.latest_dates(build_dim_date(_report(spark, folder)))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten fact rows, for a quick look."""
     return explore.preview(_star(spark, folder).fact)
 
 
 def sample_by_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten joined rows of each metric type, as label, metric name and value."""
     return explore.sample_by_metric(_star(spark, folder))
 
 
 def metric_types_present(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric types that occur in the fact."""
     return explore.metric_types_present(_star(spark, folder).fact)
 
 
 def cutoff_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of the month on which cut-offs fall."""
     return explore.cutoff_days(build_dim_date(_report(spark, folder)))
 
 
 def code_description_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct code and label pairs of the report, showing codes with several labels."""
     return explore.code_description_pairs(_report(spark, folder))
 
 
 def cutoff_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cut-off dates of the report."""
     return explore.cutoff_dates(_report(spark, folder))
 
 
 def card_counts_by_franchise(spark: SparkSession, folder: str) -> DataFrame:
+    """Active cards (code 5 lines) per franchise code and cut-off."""
     return explore.card_counts_by_franchise(_report(spark, folder))
 
 
 def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report column: exact non-NULL count and approximate distinct count."""
     return explore.profile_columns_approx(_report(spark, folder))
 
 
 def value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per code: row count and approximate median and 90th percentile of the value."""
     return explore.value_quantiles_approx(_report(spark, folder))
 
 
@@ -172,44 +196,54 @@ def value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_star(spark: SparkSession, folder: str) -> DataFrame:
+    """One table of violation counts of the star: lost rows, orphan keys, key constraints, metric domain."""
     report = _report(spark, folder)
     return audit.audit_star(build_star(report), report)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's and the report's row counts as two labelled rows that must be equal."""
     report = _report(spark, folder)
     return audit.reconcile_counts(build_star(report).fact, report)
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact key values, NULL included, with no equal key in their dimension."""
     return audit.orphan_keys(_star(spark, folder))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dimension: rows, repeated and NULL keys, and texts over their declared length."""
     return audit.check_constraints(_star(spark, folder))
 
 
 def validate_card_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows breaking each rule the star build relies on; no row is dropped."""
     return audit.validate_card_report(_report(spark, folder))
 
 
 def duplicate_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Report keys held by several rows, with copies and distinct versions."""
     return audit.duplicate_report_rows(_report(spark, folder))
 
 
 def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution codes reported under several names, with each name's rows and date range."""
     return audit.entity_name_variants(_report(spark, folder))
 
 
 def franchise_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Franchise codes carrying several names, which multiply rows in joins on the code."""
     return audit.franchise_code_conflicts(_report(spark, folder))
 
 
 def unlisted_concept_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes missing or outside the code list (silently treated as pesos), with rows and totals."""
     return audit.unlisted_concept_codes(_report(spark, folder))
 
 
 def reporters_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions, names and rows per cut-off, to spot missing or partial deliveries."""
     return audit.reporters_by_cutoff(_report(spark, folder))
 
 
@@ -217,27 +251,32 @@ def reporters_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Write an untouched copy of the report beside the model and return it as read back."""
     return sinks.stage_raw(_report(spark, folder), _slot(spark, "raw_layer", folder))
 
 
 def publish_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Check, then write the seven star tables; return each one's row count as read back."""
     report = _report(spark, folder)
     return sinks.publish_star(build_star(report), report, _slot(spark, "star", folder))
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the date dimension as one CSV file and return its lines."""
     path = _slot(spark, "dim_fecha_csv", folder)
     sinks.export_csv(build_dim_date(_report(spark, folder)), path, single_file=True)
     return sinks.read_text_lines(spark, path)
 
 
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact as CSV files with headers and return their lines."""
     path = _slot(spark, "fact_csv", folder)
     sinks.export_csv(_star(spark, folder).fact, path)
     return sinks.read_text_lines(spark, path)
 
 
 def materialize_risk_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store portfolio, impairment and risk index by institution name and franchise code, replacing the stored table."""
     return risk.materialize_risk_index(_report(spark, folder), _roles(spark, folder), _slot(spark, "risk_index", folder))
 
 
@@ -271,10 +310,12 @@ def _staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_report_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse extract lines into typed report rows, write the valid ones as a staged table and return it."""
     return _staged_rows(spark, folder)
 
 
 def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every invalid extract line with the first rule it breaks, and return the quarantine."""
     path = _slot(spark, "quarantine", folder)
     parsed = parse_export_lines(read_report_exports(spark, folder))
     parsed.where(F.col("motivo").isNotNull()).select("archivo", "linea", "texto", "motivo").write.mode(
@@ -288,10 +329,12 @@ def _merged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the valid extract rows into the report, the latest extraction winning per report key."""
     return _merged(spark, folder)
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and republish the star from the merged report; return the new fact."""
     merged = _merged(spark, folder)
     root = _slot(spark, "refreshed_star", folder)
     sinks.publish_star(build_star(merged), merged, root)
@@ -299,6 +342,7 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute and replace the stored risk index from the merged report."""
     merged = _merged(spark, folder)
     return risk.materialize_risk_index(merged, _roles(spark, folder), _slot(spark, "refreshed_risk_index", folder))
 
@@ -316,10 +360,12 @@ def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restated_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Report keys that the extracts restate, with old values and the kept new value."""
     return merge.restated_values(_report(spark, folder), _staged_rows(spark, folder))
 
 
 def extract_cutoff_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid extract lines, keys and files per cut-off, and whether the cut-off is new."""
     return merge.extract_cutoff_summary(_report(spark, folder), _staged_rows(spark, folder))
 
 
@@ -327,58 +373,72 @@ def extract_cutoff_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio balance per institution, over every cut-off."""
     return risk.total_portfolio(_report(spark, folder), _roles(spark, folder))
 
 
 def total_impairment(spark: SparkSession, folder: str) -> DataFrame:
+    """Impairment (arrears interest plus write-offs) per institution, over every cut-off."""
     return risk.total_impairment(_report(spark, folder), _roles(spark, folder))
 
 
 def risk_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio, impairment and risk index (impairment over portfolio) per institution."""
     return risk.risk_index(_report(spark, folder), _roles(spark, folder))
 
 
 def entity_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions ranked by risk index, riskiest first, with a dense rank."""
     return risk.entity_risk_ranking(_report(spark, folder), _roles(spark, folder))
 
 
 def entity_risk_ranking_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions ranked by point-in-time risk index within each cut-off."""
     return risk.entity_risk_ranking(_report(spark, folder), _roles(spark, folder), by=["fechacorte"])
 
 
 def risk_index_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio, impairment and risk index per institution and cut-off."""
     return risk.risk_index(_report(spark, folder), _roles(spark, folder), by=["nombre_entidad", "fechacorte"])
 
 
 def risk_index_by_entity_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio, impairment and risk index per institution type code."""
     return risk.risk_measures(_report(spark, folder), _roles(spark, folder), by=["tipoentidad"])
 
 
 def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
+    """One market-wide row of portfolio, impairment and risk index."""
     return risk.portfolio_health(_report(spark, folder), _roles(spark, folder))
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The five institutions with the largest portfolio and their market share."""
     return risk.market_concentration(_report(spark, folder), _roles(spark, folder))
 
 
 def impairment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's impairment per report line, with each line's share."""
     return risk.impairment_breakdown(_report(spark, folder), _roles(spark, folder))
 
 
 def franchise_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each franchise code's portfolio at 2025-12-31 and its share of that cut-off's market."""
     return risk.franchise_market_share(_report(spark, folder), _roles(spark, folder), SNAPSHOT_DATE)
 
 
 def month_end_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's portfolio at every month's closing cut-off."""
     report = _report(spark, folder)
     return risk.month_end_portfolio(report, build_dim_date(report), _roles(spark, folder))
 
 
 def concentration_index_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Herfindahl-Hirschman index of institution portfolio shares per cut-off."""
     return risk.concentration_index_by_cutoff(_report(spark, folder), _roles(spark, folder))
 
 
 def month_end_portfolio_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's month-end portfolio and its change from the previous month-end row."""
     report = _report(spark, folder)
     return risk.month_end_portfolio_change(report, build_dim_date(report), _roles(spark, folder))
