@@ -2,14 +2,14 @@
 
 ``folder`` holds the report tables as ``card_report.parquet``,
 ``report_exports.parquet`` and ``risk_roles.parquet``.  Jobs that write
-(staging, publishing, exports, refreshes) write below this session's shared
-folder (``spark.checkpoint.dir``) and return what they read back.
+(staging, publishing, exports, refreshes) write to a fresh folder below this
+session's shared folder (``spark.checkpoint.dir``) and return what they read
+back; the sinks themselves replace whatever is at the path they are given.
 """
 
 from __future__ import annotations
 
 import datetime
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +47,9 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_report(spark, folder))
 
 
-def _slot(spark: SparkSession, job: str, folder: str) -> str:
-    """A stable place for one job's output over one input folder, so reruns replace it."""
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, job, tag)
+def _slot(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job, so a result still being read is never overwritten by another run."""
+    return work_path(spark, job, fresh=True)
 
 
 # Star and dimensions
@@ -60,7 +59,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star built from the report and return the fact as read back."""
     report = _report(spark, folder)
     star = build_star(report)
-    root = _slot(spark, "star", folder)
+    root = _slot(spark, "star")
     sinks.publish_star(star, report, root)
     return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
 
@@ -252,32 +251,32 @@ def reporters_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Write an untouched copy of the report beside the model and return it as read back."""
-    return sinks.stage_raw(_report(spark, folder), _slot(spark, "raw_layer", folder))
+    return sinks.stage_raw(_report(spark, folder), _slot(spark, "raw_layer"))
 
 
 def publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Check, then write the seven star tables; return each one's row count as read back."""
     report = _report(spark, folder)
-    return sinks.publish_star(build_star(report), report, _slot(spark, "star", folder))
+    return sinks.publish_star(build_star(report), report, _slot(spark, "star"))
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the date dimension as one CSV file and return its lines."""
-    path = _slot(spark, "dim_fecha_csv", folder)
+    path = _slot(spark, "dim_fecha_csv")
     sinks.export_csv(build_dim_date(_report(spark, folder)), path, single_file=True)
     return sinks.read_text_lines(spark, path)
 
 
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact as CSV files with headers and return their lines."""
-    path = _slot(spark, "fact_csv", folder)
+    path = _slot(spark, "fact_csv")
     sinks.export_csv(_star(spark, folder).fact, path)
     return sinks.read_text_lines(spark, path)
 
 
 def materialize_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store portfolio, impairment and risk index by institution name and franchise code, replacing the stored table."""
-    return risk.materialize_risk_index(_report(spark, folder), _roles(spark, folder), _slot(spark, "risk_index", folder))
+    return risk.materialize_risk_index(_report(spark, folder), _roles(spark, folder), _slot(spark, "risk_index"))
 
 
 # Extract deliveries
@@ -301,7 +300,7 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
 
 
 def _staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    path = _slot(spark, "staged_rows", folder)
+    path = _slot(spark, "staged_rows")
     parsed = parse_export_lines(read_report_exports(spark, folder))
     parsed.where(F.col("motivo").isNull()).select(*REPORT_COLUMNS, "archivo", "extraido_en", "linea").write.mode(
         "overwrite"
@@ -316,7 +315,7 @@ def ingest_report_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every invalid extract line with the first rule it breaks, and return the quarantine."""
-    path = _slot(spark, "quarantine", folder)
+    path = _slot(spark, "quarantine")
     parsed = parse_export_lines(read_report_exports(spark, folder))
     parsed.where(F.col("motivo").isNotNull()).select("archivo", "linea", "texto", "motivo").write.mode(
         "overwrite"
@@ -325,7 +324,7 @@ def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    return apply_delivery(_report(spark, folder), read_report_exports(spark, folder), _slot(spark, "delivery", folder))
+    return apply_delivery(_report(spark, folder), read_report_exports(spark, folder), _slot(spark, "delivery"))
 
 
 def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +335,7 @@ def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and republish the star from the merged report; return the new fact."""
     merged = _merged(spark, folder)
-    root = _slot(spark, "refreshed_star", folder)
+    root = _slot(spark, "refreshed_star")
     sinks.publish_star(build_star(merged), merged, root)
     return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
 
@@ -344,7 +343,7 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and replace the stored risk index from the merged report."""
     merged = _merged(spark, folder)
-    return risk.materialize_risk_index(merged, _roles(spark, folder), _slot(spark, "refreshed_risk_index", folder))
+    return risk.materialize_risk_index(merged, _roles(spark, folder), _slot(spark, "refreshed_risk_index"))
 
 
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
