@@ -95,3 +95,30 @@ def dim_date(report: DataFrame, column: str = "fechacorte") -> DataFrame:
         )
     )
     return flag_last_cutoff(dates)
+
+
+def entity_and_description(report: DataFrame) -> tuple[Dimension, Dimension]:
+    """Both keyed dimensions from one scan and one numbering pass.
+
+    (dimension, value) pairs are numbered together, dimension first, so each
+    dimension's positions are contiguous; subtracting its first position
+    gives keys equal to numbering it alone.
+    """
+    pairs = F.array(
+        F.struct(F.lit(0).alias("_dim"), F.col("nombreentidad").alias("_value")),
+        F.struct(F.lit(1).alias("_dim"), F.col("descripcion").alias("_value")),
+    )
+    values = report.select(F.explode(pairs).alias("_p")).select("_p._dim", "_p._value")
+    numbered = number_in_order(values, ["_dim", "_value"], "_position")
+    starts = {r["_dim"]: (r["first"], r["rows"]) for r in numbered.frame.groupBy("_dim").agg(
+        F.min("_position").alias("first"), F.count("*").alias("rows")
+    ).collect()}  # one row per dimension
+
+    def split(dim: int, name: str, key: str) -> Dimension:
+        first, rows = starts.get(dim, (1, 0))
+        frame = numbered.frame.where(F.col("_dim") == dim).select(
+            F.col("_value").alias(name), (F.col("_position") - first + 1).cast("int").alias(key)
+        )
+        return Dimension(frame, rows)
+
+    return split(0, "nombre_entidad", "id_nombre_entidad"), split(1, "descripcion", "id_descripcion")

@@ -26,6 +26,7 @@ from tessera.operators.dimensions import (
     dim_description,
     dim_entity,
     dim_entity_type,
+    entity_and_description,
     dim_franchise,
     dim_metric,
 )
@@ -91,8 +92,14 @@ class Star:
     def descriptions(self) -> Dimension:
         return dim_description(self.report)
 
+    def _keyed_dimensions(self) -> None:
+        """Build both keyed dimensions in one pass unless one of them already exists."""
+        if "entities" not in self.__dict__ and "descriptions" not in self.__dict__:
+            self.__dict__["entities"], self.__dict__["descriptions"] = entity_and_description(self.report)
+
     @cached_property
     def fact(self) -> DataFrame:
+        self._keyed_dimensions()
         return self.fact_of(self.report)
 
     @property
@@ -134,6 +141,7 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven tables by their published names, fact first."""
+        self._keyed_dimensions()
         return {
             "fact_tarjetas_credito_debito": self.fact,
             "dim_tipo_entidad": self.dim_tipo_entidad,

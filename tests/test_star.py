@@ -141,3 +141,14 @@ def test_stage_raw_round_trip(spark, small_report, scratch):
     back = sinks.stage_raw(small_report, os.path.join(scratch, "raw"))
     assert back.schema == small_report.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, small_report.collect()), key=repr)
+
+
+def test_one_pass_keys_equal_separate_numbering(spark):
+    from tessera.operators.dimensions import dim_description, entity_and_description
+
+    report = read_card_report(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    entities, descriptions = entity_and_description(report)
+    alone_e, alone_d = dim_entity(report), dim_description(report)
+    assert sorted(map(tuple, entities.frame.collect()), key=repr) == sorted(map(tuple, alone_e.frame.collect()), key=repr)
+    assert sorted(map(tuple, descriptions.frame.collect()), key=repr) == sorted(map(tuple, alone_d.frame.collect()), key=repr)
+    assert (entities.rows, descriptions.rows) == (alone_e.rows, alone_d.rows)
