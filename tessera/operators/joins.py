@@ -65,4 +65,5 @@ def restrict_to(df: DataFrame, keys: DataFrame, column: str, keep: bool = True,
     if len(values) <= limit:
         condition = F.col(column).isin([row[0] for row in values])
         return df.where(condition) if keep else df.where(~condition | F.col(column).isNull())
-    return join_small(df, keys.select(column).distinct(), on=column, how="left_semi" if keep else "left_anti")
+    joined = join_small(df, keys.select(column).distinct(), on=column, how="left_semi" if keep else "left_anti")
+    return joined.select(*df.columns)

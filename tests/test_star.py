@@ -152,3 +152,15 @@ def test_one_pass_keys_equal_separate_numbering(spark):
     assert sorted(map(tuple, entities.frame.collect()), key=repr) == sorted(map(tuple, alone_e.frame.collect()), key=repr)
     assert sorted(map(tuple, descriptions.frame.collect()), key=repr) == sorted(map(tuple, alone_d.frame.collect()), key=repr)
     assert (entities.rows, descriptions.rows) == (alone_e.rows, alone_d.rows)
+
+
+def test_publish_refuses_repeated_dimension_keys(spark, small_report, scratch):
+    from tessera.operators.dimensions import Dimension
+
+    star = build_star(small_report)
+    repeated = spark.createDataFrame([("Banco A", 1), ("BANCO A", 1)], "nombre_entidad string, id_nombre_entidad int")
+    star.__dict__["entities"] = Dimension(repeated, 2)
+    root = os.path.join(scratch, "star")
+    with pytest.raises(sinks.PublishRefused, match="dim_nombre_entidad: 0 NULL and 1 repeated"):
+        sinks.publish_star(star, small_report, root)
+    assert not os.path.exists(root)
