@@ -131,7 +131,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header, ISO dates, lower-case booleans, two-decimal amounts and empty NULLs.
 
     Leading and trailing spaces are kept: names that differ only in spaces
-    are different names.
+    are different names.  ``single_file`` writes through one task, so it is
+    for tables of bounded size such as the date dimension (one row per
+    cut-off date).
     """
     out = df.coalesce(1) if single_file else df
     (

@@ -43,3 +43,15 @@ def test_month_first_reading_is_rejected(spark, scratch):
     assert ingest_csv(spark, path).first()["fechacorte"] == datetime.date(2025, 12, 31)
     with pytest.raises(Exception):
         ingest_csv(spark, path, date_format="MM/dd/yyyy").collect()
+
+
+def test_amounts_in_colombian_notation(spark, scratch):
+    # Made-up CSV export with every amount written as Colombian text.
+    path = os.path.join(scratch, "colombian.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("TIPOENTIDAD,CODIGOENTIDAD,NOMBREENTIDAD,FECHACORTE,COD_UCA,NOMBRE_UCA,SUBCUENTA,DESCRIPCION,"
+                  "PERSONA_NATURAL,PERSONA_JURIDICA,TOTAL_TARJETAS\n")
+        out.write('1,7,"Banco, S.A.",31/12/2025,1,Visa,85,Saldo,"1.234,56","10,00","1.244,56"\n')
+    row = ingest_csv(spark, path, amounts_in_colombian_notation=True).first()
+    assert row["nombreentidad"] == "Banco, S.A." and row["persona_natural"] == "1.234,56"
+    assert str(row["persona_juridica"]) == "10.00" and str(row["total_tarjetas"]) == "1244.56"
