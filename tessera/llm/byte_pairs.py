@@ -155,7 +155,7 @@ def _encoded(table, split: str):
                 known.update(zip(new, map(encoder.encode_ordinary, new), strict=True))
                 ids = [known[w] for w in words]
                 sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
-                payloads.append(_pack((numbers, sizes, np.fromiter((t for x in ids for t in x), small, int(sizes.sum())))))
+                payloads.append(texts.pack(numbers, sizes, np.fromiter((t for x in ids for t in x), small, int(sizes.sum()))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(payloads, pa.binary())], ["dictionary", "payload"])
 
     return run
@@ -164,7 +164,7 @@ def _encoded(table, split: str):
 def _positions(split: str):
     def run(batches):
         for name, _, placed, piece in _numbered(batches, split):
-            payloads = [_pack(np.ascontiguousarray(p.view(np.uint8).reshape(-1, 4).T)) for p in placed]  # like bytes together pack best
+            payloads = [texts.pack(p) for p in placed]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(placed), pa.string()), pa.array(payloads, pa.binary()), piece.column(1)], ["dictionary", "payload", "row"]
             )
@@ -180,7 +180,7 @@ def _assembled(batches):
         for i, (name, kind, payload) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
             if name != current:
                 current, answers, sizes = name, [], None
-            value = _unpack(payload.as_py())
+            value = texts.unpack(payload.as_py())
             if kind == 0:
                 answers.append(value)
                 continue
@@ -190,7 +190,7 @@ def _assembled(batches):
                 starts = np.zeros(len(order_sizes), np.int64)
                 order_sizes[numbers], starts[numbers] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
                 sizes, answers = order_sizes, []
-            words = np.ascontiguousarray(value.T).view(np.uint32).ravel()
+            words = value[0]
             found.append(ids[_ranges(starts[words], sizes[words])].astype(np.int32))
             rows.append(i)
         if rows:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, shards, url_rules
+from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, repeated_strings, shards, similar_texts, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -35,6 +35,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "url")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and how many documents it is linked to."""
+    return similar_texts.link_similar(table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document also stands in a benchmark item."""
     docs = table(spark, folder, "documents")
@@ -67,6 +72,12 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the strings of 200 bytes that stand elsewhere too."""
+    found = repeated_strings.remove_repeated_strings(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document among 40, and its shard among 41."""
     text = F.coalesce("text", F.lit(""))

@@ -8,6 +8,7 @@ regard to the case of A-Z.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -157,3 +158,16 @@ def gram_hashes(words: np.ndarray, k: int, at: np.ndarray | None = None) -> np.n
 def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """A list column with ``counts`` of the ``values`` in each row."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value; bytes of like weight lie together, where sorted numbers pack best."""
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T) if len(a) else a for a in arrays]
+    raw = pickle.dumps([(a.dtype.str, p) for a, p in zip(arrays, planes, strict=True)], protocol=5)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpack(payload: bytes) -> list[np.ndarray]:
+    """The arrays that ``pack`` was given."""
+    held = pickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), codec="zstd", asbytes=True))
+    return [np.ascontiguousarray(p.T).view(dtype).ravel() if p.ndim == 2 else p for dtype, p in held]
