@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, repeated_strings, shards, similar_texts, url_rules
+from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, page_text, repeated_strings, shards, similar_texts, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -100,3 +100,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     found = language.tell_languages(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.extract_text(table(spark, folder, "pages"), page_text.train_labeller(), keep=["page_id", "url"])
