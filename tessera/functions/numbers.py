@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 MONEY = "decimal(24,2)"
 
 # An optional '-', digits either plain or grouped in threes by '.', then optionally ',' and more digits.
-COLOMBIAN_NUMBER = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?$"
+COLOMBIAN_NUMBER = r"^-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?\z"
 
 # Plain decimal with '.' as the point, as the CSV extracts write amounts.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Plain integer.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def is_colombian_number(text: Column) -> Column:

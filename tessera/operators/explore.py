@@ -17,7 +17,7 @@ from tessera.functions.dates import key_to_date
 from tessera.functions.measures import TOTAL
 from tessera.functions.metrics import AMOUNT, COUNT
 from tessera.operators.joins import join_small
-from tessera.operators.star import FACT_COLUMNS, Star
+from tessera.operators.star import FACT_COLUMNS, Star, conform
 from tessera.vocabulary import METRICS
 
 DETAIL_COLUMNS: tuple[str, ...] = (
@@ -33,22 +33,20 @@ def lookup_descriptions(star: Star, labels: Sequence[str] = ()) -> DataFrame:
     return dim.where(F.col("descripcion").isin(list(labels)))
 
 
-def with_names(star: Star, fact: DataFrame) -> DataFrame:
-    """Inner joins of fact rows to the entity, franchise and description dimensions.
+def with_names(star: Star, rows: DataFrame) -> DataFrame:
+    """Report rows in the fact's shape with institution, franchise and line names.
 
-    The franchise dimension has no key, so a code with n names gives n rows.
+    Names and labels match their keys one to one, so rows that have both keep
+    them as they are and no key is built.  The franchise dimension has no key:
+    a code with n names gives n rows.
     """
-    entities = star.dim_nombre_entidad.where(F.col("id_nombre_entidad").isNotNull())
-    descriptions = star.dim_descripcion.where(F.col("id_descripcion").isNotNull())
-    joined = join_small(fact, entities, on="id_nombre_entidad", rows=star.entities.rows)
-    joined = join_small(joined, star.dim_uca, on="cod_uca")
-    return join_small(joined, descriptions, on="id_descripcion", rows=star.descriptions.rows)
+    named = conform(rows, star.count_codes).where("nombreentidad is not null and descripcion is not null")
+    return join_small(named.withColumnRenamed("nombreentidad", "nombre_entidad"), star.dim_uca, on="cod_uca")
 
 
 def description_detail(star: Star, report: DataFrame, label: str) -> DataFrame:
     """Institution, franchise and the three measures of every fact row with exactly this label."""
-    fact = star.fact_of(report.where(F.col("descripcion") == label))
-    return with_names(star, fact).select(*DETAIL_COLUMNS)
+    return with_names(star, report.where(F.col("descripcion") == label)).select(*DETAIL_COLUMNS)
 
 
 def snapshot_detail(star: Star, report: DataFrame, pattern: str, date_key: int) -> DataFrame:
@@ -56,25 +54,18 @@ def snapshot_detail(star: Star, report: DataFrame, pattern: str, date_key: int)
     rows = report.where(
         (F.col("fechacorte") == F.lit(key_to_date(date_key))) & F.col("descripcion").contains(pattern)
     )
-    detail = with_names(star, star.fact_of(rows)).select(*DETAIL_COLUMNS, "id_fecha")
+    detail = with_names(star, rows).select(*DETAIL_COLUMNS, "id_fecha")
     return detail.orderBy(F.col("valor").desc_nulls_first())
 
 
 def balance_by_description(
-    star: Star, report: DataFrame, pattern: str, date_key: int, entity: str | None = None
+    report: DataFrame, pattern: str, date_key: int, entity: str | None = None
 ) -> DataFrame:
     """Total value per label containing ``pattern`` at one cut-off, optionally for one exact name."""
     condition = (F.col("fechacorte") == F.lit(key_to_date(date_key))) & F.col("descripcion").contains(pattern)
     if entity is not None:
         condition = condition & (F.col("nombreentidad") == entity)
-    needed = ["id_descripcion", "valor"] + (["id_nombre_entidad"] if entity is not None else [])
-    fact = star.fact_of(report.where(condition), needed)
-    descriptions = star.dim_descripcion.where(F.col("id_descripcion").isNotNull())
-    if entity is not None:
-        keys = star.dim_nombre_entidad.where(F.col("nombre_entidad") == entity).select("id_nombre_entidad")
-        fact = join_small(fact, keys, on="id_nombre_entidad", how="left_semi")
-    joined = join_small(fact, descriptions, on="id_descripcion", rows=star.descriptions.rows)
-    return joined.groupBy("descripcion").agg(F.sum("valor").cast(TOTAL).alias("total_valor"))
+    return report.where(condition).groupBy("descripcion").agg(F.sum("total_tarjetas").cast(TOTAL).alias("total_valor"))
 
 
 def split_measures(fact: DataFrame) -> DataFrame:
@@ -120,9 +111,8 @@ def sample_by_metric(star: Star, n: int = 10) -> DataFrame:
     One limited query per metric type of the (two-row) metric dimension,
     unioned: each stops reading once it has its rows.
     """
-    descriptions = star.dim_descripcion.where(F.col("id_descripcion").isNotNull())
-    joined = join_small(star.fact, descriptions, on="id_descripcion", rows=star.descriptions.rows)
-    joined = join_small(joined, star.dim_metrica, on="id_tipo_metrica", rows=len(METRICS))
+    labelled = conform(star.report, star.count_codes).where(F.col("descripcion").isNotNull())
+    joined = join_small(labelled, star.dim_metrica, on="id_tipo_metrica", rows=len(METRICS))
     parts = [
         joined.where(F.col("id_tipo_metrica") == metric_id).select("descripcion", "tipo_metrica", "valor").limit(n)
         for metric_id, *_ in METRICS

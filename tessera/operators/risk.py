@@ -11,6 +11,7 @@ partition.  The index is a ratio of sums, recomputed at each grain.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -47,7 +48,7 @@ def load_roles(roles: DataFrame, limit: int = ROLE_LIST_LIMIT) -> Roles:
             F.max(F.col("rol") == PORTFOLIO_ROLE).alias(PORTFOLIO_FLAG),
             F.max(F.col("rol") == IMPAIRMENT_ROLE).alias(IMPAIRMENT_FLAG),
         )
-        return Roles((), (), per_code.withColumn("subcuenta", F.col("subcuenta").cast("int")))
+        return Roles((), (), per_code)
     portfolio = tuple(sorted({int(r["subcuenta"]) for r in rows if r["rol"] == PORTFOLIO_ROLE}))
     impairment = tuple(sorted({int(r["subcuenta"]) for r in rows if r["rol"] == IMPAIRMENT_ROLE}))
     return Roles(portfolio, impairment)
@@ -234,3 +235,9 @@ def month_end_portfolio_change(report: DataFrame, dim_fecha: DataFrame, roles: R
         (F.col("portfolio") - previous).cast(TOTAL).alias("change"),
         ratio(F.col("portfolio") - previous, previous).alias("change_ratio"),
     )
+
+
+def portfolio_by_code(report: DataFrame, roles: Roles, cutoff: datetime.date) -> DataFrame:
+    """Total of each portfolio line per institution code at one cut-off, over all names the code reports under."""
+    lines = flag_roles(report.where(F.col("fechacorte") == F.lit(cutoff)), roles).where(F.col(PORTFOLIO_FLAG))
+    return lines.groupBy("codigoentidad", "subcuenta").agg(F.sum("total_tarjetas").cast(TOTAL).alias("total_valor"))

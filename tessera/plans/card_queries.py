@@ -19,10 +19,10 @@ from tessera.operators.dimensions import dim_date as build_dim_date
 from tessera.operators.dimensions import dim_description as build_dim_description
 from tessera.operators.dimensions import dim_entity as build_dim_entity
 from tessera.operators.dimensions import dim_franchise as build_dim_franchise
-from tessera.operators.star import FACT_COLUMNS, Star, build_star
+from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
 from tessera.session import checkpointed, work_path
 from tessera.sources import sinks
-from tessera.sources.exports import parse_export_lines
+from tessera.sources.exports import parse_export_lines, rejections_by_rule
 from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles
 
 # Parameters of the drill-down jobs.
@@ -117,13 +117,18 @@ def snapshot_detail(spark: SparkSession, folder: str) -> DataFrame:
 def balance_by_description(spark: SparkSession, folder: str) -> DataFrame:
     """Total value per label containing 'Saldo' at 2025-12-31."""
     report = _report(spark, folder)
-    return explore.balance_by_description(build_star(report), report, BALANCE_PATTERN, SNAPSHOT_KEY)
+    return explore.balance_by_description(report, BALANCE_PATTERN, SNAPSHOT_KEY)
 
 
 def entity_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Total value per label containing 'Saldo' at 2025-12-31 for one institution chosen by exact name."""
     report = _report(spark, folder)
-    return explore.balance_by_description(build_star(report), report, BALANCE_PATTERN, SNAPSHOT_KEY, AUDITED_ENTITY)
+    return explore.balance_by_description(report, BALANCE_PATTERN, SNAPSHOT_KEY, AUDITED_ENTITY)
+
+
+def entity_balance_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio lines per institution code at 2025-12-31, over all names the code reports under."""
+    return risk.portfolio_by_code(_report(spark, folder), _roles(spark, folder), SNAPSHOT_DATE)
 
 
 def top_individual_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +153,8 @@ def latest_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten fact rows, for a quick look."""
-    return explore.preview(_star(spark, folder).fact)
+    report = _report(spark, folder)
+    return build_star(report).fact_of(explore.preview(report))
 
 
 def sample_by_metric(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +164,7 @@ def sample_by_metric(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_types_present(spark: SparkSession, folder: str) -> DataFrame:
     """The metric types that occur in the fact."""
-    return explore.metric_types_present(_star(spark, folder).fact)
+    return explore.metric_types_present(conform(_report(spark, folder)))
 
 
 def cutoff_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +329,11 @@ def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid extract lines per file and broken rule, beside the file's size."""
+    return rejections_by_rule(read_report_exports(spark, folder))
+
+
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
     return apply_delivery(_report(spark, folder), read_report_exports(spark, folder), _slot(spark, "delivery"))
 

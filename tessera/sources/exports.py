@@ -17,9 +17,12 @@ from tessera.functions.numbers import MONEY, is_colombian_number, is_plain_decim
 from tessera.operators.joins import join_small
 from tessera.sources.tables import REPORT_COLUMNS
 
-# A comma and the CSV field after it: a double-quoted text with "" for a quote, or anything up to
+# A double-quoted text with "" for a quote.  Possessive, so that fields of any length need no stack.
+QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# A comma and the CSV field after it: a quoted text up to the next comma or the end, or anything up to
 # the next comma.  Lines are matched with a comma in front, so no field match is ever empty.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD = rf',({QUOTED_TEXT}(?=,|\z)|[^,]*+)'
 
 HEADER_LINE = 1
 BYTE_ORDER_MARK = "\ufeff"
@@ -39,7 +42,7 @@ def split_csv_line(text: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Remove enclosing double quotes and turn "" into "; nothing is trimmed."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = field.rlike(rf"\A{QUOTED_TEXT}\z")
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -96,7 +99,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         kind = "bigint" if c == "codigoentidad" else "int"
         integer_ok = integer_ok & F.coalesce(is_plain_integer(text[c]) & text[c].try_cast(kind).isNotNull(), F.lit(False))
     fecha_text = text["fechacorte"]
-    fecha = F.when(fecha_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(fecha_text, "dd/MM/yyyy"))
+    fecha = F.when(fecha_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(fecha_text, "dd/MM/yyyy"))
     number_ok = F.coalesce(is_colombian_number(text["persona_natural"]), F.lit(False))
     for c in AMOUNT_FIELDS:
         number_ok = number_ok & F.coalesce(is_plain_decimal(text[c]) & text[c].try_cast(MONEY).isNotNull(), F.lit(False))
@@ -135,3 +138,11 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Invalid data lines with the first rule they break."""
     parsed = parse_export_lines(lines)
     return parsed.where(F.col("motivo").isNotNull()).select("archivo", "linea", "texto", "motivo")
+
+
+def rejections_by_rule(lines: DataFrame) -> DataFrame:
+    """Per file and broken rule: how many lines break it first, beside the file's data lines."""
+    counts = parse_export_lines(lines).groupBy("archivo", "motivo").agg(F.count("*").alias("rejected"))
+    totals = counts.groupBy("archivo").agg(F.sum("rejected").alias("file_lines"))
+    broken = counts.where(F.col("motivo").isNotNull()).join(totals, "archivo")
+    return broken.select("archivo", "motivo", "rejected", "file_lines")

@@ -56,7 +56,7 @@ def ingest_csv(
     """
     from tessera.functions.numbers import colombian_to_decimal
 
-    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").option("escape", '"').csv(path)
     by_name = {c.lstrip("\ufeff").strip().upper(): c for c in raw.columns}
     missing = [c for c in REPORT_COLUMNS if c.upper() not in by_name]
     if missing:

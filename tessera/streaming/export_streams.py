@@ -107,6 +107,9 @@ class ExportStreamSink:
         # Sorted by cut-off inside each file, so row-group statistics skip untouched cut-offs.
         write_partitioned(valid.sortWithinPartitions("fechacorte"), self.path("parsed"), "archivo", dynamic=True)
         invalid = parsed.where(F.col("motivo").isNotNull()).select("linea", "texto", "motivo", "archivo")
+        # One row without a reason per file, so that a file whose lines have all become valid is replaced too.
+        marks = touched_files.selectExpr("cast(null as int) linea", "cast(null as string) texto", "cast(null as string) motivo", "archivo")
+        invalid = invalid.unionByName(marks)
         write_partitioned(invalid, self.path("quarantine"), "archivo", dynamic=True)
         counts = self._file_counts(lines, parsed)
         previous = self._version_before("file_counts", FILE_COUNTS_SCHEMA, batch_id)
@@ -168,7 +171,8 @@ class ExportStreamSink:
         return self._current("portfolio_by_cutoff", PORTFOLIO_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_SCHEMA).select("archivo", "linea", "texto", "motivo")
+        held = self._read("quarantine", QUARANTINE_SCHEMA).where(F.col("motivo").isNotNull())
+        return held.select("archivo", "linea", "texto", "motivo")
 
     def _current(self, name: str, schema: str) -> DataFrame:
         versions = self.spark.read.schema(f"{schema}, v long").parquet(self.path(name))

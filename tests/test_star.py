@@ -131,7 +131,7 @@ def test_point_in_time_filter_reaches_the_scan(spark, sf0001):
     from tessera.operators.explore import balance_by_description
 
     report = read_card_report(spark, sf0001)
-    df = balance_by_description(build_star(report), report, "Saldo", 20251231)
+    df = balance_by_description(report, "Saldo", 20251231)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(fechacorte,2025-12-31)" in text
     assert "ReadSchema: struct<fechacorte:date,descripcion:string,total_tarjetas:decimal(24,2)>" in text

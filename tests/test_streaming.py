@@ -81,6 +81,19 @@ def test_replayed_batch_changes_nothing(spark, sf0001, scratch):
     assert before == _norm(map(tuple, expected.collect()))
 
 
+def test_late_header_clears_the_quarantine(spark, sf0001, scratch):
+    base = read_card_report(spark, sf0001)
+    roles = risk.load_roles(read_risk_roles(spark, sf0001))
+    lines = read_report_exports(spark, sf0001)
+    valid = valid_export_rows(lines).select("archivo", "linea").limit(5)
+    clean = lines.join(valid, ["archivo", "linea"], "left_semi").unionByName(lines.where(F.col("linea") == 1))
+    sink = ExportStreamSink(base, roles, os.path.join(scratch, "cleared"))
+    sink.apply_batch(clean.where(F.col("linea") != 1), 0)
+    assert sink.quarantine().count() == valid.count()
+    sink.apply_batch(clean.where(F.col("linea") == 1), 1)
+    assert sink.quarantine().count() == 0
+
+
 def test_header_after_data_lines(spark, sf0001, scratch):
     base = read_card_report(spark, sf0001)
     roles = risk.load_roles(read_risk_roles(spark, sf0001))
