@@ -24,6 +24,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """How the vocabularies of this kind split a text into words."""
 DICTIONARY_BYTES = 16 << 20
 """Text whose words share one dictionary."""
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,7 +80,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens")
 
     def run(batches):
         data, starts, sizes = table.value
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
             column = batch.column(at)
             decoded = []
             for i in range(len(column)):
@@ -113,8 +114,8 @@ def _numbered(batches, split: str):
             words: dict[str, int] = defaultdict(count().__next__)
             name = hashlib.blake2b(digest_size=16)
             placed = []
-            for text in piece.column(0).to_pylist():
-                found = find(text or "")
+            for text in piece.column(0):
+                found = find(text.as_py() or "")
                 name.update(b"%d," % len(found))
                 placed.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
             for word in words:
@@ -175,7 +176,7 @@ def _positions(split: str):
 def _assembled(batches):
     """Texts as tokens; each dictionary's answers come before its texts."""
     current, answers, sizes, starts, ids = None, [], None, None, None
-    for batch in batches:
+    for batch in (whole.slice(i, ROWS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
         rows, found = [], []
         for i, (name, kind, payload) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True)):
             if name != current:
