@@ -22,7 +22,7 @@ from tessera.llm import texts
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabularies of this kind split a text into words."""
-DICTIONARY_BYTES = 16 << 20
+DICTIONARY_BYTES = 8 << 20
 """Text whose words share one dictionary."""
 ROWS_AT_ONCE = 500
 

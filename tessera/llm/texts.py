@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 2 << 20
-"""Text handled at once by one task; arrays of eight bytes per text byte stay at 16 MB."""
+BLOCK_BYTES = 1 << 20
+"""Text handled at once by one task; arrays of eight bytes per text byte stay at 8 MB."""
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
