@@ -90,7 +90,9 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, float]]:
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     vector = np.zeros(PATH_SIZE, np.float32)
     for token in {*path, "last " + next((x for x in reversed(path) if x[0] != "."), "")}:
-        half = PATH_SIZE // 2  # classes, which can be anything, stay away from tags, and two places keep tokens apart
+        if token[0] == "." and token not in KNOWN_CLASSES:
+            continue
+        half = PATH_SIZE // 2  # classes stay away from tags, and two places keep tokens apart
         for place in divmod(zlib.crc32(token.encode()) % half**2, half):
             vector[place + half * (token[0] == ".")] += 1
     return vector
@@ -104,7 +106,7 @@ def vectors(pages: list[list[tuple[tuple[str, ...], str, float]]]) -> np.ndarray
     slot = np.repeat(np.arange(len(blocks)), counts) * WORD_SIZE + (words % np.uint64(WORD_SIZE)).astype(np.int64)
     hashed = np.bincount(slot, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE) / np.maximum(1, counts)[:, None]
     marks = np.diff(np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(b".,;:!?", np.uint8)))))[offsets])
-    more = np.stack([np.log1p(counts) / 4, np.array([link for _, _, link in blocks]), np.minimum(1, marks / 5), *_shares(pages, counts)], axis=1)
+    more = np.stack([np.minimum(1.25, np.log1p(counts) / 4), np.array([link for _, _, link in blocks]), np.minimum(1, marks / 5), *_shares(pages, counts)], axis=1)
     return np.hstack([np.array([_path_vector(path) for path, _, _ in blocks]), hashed, more]).astype(np.float32)
 
 
@@ -224,6 +226,9 @@ ASIDE = [
 COMMENTS = ["section .comments", "div .comments", "ol .comment .list", "div .comment", "div .discussion", "section .responses", "div .disqus .thread", "div .reader .comments"]
 EDGES = {"header": ["header", "div .header", "div .masthead", "div .banner"], "footer": ["footer", "div .footer", "div .copyright", "div .legal .footer"]}
 
+KNOWN_CLASSES = {x for options in (MAIN, MENU, ASIDE, COMMENTS, *EDGES.values()) for path in options for x in path.split() if x[0] == "."}
+"""Class names that the training pages use; the network has learned nothing about others and does not see them."""
+
 
 def made_up_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
     """Blocks of an invented page, and which of them are its article."""
@@ -233,14 +238,12 @@ def made_up_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
     wrap = [[], ["div"], ["div", ".wrapper"], ["div", ".page", ".container"]][rng.integers(4)]
     pick = lambda options: options[rng.integers(len(options))].replace("#", "").split()
 
-    named = lambda share: ["." + rng.choice(known) for _ in range(rng.integers(1, 4))] if rng.random() < share else []
-    wrap = [*named(0.4), *wrap, *named(0.3)]
 
     def add(path, tag, low, high, main, link=0.0):
         words = rng.choice(known, int(np.exp(rng.uniform(np.log(low), np.log(high + 1)))), p=usual / usual.sum())
         ends = "." if rng.random() < (0.9 if main or high > 20 else 0.3) else ""
         text = " ".join(w + ("," if rng.random() < 0.06 and high > 20 else "." if rng.random() < 0.08 and high > 20 else "") for w in words) + ends
-        blocks.append((("html", "body", *wrap, *path, *tag.split(), *named(0.1)), text, float(link)))
+        blocks.append((("html", "body", *wrap, *path, *tag.split()), text, float(link)))
         labels.append(main)
 
     def extra(path=()):
@@ -257,12 +260,12 @@ def made_up_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
         add(pick(EDGES["header"]), ["", "h1", "p", "div"][rng.integers(4)], 1, 12, False, rng.random() < 0.5)
     for _ in range(rng.integers(0, 4)):
         extra()
-    body = [*pick(MAIN), *named(0.3)]
+    body = pick(MAIN)
     if rng.random() < 0.8:
         add([*body, *(["header"] if rng.random() < 0.2 else [])], ["h1", "h2"][rng.random() < 0.2], 1, 15, True)
     for _ in range(rng.integers(1, 20)):
         add(body, rng.choice(["p", "p", "p", "p", "", "h2", "h3", "ul li", "blockquote p", "div", "pre", "table tr td", "figure figcaption"]), 1, 150, True, rng.random() < 0.03)
-        if rng.random() < 0.06:
+        if rng.random() < 0.15:
             extra(body)
     if rng.random() < 0.5:
         own = [*(body if rng.random() < 0.5 else []), *pick(COMMENTS)]
