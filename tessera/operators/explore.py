@@ -169,14 +169,16 @@ def value_quantiles_approx(report: DataFrame, accuracy: int = 10_000) -> DataFra
     """Per code: row count and approximate median and 90th percentile of the value.
 
     ``percentile_approx`` keeps a bounded sketch per group, merged across
-    tasks, so a large code costs no more memory than a small one.
+    tasks, so a large code costs no more memory than a small one.  Estimates
+    are doubles; a second aggregate replaces each by the nearest value of the
+    code, so large amounts keep all their digits.
     """
     rows = report.where(F.col("total_tarjetas").isNotNull())
     quantiles = F.percentile_approx("total_tarjetas", [0.5, 0.9], accuracy)
     grouped = rows.groupBy("subcuenta").agg(F.count("*").alias("rows"), quantiles.alias("_q"))
-    return grouped.select(
-        "subcuenta", "rows",
-        F.col("_q")[0].cast("decimal(24,2)").alias("p50"),
-        F.col("_q")[1].cast("decimal(24,2)").alias("p90"),
-    )
-
+    value = F.col("total_tarjetas")
+    estimated = join_small(rows.select("subcuenta", value), grouped, on="subcuenta", null_safe=True)
+    nearest = [
+        F.min(F.struct(F.abs(value - F.col("_q")[i]), value))["total_tarjetas"].alias(name) for i, name in enumerate(("p50", "p90"))
+    ]
+    return estimated.groupBy("subcuenta", "rows").agg(*nearest)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.measures import TOTAL, conditional_sum, ratio
 from tessera.operators.joins import join_small
 from tessera.operators.ordering import dense_rank
+from tessera.session import checkpointed
 from tessera.vocabulary import IMPAIRMENT_ROLE, PORTFOLIO_ROLE
 
 ROLE_LIST_LIMIT = 10_000
@@ -131,7 +132,8 @@ def entity_risk_ranking(
 ) -> DataFrame:
     """Institutions by risk index with a dense rank, riskiest first, within each ``by`` group."""
     groups = list(by)
-    measures = risk_measures(by_institution(report), roles, ["nombre_entidad", *groups])
+    # Ranking reads the measures twice; the report is aggregated once.
+    measures = checkpointed(risk_measures(by_institution(report), roles, ["nombre_entidad", *groups]))
     ranked = dense_rank(measures, "risk_index", "rank", partition_by=groups, descending=True)
     return ranked.select("nombre_entidad", *groups, "risk_index", "rank")
 

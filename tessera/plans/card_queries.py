@@ -2,9 +2,10 @@
 
 ``folder`` holds the report tables as ``card_report.parquet``,
 ``report_exports.parquet`` and ``risk_roles.parquet``.  Jobs that write
-(staging, publishing, exports, refreshes) write to a fresh folder below this
-session's shared folder (``spark.checkpoint.dir``) and return what they read
-back; the sinks themselves replace whatever is at the path they are given.
+(staging, publishing, exports, refreshes) keep their tables in the shared folder
+(``spark.checkpoint.dir``), one place for each job and source folder, and return
+what they read back.  A rerun replaces the tables of the run before, so read a
+result before running the same job again.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audit, explore, merge, risk
+from tessera.functions.numbers import colombian_to_decimal
+from tessera.operators import audit, explore, history, merge, risk
 from tessera.operators.dimensions import dim_date as build_dim_date
 from tessera.operators.dimensions import dim_description as build_dim_description
 from tessera.operators.dimensions import dim_entity as build_dim_entity
 from tessera.operators.dimensions import dim_franchise as build_dim_franchise
 from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
-from tessera.session import checkpointed, work_path
+from tessera.session import checkpointed, stored_path
 from tessera.sources import sinks
 from tessera.sources.exports import parse_export_lines, rejections_by_rule
 from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles
@@ -47,11 +49,6 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_report(spark, folder))
 
 
-def _slot(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, so a result still being read is never overwritten by another run."""
-    return work_path(spark, job, fresh=True)
-
-
 # Star and dimensions
 
 
@@ -59,7 +56,7 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star built from the report and return the fact as read back."""
     report = _report(spark, folder)
     star = build_star(report)
-    root = _slot(spark, "star")
+    root = stored_path(spark, "built_star", folder)
     sinks.publish_star(star, report, root)
     return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
 
@@ -133,12 +130,15 @@ def entity_balance_by_code(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_individual_values(spark: SparkSession, folder: str) -> DataFrame:
     """The ten fact rows with the largest individuals' part, to check the number conversion."""
-    return explore.top_individual_values(_star(spark, folder).fact)
+    report = _report(spark, folder)
+    largest = explore.top_by(report.withColumn("_value", colombian_to_decimal(F.col("persona_natural"))), "_value")
+    return explore.top_individual_values(build_star(report).fact_of(largest))
 
 
 def top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The ten fact rows with the largest value."""
-    return explore.top_values(_star(spark, folder).fact)
+    report = _report(spark, folder)
+    return explore.top_values(build_star(report).fact_of(explore.top_by(report, "total_tarjetas")))
 
 
 def latest_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,32 +257,32 @@ def reporters_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Write an untouched copy of the report beside the model and return it as read back."""
-    return sinks.stage_raw(_report(spark, folder), _slot(spark, "raw_layer"))
+    return sinks.stage_raw(_report(spark, folder), stored_path(spark, "raw_layer", folder))
 
 
 def publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Check, then write the seven star tables; return each one's row count as read back."""
     report = _report(spark, folder)
-    return sinks.publish_star(build_star(report), report, _slot(spark, "star"))
+    return sinks.publish_star(build_star(report), report, stored_path(spark, "star", folder))
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the date dimension as one CSV file and return its lines."""
-    path = _slot(spark, "dim_fecha_csv")
+    path = stored_path(spark, "dim_fecha_csv", folder)
     sinks.export_csv(build_dim_date(_report(spark, folder)), path, single_file=True)
     return sinks.read_text_lines(spark, path)
 
 
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact as CSV files with headers and return their lines."""
-    path = _slot(spark, "fact_csv")
+    path = stored_path(spark, "fact_csv", folder)
     sinks.export_csv(_star(spark, folder).fact, path)
     return sinks.read_text_lines(spark, path)
 
 
 def materialize_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store portfolio, impairment and risk index by institution name and franchise code, replacing the stored table."""
-    return risk.materialize_risk_index(_report(spark, folder), _roles(spark, folder), _slot(spark, "risk_index"))
+    return risk.materialize_risk_index(_report(spark, folder), _roles(spark, folder), stored_path(spark, "risk_index", folder))
 
 
 # Extract deliveries
@@ -305,8 +305,8 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(merged_path).select(*REPORT_COLUMNS)
 
 
-def _staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    path = _slot(spark, "staged_rows")
+def _staged_rows(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    path = stored_path(spark, job, folder)
     parsed = parse_export_lines(read_report_exports(spark, folder))
     parsed.where(F.col("motivo").isNull()).select(*REPORT_COLUMNS, "archivo", "extraido_en", "linea").write.mode(
         "overwrite"
@@ -316,12 +316,12 @@ def _staged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_report_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Parse extract lines into typed report rows, write the valid ones as a staged table and return it."""
-    return _staged_rows(spark, folder)
+    return _staged_rows(spark, folder, "staged_rows")
 
 
 def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every invalid extract line with the first rule it breaks, and return the quarantine."""
-    path = _slot(spark, "quarantine")
+    path = stored_path(spark, "quarantine", folder)
     parsed = parse_export_lines(read_report_exports(spark, folder))
     parsed.where(F.col("motivo").isNotNull()).select("archivo", "linea", "texto", "motivo").write.mode(
         "overwrite"
@@ -334,27 +334,27 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rejections_by_rule(read_report_exports(spark, folder))
 
 
-def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    return apply_delivery(_report(spark, folder), read_report_exports(spark, folder), _slot(spark, "delivery"))
+def _merged(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    return apply_delivery(_report(spark, folder), read_report_exports(spark, folder), stored_path(spark, job, folder))
 
 
 def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the valid extract rows into the report, the latest extraction winning per report key."""
-    return _merged(spark, folder)
+    return _merged(spark, folder, "merged_delivery")
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and republish the star from the merged report; return the new fact."""
-    merged = _merged(spark, folder)
-    root = _slot(spark, "refreshed_star")
+    merged = _merged(spark, folder, "star_delivery")
+    root = stored_path(spark, "refreshed_star", folder)
     sinks.publish_star(build_star(merged), merged, root)
     return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
 
 
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and replace the stored risk index from the merged report."""
-    merged = _merged(spark, folder)
-    return risk.materialize_risk_index(merged, _roles(spark, folder), _slot(spark, "refreshed_risk_index"))
+    merged = _merged(spark, folder, "risk_delivery")
+    return risk.materialize_risk_index(merged, _roles(spark, folder), stored_path(spark, "refreshed_risk_index", folder))
 
 
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,12 +371,12 @@ def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def restated_values(spark: SparkSession, folder: str) -> DataFrame:
     """Report keys that the extracts restate, with old values and the kept new value."""
-    return merge.restated_values(_report(spark, folder), _staged_rows(spark, folder))
+    return merge.restated_values(_report(spark, folder), _staged_rows(spark, folder, "restated_rows"))
 
 
 def extract_cutoff_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Valid extract lines, keys and files per cut-off, and whether the cut-off is new."""
-    return merge.extract_cutoff_summary(_report(spark, folder), _staged_rows(spark, folder))
+    return merge.extract_cutoff_summary(_report(spark, folder), _staged_rows(spark, folder, "summarised_rows"))
 
 
 # Risk
@@ -452,3 +452,28 @@ def month_end_portfolio_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each institution's month-end portfolio and its change from the previous month-end row."""
     report = _report(spark, folder)
     return risk.month_end_portfolio_change(report, build_dim_date(report), _roles(spark, folder))
+
+
+# History
+
+
+def entity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which an institution code kept its name and type, so a renamed institution stays one."""
+    return history.entity_history(_report(spark, folder))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which an institution failed to report although others did."""
+    return history.reporting_gaps(_report(spark, folder))
+
+
+def year_to_date_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per franchise code, cumulated from January and compared with the year before."""
+    return history.year_to_date_purchases(_report(spark, folder))
+
+
+def deduplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with every line counted once; contradictory lines and rows without a code go to their own table."""
+    kept, aside = history.deduplicate_report(_report(spark, folder))
+    aside.write.mode("overwrite").parquet(stored_path(spark, "contradictory_lines", folder))
+    return kept

@@ -7,6 +7,7 @@ a fresh private folder, so that development and tests run anywhere.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,6 +67,16 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(pieces)
 
 
+def stored_path(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps its tables for the source folder ``source``: the same in every session of a cluster.
+
+    A local session without ``spark.checkpoint.dir`` has a folder of its own,
+    so there the tables last as long as the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/tessera/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import merge, risk
 from tessera.operators.joins import join_small, restrict_to
-from tessera.session import checkpointed, work_path
+from tessera.session import checkpointed, stored_path
 from tessera.sources.exports import parse_export_lines
 from tessera.sources.sinks import write_partitioned
 from tessera.sources.tables import (
@@ -39,6 +39,7 @@ from tessera.sources.tables import (
     REPORT_COLUMNS,
     read_card_report,
     read_risk_roles,
+    table_path,
 )
 
 PARSED_SCHEMA = f"{CARD_REPORT_SCHEMA}, extraido_en timestamp, linea int, archivo string"
@@ -203,9 +204,20 @@ def start_export_stream(
     return writer.start()
 
 
-def run_export_stream(spark: SparkSession, folder: str, root: str | None = None) -> ExportStreamSink:
-    """Apply the folder's extract lines as a stream until all have arrived; the report is the starting state."""
-    root = root or work_path(spark, "export_stream", fresh=True)
+def source_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the files that the stream reads; rewriting a file changes it."""
+    paths = [table_path(folder, name) for name in ("card_report", "report_exports", "risk_roles")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def run_export_stream(spark: SparkSession, folder: str, job: str, root: str | None = None) -> ExportStreamSink:
+    """Apply the folder's extract lines as a stream until all have arrived; the report is the starting state.
+
+    Without ``root``, each ``job`` has one place for each state of its source
+    files, so a stopped run goes on from its checkpoint.
+    """
+    root = root or f"{stored_path(spark, job, folder)}/{source_state(spark, folder)}"
     sink = ExportStreamSink(read_card_report(spark, folder), risk.load_roles(read_risk_roles(spark, folder)), root)
     query = start_export_stream(spark, folder, sink, f"{root}/_checkpoint", glob="report_exports.parquet")
     query.awaitTermination()
@@ -215,14 +227,14 @@ def run_export_stream(spark: SparkSession, folder: str, root: str | None = None)
 
 def stream_report_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The merged report kept current by the stream of extract lines."""
-    return run_export_stream(spark, folder).merged_report()
+    return run_export_stream(spark, folder, "stream_report_exports").merged_report()
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected lines per extract file, kept by the stream."""
-    return run_export_stream(spark, folder).file_counts()
+    return run_export_stream(spark, folder, "stream_quarantine_counts").file_counts()
 
 
 def stream_portfolio_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Market portfolio, impairment and risk index per cut-off, kept current by the stream."""
-    return run_export_stream(spark, folder).portfolio_by_cutoff()
+    return run_export_stream(spark, folder, "stream_portfolio_by_cutoff").portfolio_by_cutoff()

@@ -12,6 +12,9 @@ CONCEPT_CODES: tuple[int, ...] = tuple(range(5, 95, 5)) + (110, 115)
 # Report-line codes whose value counts cards or transactions instead of pesos.
 COUNT_CODES: tuple[int, ...] = (5, 10, 15, 20, 25, 30, 110, 115)
 
+# Report-line codes of purchase amounts.
+PURCHASE_CODES: tuple[int, ...] = (35, 45, 55)
+
 # Concept list: code and label, as the model defines it.
 CONCEPTS: tuple[tuple[int, str], ...] = (
     (5, "Tarjetas vigentes a la fecha de corte"),
