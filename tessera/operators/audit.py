@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.measures import TOTAL
 from tessera.functions.metrics import AMOUNT, COUNT, metric_type
 from tessera.functions.numbers import is_colombian_number
+from tessera.operators.joins import join_small
 from tessera.operators.star import Star
 from tessera.vocabulary import CONCEPT_CODES, COUNT_CODES, ENTITY_TYPES, MAX_LENGTHS, REPORT_KEY
 
@@ -113,40 +114,29 @@ def reporters_by_cutoff(report: DataFrame) -> DataFrame:
 
 
 def check_constraints(star: Star) -> DataFrame:
-    """Per dimension: rows, repeated keys, NULL keys and texts over their declared length."""
+    """Per dimension: rows, repeated keys, NULL keys and texts over their declared length.
+
+    The dimensions' keys are counted together in one aggregate.
+    """
     tables = star.tables()
-    parts = []
+    rows = None
     for dim, key in DIMENSION_KEYS:
-        frame = tables[dim]
-        limited = [c for c in frame.columns if c in MAX_LENGTHS]
         over = F.lit(False)
-        for c in limited:
+        for c in (c for c in tables[dim].columns if c in MAX_LENGTHS):
             over = over | F.coalesce(F.length(c) > MAX_LENGTHS[c], F.lit(False))
-        summary = frame.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"),
-            F.count_if(over).alias("over_length"),
-        )
-        repeated = (
-            frame.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).agg(
-                F.count("*").alias("duplicate_keys")
-            )
-        )
-        parts.append(_constraint_row(summary, repeated, dim, key))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def _constraint_row(summary: DataFrame, repeated: DataFrame, dim: str, key: str) -> DataFrame:
-    return summary.select(
-        F.lit(dim).alias("table_name"),
-        F.lit(key).alias("key_column"),
-        F.col("row_count").cast("long"),
-        repeated.scalar().cast("long").alias("duplicate_keys"),
-        F.col("null_keys").cast("long"),
-        F.col("over_length").cast("long"),
+        part = tables[dim].select(F.lit(dim).alias("table_name"), F.col(key).cast("long").alias("k"), over.cast("int").alias("over"))
+        rows = part if rows is None else rows.unionByName(part)
+    per_key = rows.groupBy("table_name", "k").agg(F.count("*").alias("n"), F.sum("over").alias("over"))
+    found = per_key.groupBy("table_name").agg(
+        F.sum("n").alias("row_count"),
+        F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("duplicate_keys"),
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_keys"),
+        F.sum("over").alias("over_length"),
+    )
+    named = star.report.sparkSession.createDataFrame(list(DIMENSION_KEYS), "table_name string, key_column string")
+    counts = ("row_count", "duplicate_keys", "null_keys", "over_length")
+    return join_small(named, found, on="table_name", how="left", rows=len(DIMENSION_KEYS)).select(
+        "table_name", "key_column", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
     )
 
 
@@ -185,31 +175,23 @@ def reconcile_counts(fact: DataFrame, report: DataFrame) -> DataFrame:
 def audit_star(star: Star, report: DataFrame) -> DataFrame:
     """One table of violation counts: lost rows, orphan keys, key constraints, metric domain."""
     spark = report.sparkSession
-    lost = report.agg(F.count("*").alias("n")).select(
-        F.lit("rows_lost").alias("check_name"),
-        F.lit("fact").alias("subject"),
-        (F.col("n") - star.fact.agg(F.count("*")).scalar()).cast("long").alias("violations"),
-    )
+    outside = F.coalesce(~F.col("id_tipo_metrica").isin([AMOUNT, COUNT]), F.lit(True))
+    whole = star.fact.agg(F.count("*").alias("fact_rows"), F.count_if(outside).alias("metric_domain"))
+    lost = report.agg(F.count("*")).scalar() - F.col("fact_rows")
+    fact = whole.select(F.lit("fact").alias("subject"), lost.alias("rows_lost"), "metric_domain")
     orphans = orphan_keys(star).groupBy("key_column").agg(F.count("*").alias("n"))
     orphan_rows = spark.createDataFrame([(c,) for c, _, _ in FACT_KEYS], "key_column string")
-    orphan_rows = orphan_rows.join(orphans, "key_column", "left").select(
+    orphan_rows = join_small(orphan_rows, orphans, on="key_column", how="left", rows=len(FACT_KEYS)).select(
         F.lit("orphan_keys").alias("check_name"),
         F.col("key_column").alias("subject"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations"),
     )
-    constraints = check_constraints(star)
-    duplicates = constraints.select(
-        F.lit("duplicate_keys").alias("check_name"), F.col("table_name").alias("subject"),
-        F.col("duplicate_keys").alias("violations"),
-    )
-    nulls = constraints.select(
-        F.lit("null_keys").alias("check_name"), F.col("table_name").alias("subject"),
-        F.col("null_keys").alias("violations"),
-    )
-    domain = star.fact.agg(
-        F.count_if(F.coalesce(~F.col("id_tipo_metrica").isin([AMOUNT, COUNT]), F.lit(True))).alias("violations")
-    ).select(F.lit("metric_domain").alias("check_name"), F.lit("fact").alias("subject"), F.col("violations").cast("long"))
-    return lost.unionByName(orphan_rows).unionByName(duplicates).unionByName(nulls).unionByName(domain)
+    keys = check_constraints(star).withColumnRenamed("table_name", "subject")
+    parts = [
+        part.unpivot(["subject"], checks, "check_name", "violations").select("check_name", "subject", "violations")
+        for part, checks in ((fact, ["rows_lost", "metric_domain"]), (keys, ["duplicate_keys", "null_keys"]))
+    ]
+    return parts[0].unionByName(orphan_rows).unionByName(parts[1])
 
 
 def multiset_difference(published: DataFrame, rebuilt: DataFrame) -> DataFrame:

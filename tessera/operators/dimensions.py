@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, month_name_es, weekday_name_es
+from tessera.operators.joins import join_small
 from tessera.operators.ordering import number_in_order
+from tessera.session import checkpointed
 from tessera.vocabulary import CONCEPTS, COUNT_CODES, ENTITY_TYPES, METRICS
 
 
@@ -63,6 +65,21 @@ def dim_description(report: DataFrame) -> Dimension:
     return surrogate_dimension(report, "descripcion", "descripcion", "id_descripcion")
 
 
+def extend_dimension(stored: DataFrame, report: DataFrame, source: str, name: str, key: str) -> Dimension:
+    """The ``stored`` dimension with the values of ``source`` that it lacks.
+
+    Keys given out earlier stay; new values are numbered after the highest key,
+    in code-point order with NULL last.  The result no longer reads the stored
+    table, so it may replace it.
+    """
+    values = report.select(F.col(source).alias(name)).distinct()
+    missing = join_small(values, stored.select(name), on=name, how="left_anti", null_safe=True)
+    last = stored.agg(F.max(key)).first()[0] or 0
+    added = number_in_order(missing, [name], key).frame.select(name, (F.col(key) + last).cast("int").alias(key))
+    extended = checkpointed(stored.select(name, key).unionByName(added))
+    return Dimension(extended, extended.count())
+
+
 def dim_franchise(report: DataFrame) -> DataFrame:
     """Distinct (code, name) pairs; a code with two names gives two rows, as in the model."""
     return report.select("cod_uca", "nombre_uca").distinct()

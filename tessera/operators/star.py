@@ -31,6 +31,7 @@ from tessera.operators.dimensions import (
     dim_metric,
 )
 from tessera.operators.joins import join_small
+from tessera.session import checkpointed
 from tessera.vocabulary import COUNT_CODES
 
 FACT_COLUMNS: tuple[str, ...] = (
@@ -76,13 +77,25 @@ class Star:
     """The seven tables of the model built from one report.
 
     Dimensions are built when first used, so a job pays only for the
-    dimensions it needs; the keyed ones keep their exact row counts, which
-    decide whether they are broadcast.
+    dimensions it needs, and each is derived from the report only once; the
+    keyed ones keep their exact row counts, which decide whether they are
+    broadcast.
     """
 
-    def __init__(self, report: DataFrame, count_codes: Iterable[int] = COUNT_CODES):
+    def __init__(
+        self,
+        report: DataFrame,
+        count_codes: Iterable[int] = COUNT_CODES,
+        entities: Dimension | None = None,
+        descriptions: Dimension | None = None,
+    ):
+        """``entities`` and ``descriptions`` are given when their keys are already published."""
         self.report = report
         self.count_codes = tuple(count_codes)
+        if entities:
+            self.entities = entities
+        if descriptions:
+            self.descriptions = descriptions
 
     @cached_property
     def entities(self) -> Dimension:
@@ -110,9 +123,9 @@ class Star:
     def dim_nombre_entidad(self) -> DataFrame:
         return self.entities.frame
 
-    @property
+    @cached_property
     def dim_uca(self) -> DataFrame:
-        return dim_franchise(self.report)
+        return checkpointed(dim_franchise(self.report))
 
     @property
     def dim_descripcion(self) -> DataFrame:
@@ -122,9 +135,9 @@ class Star:
     def dim_metrica(self) -> DataFrame:
         return dim_metric(self.report.sparkSession)
 
-    @property
+    @cached_property
     def dim_fecha(self) -> DataFrame:
-        return dim_date(self.report)
+        return checkpointed(dim_date(self.report))
 
     def fact_of(self, rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
         """Fact ``columns`` for any subset of report rows, keyed with this star's dimensions.

@@ -24,7 +24,7 @@ from tessera.operators.dimensions import dim_franchise as build_dim_franchise
 from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
 from tessera.session import checkpointed, stored_path
 from tessera.sources import sinks
-from tessera.sources.exports import parse_export_lines, rejections_by_rule
+from tessera.sources.exports import parse_export_lines, rejections_by_rule, valid_export_rows
 from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles
 
 # Parameters of the drill-down jobs.
@@ -301,7 +301,8 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     ).parquet(quarantine_path)
     parsed.unpersist()
     staged = spark.read.parquet(staged_path)
-    sinks.write_partitioned(merge.merge_report(base, staged), merged_path, "fechacorte")
+    # Written as it comes, so rows of untouched cut-offs go from scan to file without a shuffle.
+    merge.merge_report(base, staged).write.mode("overwrite").parquet(merged_path)
     return spark.read.parquet(merged_path).select(*REPORT_COLUMNS)
 
 
@@ -351,6 +352,14 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
 
 
+def update_star_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the published star up to date after a delivery, keeping every surrogate key; return the new fact."""
+    report, root = _report(spark, folder), stored_path(spark, "updated_star", folder)
+    sinks.publish_star(build_star(report), report, root)
+    sinks.update_published_star(_merged(spark, folder, "update_delivery"), root)
+    return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
+
+
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and replace the stored risk index from the merged report."""
     merged = _merged(spark, folder, "risk_delivery")
@@ -360,13 +369,12 @@ def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the star of the report with the star of the merged report; publishes nothing.
 
-    The merged report is only checkpointed (to compute it once for the seven
-    comparisons), never published.
+    Only the extract rows and the dimensions are checkpointed; the merged
+    report is never stored.
     """
     report = _report(spark, folder)
-    staged = parse_export_lines(read_report_exports(spark, folder)).where(F.col("motivo").isNull())
-    rebuilt = build_star(checkpointed(merge.merge_report(report, staged)))
-    return audit.dry_run_diff(build_star(report), rebuilt)
+    staged = checkpointed(valid_export_rows(read_report_exports(spark, folder)))
+    return audit.dry_run_diff(build_star(report), build_star(merge.merge_report(report, staged)))
 
 
 def restated_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import is_colombian_number
+from tessera.operators.dimensions import extend_dimension
 from tessera.operators.star import Star
 
 UNKEYED_DIMENSIONS = ("dim_uca",)
@@ -99,6 +100,23 @@ def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
     return counts
 
 
+def update_published_star(report: DataFrame, root: str) -> DataFrame:
+    """Replace the star under ``root`` by that of ``report``, keeping every surrogate key already given out.
+
+    Names and labels that ``report`` no longer has stay in their dimension.
+    Updating again with the same report changes no table.  Returns the row
+    counts as read back.
+    """
+    spark = report.sparkSession
+    entities = extend_dimension(
+        read_published(spark, root, "dim_nombre_entidad"), report, "nombreentidad", "nombre_entidad", "id_nombre_entidad"
+    )
+    descriptions = extend_dimension(
+        read_published(spark, root, "dim_descripcion"), report, "descripcion", "descripcion", "id_descripcion"
+    )
+    return publish_star(Star(report, entities=entities, descriptions=descriptions), report, root)
+
+
 def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynamic: bool = False) -> None:
     """Overwrite ``path`` partitioned by ``columns``, rebalanced first.
 

@@ -1,45 +1,68 @@
-"""Raw CSV ingest: a round trip through the regulator's CSV layout is lossless, and bad dates fail."""
+"""Raw CSV ingest: files in the regulator's CSV layout load without loss, and bad values fail."""
 
 import datetime
 import os
+from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.sources.tables import CARD_REPORT_SCHEMA, REPORT_COLUMNS, ingest_csv, read_card_report
 from tests.conftest import data_root
 
 
-def _write_raw_csv(report, path):
-    """Write the report as the open-data export does: upper-case header, dd/MM/yyyy dates, shuffled columns."""
-    shuffled = list(reversed(REPORT_COLUMNS))
-    raw = report.select(
-        *[
-            (F.date_format(c, "dd/MM/yyyy") if c == "fechacorte" else F.col(c)).alias(c.upper())
-            for c in shuffled
-        ]
-    )
-    (
-        raw.write.option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
-def test_csv_round_trip_is_lossless(spark, scratch):
-    report = read_card_report(spark, os.path.join(data_root(), "odd"))
+def _field(value):
+    if value is None:
+        return ""
+    if isinstance(value, datetime.date):
+        return value.strftime("%d/%m/%Y")
+    return '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value)
+
+
+def _write_raw_csv(rows, path, orders=(REPORT_COLUMNS,)):
+    """Write rows as the open-data export does, as plain text: one file for each column order."""
+    os.makedirs(path)
+    for i, order in enumerate(orders):
+        with open(os.path.join(path, f"{i}.csv"), "w", encoding="utf-8", newline="") as out:
+            out.write(("\ufeff" if i else "") + ",".join(c.upper() for c in order) + "\n")
+            for row in rows[i :: len(orders)]:
+                out.write(",".join(_field(row[REPORT_COLUMNS.index(c)]) for c in order) + "\n")
+
+
+def test_files_of_any_column_order_load_unchanged(spark, scratch):
+    day, value = datetime.date(2025, 12, 31), Decimal("1.20")
+    # Names made up to try the quoting rules.
+    names = ['Banco "X", S.A.', "a\nb", "a\r\nb", "c:\\dir\\", "", None, " space ", "TIPOENTIDAD", '"', "\\\"", "ni\u006e\u0303o"]
+    rows = [(1, 7, name, day, 1, "Visa", 85, name, "1.234,56", value, None if name is None else value * 2) for name in names] * 2
+    rows += list(map(tuple, read_card_report(spark, os.path.join(data_root(), "odd")).collect()))
     path = os.path.join(scratch, "raw_csv")
-    _write_raw_csv(report, path)
+    _write_raw_csv(rows, path, [REPORT_COLUMNS, REPORT_COLUMNS[::-1], REPORT_COLUMNS[5:] + REPORT_COLUMNS[:5]])
     back = ingest_csv(spark, path)
     assert back.schema.simpleString() == spark.createDataFrame([], CARD_REPORT_SCHEMA).schema.simpleString()
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("text", ["1,7", "1,7,x,31/12/2025,1,Visa,85,Saldo,1,1.00,n/a", "1.5,7,x,31/12/2025,1,Visa,85,Saldo,1,1.00,1.00"])
+def test_bad_lines_fail_the_load(spark, scratch, text):
+    path = os.path.join(scratch, "raw_csv")
+    _write_raw_csv([], path)
+    with open(os.path.join(path, "0.csv"), "a", encoding="utf-8") as out:
+        out.write(text + "\n")
+    with pytest.raises(Exception):
+        ingest_csv(spark, path).collect()
+
+
+def test_file_without_header_fails_the_load(spark, scratch):
+    path = os.path.join(scratch, "headless.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("1,7,x,31/12/2025,1,Visa,85,Saldo,1,1.00,1.00\n")
+    with pytest.raises(Exception, match="no header"):
+        ingest_csv(spark, path).collect()
 
 
 def test_month_first_reading_is_rejected(spark, scratch):
     rows = [(1, 1, "Banco", datetime.date(2025, 12, 31), 1, "Visa", 85, "Saldo", "1", None, None)]
     path = os.path.join(scratch, "raw_csv")
-    _write_raw_csv(spark.createDataFrame(rows, CARD_REPORT_SCHEMA), path)
+    _write_raw_csv(rows, path)
     assert ingest_csv(spark, path).first()["fechacorte"] == datetime.date(2025, 12, 31)
     with pytest.raises(Exception):
         ingest_csv(spark, path, date_format="MM/dd/yyyy").collect()
