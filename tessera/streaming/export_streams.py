@@ -4,7 +4,7 @@ Lines of extract files arrive in any order, split across micro-batches; a
 file's header may arrive after its data lines.  Each micro-batch, in
 ``foreachBatch``:
 
-1. lands its lines under ``landing/batch_id=<id>/archivo=<file>``;
+1. lands its lines under ``landing/batch_id=<id>``, sorted by file;
 2. re-parses every landed line of the files it touched and replaces those
    files' partitions of ``parsed`` and ``quarantine``;
 3. for the cut-offs those files hold, rebuilds the merged report's
@@ -13,6 +13,8 @@ file's header may arrive after its data lines.  Each micro-batch, in
 4. writes new versions of the two small tables, the per-file line counts
    and the per-cut-off market measures, under ``v=<id>``.
 
+A stream that only counts lines (``ExportLineSink``) leaves out the report.
+
 Every write is a deterministic function of the landed lines and the base:
 partitions are replaced with dynamic partition overwrite and versions are
 written under the batch id, so a batch replayed after a failure or a
@@ -24,6 +26,8 @@ literal ``IN`` lists that prune partitions and skip row groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,14 +55,12 @@ MERGED_COLUMNS = [c for c in REPORT_COLUMNS if c != "fechacorte"] + ["fechacorte
 INITIAL_VERSION = -1
 
 
-class ExportStreamSink:
-    """The tables a stream of extract lines keeps current under ``root``."""
+class ExportLineSink:
+    """The line counts and the quarantine that a stream of extract lines keeps current under ``root``."""
 
-    def __init__(self, base: DataFrame, roles: risk.Roles, root: str):
-        self.base = base
-        self.roles = roles
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self.spark = base.sparkSession
+        self.spark = spark
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -77,36 +79,27 @@ class ExportStreamSink:
         df.coalesce(1).write.mode("overwrite").parquet(self.path(f"{name}/v={batch_id}"))
 
     def _initialize(self) -> None:
-        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
-        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
-        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
-        self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
+        """Write the starting state: empty extract tables."""
         self._write_version(self.spark.createDataFrame([], FILE_COUNTS_SCHEMA), "file_counts", INITIAL_VERSION)
-        empty = self.spark.createDataFrame([], PARSED_SCHEMA).select(*PARSED_COLUMNS)
-        empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
         self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("overwrite").partitionBy("archivo").parquet(
             self.path("quarantine")
         )
         lines = self.spark.createDataFrame([], EXPORT_LINES_SCHEMA)
-        lines.write.mode("overwrite").partitionBy("archivo").parquet(self.path(f"landing/batch_id={INITIAL_VERSION}"))
+        lines.write.mode("overwrite").parquet(self.path(f"landing/batch_id={INITIAL_VERSION}"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of extract lines; safe to repeat with the same id."""
         if batch_id == 0:
             self._initialize()
         batch_path = self.path(f"landing/batch_id={batch_id}")
-        batch.select("archivo", "extraido_en", "linea", "texto").write.mode("overwrite").partitionBy("archivo").parquet(
-            batch_path
-        )
+        lines = batch.select("archivo", "extraido_en", "linea", "texto").sortWithinPartitions("archivo")
+        lines.write.mode("overwrite").parquet(batch_path)
         touched_files = checkpointed(
             self.spark.read.schema(EXPORT_LINES_SCHEMA).parquet(batch_path).select("archivo").distinct()
         )
         landed = self.spark.read.schema(f"{EXPORT_LINES_SCHEMA}, batch_id long").parquet(self.path("landing"))
         lines = restrict_to(landed.drop("batch_id"), touched_files, "archivo")
         parsed = parse_export_lines(lines).persist()
-        valid = parsed.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS)
-        # Sorted by cut-off inside each file, so row-group statistics skip untouched cut-offs.
-        write_partitioned(valid.sortWithinPartitions("fechacorte"), self.path("parsed"), "archivo", dynamic=True)
         invalid = parsed.where(F.col("motivo").isNotNull()).select("linea", "texto", "motivo", "archivo")
         # One row without a reason per file, so that a file whose lines have all become valid is replaced too.
         marks = touched_files.selectExpr("cast(null as int) linea", "cast(null as string) texto", "cast(null as string) motivo", "archivo")
@@ -116,9 +109,11 @@ class ExportStreamSink:
         previous = self._version_before("file_counts", FILE_COUNTS_SCHEMA, batch_id)
         kept = join_small(previous, touched_files, on="archivo", how="left_anti")
         self._write_version(kept.unionByName(counts), "file_counts", batch_id)
+        self._apply_valid(parsed.where(F.col("motivo").isNull()).select(*PARSED_COLUMNS), touched_files, batch_id)
         parsed.unpersist()
-        reparsed = restrict_to(self._read("parsed", PARSED_SCHEMA), touched_files, "archivo")
-        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()), batch_id)
+
+    def _apply_valid(self, valid: DataFrame, touched_files: DataFrame, batch_id: int) -> None:
+        """Take over the valid rows of the touched files; the counts need none of them."""
 
     @staticmethod
     def _file_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -135,6 +130,50 @@ class ExportStreamSink:
             F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         )
 
+    def ensure_initialized(self) -> None:
+        """Write the starting state when no batch has run yet."""
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(self.path("landing"))
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(target):
+            self._initialize()
+
+    def file_counts(self) -> DataFrame:
+        """Accepted and rejected lines per extract file, newest version."""
+        return self._current("file_counts", FILE_COUNTS_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        held = self._read("quarantine", QUARANTINE_SCHEMA).where(F.col("motivo").isNotNull())
+        return held.select("archivo", "linea", "texto", "motivo")
+
+    def _current(self, name: str, schema: str) -> DataFrame:
+        versions = self.spark.read.schema(f"{schema}, v long").parquet(self.path(name))
+        return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
+
+
+class ExportStreamSink(ExportLineSink):
+    """Beside the counts and the quarantine, the merged report and its measures per cut-off."""
+
+    def __init__(self, base: DataFrame, roles: risk.Roles, root: str):
+        super().__init__(base.sparkSession, root)
+        self.base = base
+        self.roles = roles
+
+    def _initialize(self) -> None:
+        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
+        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
+        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
+        self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
+        empty = self.spark.createDataFrame([], PARSED_SCHEMA).select(*PARSED_COLUMNS)
+        empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
+        super()._initialize()
+
+    def _apply_valid(self, valid: DataFrame, touched_files: DataFrame, batch_id: int) -> None:
+        # Sorted by cut-off inside each file, so row-group statistics skip untouched cut-offs.
+        write_partitioned(valid.sortWithinPartitions("fechacorte"), self.path("parsed"), "archivo", dynamic=True)
+        reparsed = restrict_to(self._read("parsed", PARSED_SCHEMA), touched_files, "archivo")
+        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()), batch_id)
+
     def _refresh_cutoffs(self, cutoffs: DataFrame, batch_id: int) -> None:
         """Rebuild the merged report's partitions of ``cutoffs`` and a new version of the measures.
 
@@ -151,34 +190,14 @@ class ExportStreamSink:
         kept = restrict_to(previous, cutoffs, "fechacorte", keep=False)
         self._write_version(kept.unionByName(measures), "portfolio_by_cutoff", batch_id)
 
-    def ensure_initialized(self) -> None:
-        """Write the starting state when no batch has run yet."""
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(self.path("merged"))
-        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(target):
-            self._initialize()
-
     def merged_report(self) -> DataFrame:
         """The merged report as it stands."""
         return self._read("merged", CARD_REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
-    def file_counts(self) -> DataFrame:
-        """Accepted and rejected lines per extract file, newest version."""
-        return self._current("file_counts", FILE_COUNTS_SCHEMA)
-
     def portfolio_by_cutoff(self) -> DataFrame:
         """Market portfolio, impairment and risk index per cut-off, newest version."""
         return self._current("portfolio_by_cutoff", PORTFOLIO_SCHEMA)
 
-    def quarantine(self) -> DataFrame:
-        held = self._read("quarantine", QUARANTINE_SCHEMA).where(F.col("motivo").isNotNull())
-        return held.select("archivo", "linea", "texto", "motivo")
-
-    def _current(self, name: str, schema: str) -> DataFrame:
-        versions = self.spark.read.schema(f"{schema}, v long").parquet(self.path(name))
-        return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
-
 
 def _columns(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(", ")]
@@ -187,7 +206,7 @@ def _columns(schema: str) -> list[str]:
 def start_export_stream(
     spark: SparkSession,
     source: str,
-    sink: ExportStreamSink,
+    sink: ExportLineSink,
     checkpoint: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -204,24 +223,28 @@ def start_export_stream(
     return writer.start()
 
 
-def source_state(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of the files that the stream reads; rewriting a file changes it."""
-    paths = [table_path(folder, name) for name in ("card_report", "report_exports", "risk_roles")]
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+def source_state(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the tables' files; rewriting a file changes it."""
+    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in tables])
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
-def run_export_stream(spark: SparkSession, folder: str, job: str, root: str | None = None) -> ExportStreamSink:
-    """Apply the folder's extract lines as a stream until all have arrived; the report is the starting state.
+def stream_place(spark: SparkSession, folder: str, job: str, tables: Sequence[str]) -> str:
+    """Where ``job`` keeps its state: one place for each state of its source files, so a stopped run goes on there."""
+    return f"{stored_path(spark, job, folder)}/{source_state(spark, folder, tables)}"
 
-    Without ``root``, each ``job`` has one place for each state of its source
-    files, so a stopped run goes on from its checkpoint.
-    """
-    root = root or f"{stored_path(spark, job, folder)}/{source_state(spark, folder)}"
-    sink = ExportStreamSink(read_card_report(spark, folder), risk.load_roles(read_risk_roles(spark, folder)), root)
-    query = start_export_stream(spark, folder, sink, f"{root}/_checkpoint", glob="report_exports.parquet")
-    query.awaitTermination()
+
+def run_to_end(sink: ExportLineSink, folder: str) -> None:
+    """Apply the folder's extract lines to ``sink`` as a stream until all have arrived."""
+    start_export_stream(sink.spark, folder, sink, f"{sink.root}/_checkpoint", glob="report_exports.parquet").awaitTermination()
     sink.ensure_initialized()
+
+
+def run_export_stream(spark: SparkSession, folder: str, job: str) -> ExportStreamSink:
+    """The report as starting state, with all extract lines applied."""
+    root = stream_place(spark, folder, job, ("card_report", "report_exports", "risk_roles"))
+    sink = ExportStreamSink(read_card_report(spark, folder), risk.load_roles(read_risk_roles(spark, folder)), root)
+    run_to_end(sink, folder)
     return sink
 
 
@@ -232,7 +255,9 @@ def stream_report_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected lines per extract file, kept by the stream."""
-    return run_export_stream(spark, folder, "stream_quarantine_counts").file_counts()
+    sink = ExportLineSink(spark, stream_place(spark, folder, "stream_quarantine_counts", ("report_exports",)))
+    run_to_end(sink, folder)
+    return sink.file_counts()
 
 
 def stream_portfolio_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
