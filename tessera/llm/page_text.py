@@ -18,6 +18,8 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 WITHOUT_TEXT = {"head", "noscript", "script", "style", "template", "title"}
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+"""Elements that a head can hold; any other one ends it, since its end tag may be left out."""
 WITHOUT_END = set("area base br col embed hr img input link meta param source track wbr".split())
 PATH_SIZE, WORD_SIZE = 256, 32
 HIDDEN = 16
@@ -36,6 +38,8 @@ class Blocks(HTMLParser):
         self.silent = self.links = self.linked = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         elif tag == "a":
@@ -66,7 +70,13 @@ class Blocks(HTMLParser):
             if name == tag:
                 break
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.leave("head")
+
     def handle_data(self, data):
+        if data.strip(" \t\r\n\f\ufeff"):
+            self.end_head()
         if not self.silent:
             self.pieces.append(data)
             self.linked += len(data) * (self.links > 0)

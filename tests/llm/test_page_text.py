@@ -37,3 +37,12 @@ def test_main_text_of_pages(spark, labeller):
 def test_blocks_keep_their_surroundings():
     found = blocks_of("<div class='Side-bar x1'><p>a<b>b</b> <a>c</a></div></p>tail")
     assert found == [(("div", ".side", ".bar", ".x", "p"), "ab c", 0.25), ((), "tail", 0.0)]
+
+
+def test_a_head_without_end_tag_ends_where_the_body_begins(spark, labeller):
+    start = "<html><head><meta charset=utf-8><title>T</title>\n<noscript><img src=x>no</noscript><style>p{a:b}</style>\n"
+    for body in ("<body><p>text</p>", "<p>text</p>", "<b>text</b>", "text"):
+        assert [text for _, text, _ in blocks_of(start + body)] == ["text"]
+    open_head = PAGE.replace("</head>", "")
+    assert blocks_of(open_head) == blocks_of(PAGE)
+    assert extract_text(spark.createDataFrame([(1, open_head)], "page_id int, html string"), labeller).first().text == TEXT
