@@ -82,6 +82,9 @@ class LanguageModel:
         self.within = {f: Separators(features[families_of_rows == f], labels[families_of_rows == f]) for f in self.families.classes}
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Language and score of each row; a model that has learned no language answers ``und`` with score 0."""
+        if not self.within:
+            return np.full(len(features), UNKNOWN, dtype=object), np.zeros(len(features))
         family, score = self.families.predict(features)
         language = np.empty(len(features), dtype=object)
         for name, separators in self.within.items():
@@ -119,17 +122,21 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
 
     The sample is drawn by the hash of ``key``, so it is the same on every run.
     Rows without a text or a language are left out; without any labelled row
-    this is an error.
+    the model knows no language.
     """
+    return LanguageModel(*_labelled_features(labelled, text, language, key, sample))
+
+
+def _labelled_features(labelled: DataFrame, text: str, language: str, key: str, sample: int) -> tuple[np.ndarray, list[str]]:
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key")).dropna(subset=["text", "language"])
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return np.zeros((0, BUCKETS), np.float32), []
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, sample / n)])[F.col("language")]
     drawn = rows.where(F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) < share * 1_000_000)
     found = texts.map_texts(drawn, "text", "features binary", lambda d, o: [pa.array([r.tobytes() for r in features(d, o)], pa.binary())], ["language"], 1 << 18)
     taken = sorted((r["language"], bytes(r["features"])) for r in found.collect())
-    return LanguageModel(np.array([np.frombuffer(f, np.float32) for _, f in taken]), [name for name, _ in taken])
+    return np.array([np.frombuffer(f, np.float32) for _, f in taken]), [name for name, _ in taken]
 
 
 def tell_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:

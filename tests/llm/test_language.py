@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from tessera.llm.language import fit_languages, tell_languages
 
 SYLLABLES = {"en": "th er on an the and ing", "de": "sch ein ung der keit ü ge", "fr": "eau ou é ment la que ê", "xx": "кра зо ми ла"}
@@ -31,5 +29,6 @@ def test_one_language_and_none(spark):
     docs = spark.createDataFrame([(1, "en", "the thing"), (2, None, "x"), (None, "en", None)], "doc_id int, lang string, text string")
     model = fit_languages(docs)
     assert {r.lang_pred for r in tell_languages(docs.dropna(subset="text"), model).collect()} == {"en"}
-    with pytest.raises(ValueError):
-        fit_languages(docs.where("lang is null"))
+    for unlabelled in (docs.where("lang is null"), docs.limit(0)):
+        told = tell_languages(docs, fit_languages(unlabelled)).collect()
+        assert [(r.lang_pred, r.score) for r in told] == [("und", 0.0)] * 3
