@@ -24,6 +24,8 @@ BUCKETS = 4096
 """Hash buckets for the byte pairs and triples of a text."""
 SAMPLE = 500
 """Labelled texts per language that a model is fitted on."""
+MISFITS = 0.01
+"""Share of labelled texts that may score below the bound for texts in no learned language."""
 ROWS_AT_ONCE = 256
 
 LETTERS = texts.LOWER.copy()
@@ -127,6 +129,24 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     return LanguageModel(*_labelled_features(labelled, text, language, key, sample))
 
 
+def fit_languages_and_bound(
+    labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", sample: int = SAMPLE
+) -> tuple[LanguageModel, float]:
+    """The model of ``fit_languages``, and the score below which a text fits no language that it has learned.
+
+    A fifth of the sample is scored by a model of the rest, and all but
+    ``MISFITS`` of these texts reach the bound.  It is 0 if no language has five
+    texts.  A single language has no other to be told from, so every text fits it.
+    """
+    features, names = _labelled_features(labelled, text, language, key, sample)
+    held_out = (np.arange(len(names)) - np.searchsorted(names, names)) % 5 == 4  # the names are sorted
+    bound = 0.0
+    if held_out.any():
+        _, scores = LanguageModel(features[~held_out], np.array(names, dtype=object)[~held_out]).predict(features[held_out])
+        bound = float(np.quantile(scores, MISFITS))
+    return LanguageModel(features, names), bound
+
+
 def _labelled_features(labelled: DataFrame, text: str, language: str, key: str, sample: int) -> tuple[np.ndarray, list[str]]:
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.col(key).alias("key")).dropna(subset=["text", "language"])
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
