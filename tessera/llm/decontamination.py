@@ -37,9 +37,12 @@ def find_leaks(
     are compared window by window.
 
     Adds ``n_words``, ``n_hit`` (words inside any shared window),
-    ``hit_items`` (the keys of the items found, each once, in text order) and
-    ``hit_spans`` (first and last word of each hit run, counted from 0),
-    replacing columns of those names; ``keep`` limits the other columns.
+    ``hit_items`` (the keys of the items found, each once, in text order),
+    ``hit_spans`` (first and last word of each hit run, counted from 0) and
+    ``leaked``, replacing columns of those names; ``keep`` limits the other
+    columns.  A text is ``leaked`` if it shares ten words in a row with an item,
+    or if one shorter item makes up more than half of its words: a one-word
+    answer is a hit wherever the word stands, but seldom a leak.
     NULL and wordless texts and items have no words and match nothing.  Items
     with a NULL key are reported under an empty one.
 
@@ -48,19 +51,19 @@ def find_leaks(
     and no document text is shuffled.
     """
     spark = docs.sparkSession
-    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {"n_words", "n_hit", "hit_items", "hit_spans"}]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in {"n_words", "n_hit", "hit_items", "hit_spans", "leaked"}]
     found, parts = docs.select(*[docs[f"`{c}`"] for c in dict.fromkeys([*kept, text])]), 0
     for block in _blocks(benchmark.select(item_key, item_text), block_bytes):
-        results = f"n_words long, _items_{parts} array<string>, _spans_{parts} array<struct<first:long,last:long>>"
+        results = f"n_words long, _items_{parts} array<string>, _spans_{parts} array<struct<first:long,last:long>>, _leaked_{parts} boolean"
         source = checkpointed(found) if parts else found
         found = texts.map_texts(source, text, results, _matcher(spark.sparkContext.broadcast(block)))
         parts += 1
     items = F.array_sort(F.array_distinct(F.concat(*[F.col(f"_items_{i}") for i in range(parts)])))
     spans = F.array_sort(F.concat(*[F.col(f"_spans_{i}") for i in range(parts)]))
     hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))
-    return found.select(
-        *[found[f"`{c}`"] for c in kept], "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("hit_items"), spans.alias("hit_spans")
-    )
+    leaked = F.array_contains(F.array(*[F.col(f"_leaked_{i}") for i in range(parts)]), True)
+    results = [F.size(hit).cast("long").alias("n_hit"), items.alias("hit_items"), spans.alias("hit_spans"), leaked.alias("leaked")]
+    return found.select(*[found[f"`{c}`"] for c in kept], "n_words", *results)
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[dict]:
@@ -124,6 +127,7 @@ def _matcher(table):
         words, counts = texts.word_hashes(data, offsets)
         owner = np.repeat(np.arange(len(counts)), counts)
         edges = np.zeros(len(words) + 1, dtype=np.int64)
+        leaked = np.zeros(len(counts), dtype=bool)
         pairs = []
         for length, (hashes, at, items) in block["windows"].items():
             starts = np.flatnonzero(_whole(owner, length))
@@ -135,6 +139,10 @@ def _matcher(table):
             starts, place = starts[hit], place[hit]
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + length, -1)
+            if length == WINDOW_WORDS:
+                leaked[owner[starts]] = True
+            else:
+                leaked[_mostly_one_item(starts, place, length, owner, counts)] = True
             text_and_window = np.unique(owner[starts] * len(hashes) + place)
             of, place = text_and_window // len(hashes), text_and_window % len(hashes)
             several = at[place + 1] - at[place]
@@ -146,11 +154,22 @@ def _matcher(table):
             pa.array(counts, pa.int64()),
             texts.lists(pa.array(block["keys"][item], pa.string()), np.bincount(of, minlength=len(counts))),
             _spans(np.cumsum(edges)[:-1] > 0, owner, counts),
+            pa.array(leaked),
         ]
 
     return compute
 
 
+def _mostly_one_item(starts: np.ndarray, item: np.ndarray, length: int, owner: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Texts of which one item of ``length`` words, found at ``starts``, covers more than half of the words."""
+    stride = len(owner) + length  # keeps the places of different items further apart than an item is long
+    spots = np.sort(item * stride + starts)
+    covered = np.minimum(np.diff(spots, append=np.iinfo(np.int64).max), length)
+    item_and_text, at = np.unique(spots // stride * len(counts) + owner[spots % stride], return_inverse=True)
+    of = item_and_text % max(1, len(counts))
+    return of[2 * np.bincount(at, covered, len(of)) > counts[of]]
+
+
 def _near_marks(words: np.ndarray, whole: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Windows of one text that hold a fingerprint of the benchmark."""
     grams = texts.gram_hashes(words, GRAM_WORDS)
