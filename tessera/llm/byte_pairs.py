@@ -86,17 +86,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens")
             for i in range(len(column)):
                 ids = column[i].values
                 ids = np.zeros(0, np.int64) if ids is None else ids.to_numpy(zero_copy_only=False)
-                decoded.append(data[_ranges(starts[ids], sizes[ids])].tobytes())
+                decoded.append(data[texts.ranges(starts[ids], sizes[ids])].tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     return source.mapInArrow(run, T.StructType([*source.schema, T.StructField("decoded", T.BinaryType())]))
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges end to end."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def _pack(value) -> bytes:
     raw = pickle.dumps(value, protocol=5)
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
@@ -118,8 +113,9 @@ def _numbered(batches, split: str):
                 found = find(text.as_py() or "")
                 name.update(b"%d," % len(found))
                 placed.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
-            for word in words:
-                name.update(word.encode())
+            for word in map(str.encode, words):
+                name.update(b"%d:" % len(word))
+                name.update(word)
             yield name.hexdigest(), words, placed, piece
 
 
@@ -192,7 +188,7 @@ def _assembled(batches):
                 order_sizes[numbers], starts[numbers] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
                 sizes, answers = order_sizes, []
             words = value[0]
-            found.append(ids[_ranges(starts[words], sizes[words])].astype(np.int32))
+            found.append(ids[texts.ranges(starts[words], sizes[words])].astype(np.int32))
             rows.append(i)
         if rows:
             tokens = texts.lists(pa.array(np.concatenate(found), pa.int32()), np.array([len(f) for f in found]))

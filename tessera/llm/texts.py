@@ -160,6 +160,11 @@ def lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges end to end."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed value; bytes of like weight lie together, where sorted numbers pack best."""
     planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), -1).T) if len(a) else a for a in arrays]

@@ -32,3 +32,9 @@ def test_tokens_equal_those_of_each_whole_text(spark, ranks, monkeypatch):
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).count() == 0
+
+
+def test_blocks_whose_words_run_together_alike_stay_apart(spark, ranks):
+    docs = spark.createDataFrame([(0, "a"), (0, "b"), (1, "ab"), (1, "ab")], "part int, text string").repartitionByRange(2, "part")
+    assert docs.rdd.getNumPartitions() == 2
+    assert {(r.text, bytes(r.decoded)) for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()} == {("a", b"a"), ("b", b"b"), ("ab", b"ab")}
