@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, page_text, repeated_strings, shards, similar_texts, url_rules
+from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, page_text, repeated_strings, sentence_pieces, shards, similar_texts, url_rules
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -22,6 +22,7 @@ URL_RULES = [
 ]
 SHARDS = 40
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,6 +68,23 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     )
 
 
+def piece_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's pieces, the bytes they cover and the text they decode to, as counts and digests.
+
+    ``vocabulary`` is as for ``token_round_trip``.
+    """
+    pieces = sentence_pieces.read_vocabulary(os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], PIECES))
+    encoded = sentence_pieces.encode(table(spark, folder, "documents"), pieces, keep=["doc_id"])
+    digested = encoded.select("doc_id", "tokens", (F.element_at("offsets", -1) - F.element_at("offsets", 1)).alias("n_bytes"))
+    return sentence_pieces.decode(digested, pieces).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_bytes",
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages of three lines or more that stood earlier in the corpus."""
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
