@@ -7,11 +7,26 @@ whole table, with production parameters, and returns one row per input row.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, exact_copies, language, line_dedup, page_text, repeated_strings, sentence_pieces, shards, similar_texts, url_rules
+from tessera.llm import (
+    byte_pairs,
+    conversations,
+    decontamination,
+    exact_copies,
+    language,
+    line_dedup,
+    manifest,
+    page_text,
+    repeated_strings,
+    sentence_pieces,
+    shards,
+    similar_texts,
+    url_rules,
+)
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -123,3 +138,49 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.extract_text(table(spark, folder, "pages"), page_text.train_labeller(), keep=["page_id", "url"])
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle tree by source, and whether it still folds to the root.
+
+    A fifth of the documents is checked with A-Z of its text in lower case, which the proof must reveal.
+    """
+    docs, upper = table(spark, folder, "documents"), string.ascii_uppercase
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.digest(*fields, F.col("text"))
+    changed = manifest.digest(*fields, F.translate("text", upper, upper.lower()))
+    leaves = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(tampered, changed).alias("changed"))
+    proof = F.col("proof")
+    folded = manifest.prove(leaves, "source", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(proof), 256).alias("proof_sha256"),
+        manifest.fold(F.coalesce("changed", "leaf"), proof).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each conversation once a quarter of the turns is damaged, and the cheapest repair."""
+    turns = table(spark, folder, "conversations").select(
+        "conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text")
+    )
+    name = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit(" ")) for c in ("conv_id", "turn")])
+    damage = turns.withColumn("damage", F.crc32(name.cast("binary")) % 20).where("damage <> 0")
+    kind, text = F.col("damage"), F.col("text")
+    damaged = damage.select(
+        "conv_id", "turn", F.when(kind == 4, "user").otherwise(F.col("role")).alias("role"),
+        F.when(kind == 1, "").when(kind == 2, F.regexp_replace(text, "[.!?]", "")).otherwise(text).alias("text"),
+        F.explode(F.when(kind == 3, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))).alias("copy"),
+    ).drop("copy")
+    plans, repaired = conversations.repair(damaged, "conv_id", "turn")
+    numbers = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    gaps = damaged.groupBy("conv_id").agg(F.coalesce(numbers, F.lit(0)).alias("gaps"))
+    digests = conversations.digest_turns(repaired, "conv_id")
+
+    together = turns.select("conv_id").distinct().unionByName(gaps, True).unionByName(plans, True).unionByName(digests, True)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return together.groupBy("conv_id").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce(F.max("audit"), F.lit("")).alias("audit"),
+        F.coalesce(F.max("repaired_sha256"), F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )

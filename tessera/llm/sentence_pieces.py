@@ -162,7 +162,7 @@ class _Encoder:
     """Encodes texts in a task; a distinct segment is merged into pieces once."""
 
     def __init__(self, vocabulary, end: bool):
-        self.vocabulary, self.end, self.pieces = vocabulary, end, None
+        self.vocabulary, self.end, self.limit, self.pieces = vocabulary, end, KNOWN_BYTES, None
 
     def _load(self) -> None:
         vocabulary = self.vocabulary.value
@@ -186,7 +186,7 @@ class _Encoder:
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         if self.pieces is None:
             self._load()
-        if self.held > KNOWN_BYTES:
+        if self.held > self.limit:
             self._forget()
         vocabulary, before = self.vocabulary.value, len(self.known)
         seen = []
