@@ -144,12 +144,13 @@ def repair(turns: DataFrame, conversation: str = "conv_id", order: str = "turn",
 
     inside = pieces.where("size(ways) = 1").select("conv", "piece", "initials", "messages", F.col("ways")[0]["entry"].alias("entry"), F.col("ways")[0]["audit"].alias("audit"))
     again = join_small(pieces.where("size(ways) > 1").select("conv", "piece", "initials", "messages"), chained.select("piece", "entry", "audit"), on="piece").select(inside.columns)
-    left = inside.unionByName(again).mapInArrow(_applied, f"conv {kind}, piece bigint, i int, new_role string, message binary")
+    left = checkpointed(inside.unionByName(again).mapInArrow(_applied, f"conv {kind}, piece bigint, i int, new_role string, message binary"))
     texts = turns.groupBy(message).agg(F.first(F.struct(said[0].alias("role"), said[1].alias("text"))).alias("said"))
-    repaired = left.join(texts, "message", "left").select(
-        F.col("conv").alias(conversation), F.array("piece", "i").alias("place"), F.coalesce("new_role", "said.role").alias("role"), F.coalesce("said.text", F.lit("")).alias("text")
-    )
-    return plans, repaired
+    turn = [F.col("conv").alias(conversation), F.array("piece", "i").alias("place")]
+    kept = left.join(texts, "message").select(*turn, F.coalesce("new_role", "said.role").alias("role"), "said.text")
+    # Inserted turns have no text to look up; in the join they would all meet in one task.
+    inserted = left.where(F.col("message").isNull()).select(*turn, F.col("new_role").alias("role"), F.lit("").alias("text"))
+    return plans, kept.unionByName(inserted)
 
 
 def digest_turns(turns: DataFrame, conversation: str = "conv_id") -> DataFrame:
