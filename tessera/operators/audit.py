@@ -7,7 +7,8 @@ evaluated in the same pass and unpivoted into one row per rule.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tessera.functions.metrics import AMOUNT, COUNT, metric_type
 from tessera.functions.numbers import is_colombian_number
 from tessera.operators.joins import join_small
 from tessera.operators.star import Star
-from tessera.vocabulary import CONCEPT_CODES, COUNT_CODES, ENTITY_TYPES, MAX_LENGTHS, REPORT_KEY
+from tessera.vocabulary import CONCEPT_CODES, COUNT_CODES, ENTITY_TYPES, MAX_LENGTHS, REPORT_KEY, STAR_TABLES
 
 # Each fact key column and the dimension holding its keys.
 FACT_KEYS: tuple[tuple[str, str, str], ...] = (
@@ -161,6 +162,18 @@ def orphan_keys(star: Star) -> DataFrame:
     return values.join(keys, ["key_column", "key_value"], "left_anti")
 
 
+def stored_orphans(tables: Mapping[str, DataFrame], fact: str = STAR_TABLES[0]) -> DataFrame:
+    """Key values of a stored fact that its stored dimensions lack, NULL included, with the rows that hold them.
+
+    The fact's rows are counted per value before anything is shuffled.
+    """
+    columns = [column for column, _, _ in FACT_KEYS]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("key_value")) for c in columns]))
+    values = tables[fact].select(pairs.alias("p")).groupBy("p.key_column", "p.key_value").agg(F.count("*").alias("fact_rows"))
+    known = [tables[dim].select(F.lit(column).alias("key_column"), F.col(key).cast("long").alias("key_value")) for column, dim, key in FACT_KEYS]
+    return values.join(reduce(DataFrame.unionByName, known).distinct(), ["key_column", "key_value"], "left_anti")
+
+
 def reconcile_counts(fact: DataFrame, report: DataFrame) -> DataFrame:
     """The fact's and the raw report's row counts as two labelled rows."""
     analysed = fact.agg(F.count("*").alias("total_registros")).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.functions.numbers import MONEY, colombian_to_decimal
+from tessera.operators.joins import join_small
 
 
 def conform_columns(df: DataFrame, rename: Mapping[str, str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
@@ -44,6 +45,17 @@ def patch_rows(df: DataFrame, key: str, patches: Mapping[Any, Mapping[str, Any]]
     return df.withColumns(columns)
 
 
+def patch_from(df: DataFrame, key: str, patches: DataFrame) -> DataFrame:
+    """Overwrite attributes of the rows whose ``key`` is in ``patches``, a table of one row for each key.
+
+    A NULL in ``patches`` leaves the value as it is, and so does a missing key.
+    """
+    columns = [c for c in df.columns if c != key and c in patches.columns]
+    new = patches.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns])
+    patched = join_small(df, new, on=key, how="left")
+    return patched.select(*[F.coalesce(f"_new_{c}", c).cast(df.schema[c].dataType).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def fill_default(df: DataFrame, column: str, value: Any) -> DataFrame:
     """Give NULLs of ``column`` a default."""
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(value).cast(df.schema[column].dataType)))

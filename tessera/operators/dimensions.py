@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, month_name_es, weekday_name_es
 from tessera.operators.joins import join_small
 from tessera.operators.ordering import number_in_order
 from tessera.session import checkpointed
-from tessera.vocabulary import CONCEPTS, COUNT_CODES, ENTITY_TYPES, METRICS
+from tessera.vocabulary import ENTITY_TYPES, METRICS
 
 
 class Dimension(NamedTuple):
@@ -39,12 +39,6 @@ def dim_metric(spark: SparkSession) -> DataFrame:
     )
 
 
-def dim_concept(spark: SparkSession) -> DataFrame:
-    """The concept list with a flag for count codes; used only while building."""
-    rows = [(code, label, code in COUNT_CODES) for code, label in CONCEPTS]
-    return spark.createDataFrame(rows, "id_concepto int, descripcion_concepto string, is_count boolean")
-
-
 def surrogate_dimension(report: DataFrame, source: str, name: str, key: str) -> Dimension:
     """Distinct values of ``source`` as ``name`` with keys 1.. in code-point order.
 
@@ -114,28 +108,47 @@ def dim_date(report: DataFrame, column: str = "fechacorte") -> DataFrame:
     return flag_last_cutoff(dates)
 
 
-def entity_and_description(report: DataFrame) -> tuple[Dimension, Dimension]:
-    """Both keyed dimensions from one scan and one numbering pass.
+class ReportValues(NamedTuple):
+    """The dimensions of a report, its row count and how many rows break each rule."""
+
+    entities: Dimension
+    descriptions: Dimension
+    franchises: DataFrame
+    dates: DataFrame
+    rows: int
+    broken: dict[str, int]
+
+
+def report_values(report: DataFrame, rules: dict[str, Column]) -> ReportValues:
+    """Every dimension's values from one scan and one numbering pass.
 
     (dimension, value) pairs are numbered together, dimension first, so each
     dimension's positions are contiguous; subtracting its first position
-    gives keys equal to numbering it alone.
+    gives keys equal to numbering it alone.  Rows that meet the conditions of
+    ``rules`` are counted on the way.  After the loss of an executor, rows may be
+    counted twice, so the counts show whether a rule is broken, not exactly how often.
     """
-    pairs = F.array(
-        F.struct(F.lit(0).alias("_dim"), F.col("nombreentidad").alias("_value")),
-        F.struct(F.lit(1).alias("_dim"), F.col("descripcion").alias("_value")),
-    )
-    values = report.select(F.explode(pairs).alias("_p")).select("_p._dim", "_p._value")
-    numbered = number_in_order(values, ["_dim", "_value"], "_position")
+    seen = Observation()
+    report = report.observe(seen, F.count("*").alias("rows"), *[F.count_if(rule).alias(name) for name, rule in rules.items()])
+    nothing, no_code = F.lit(None).cast("string"), F.lit(None).cast("int")
+    kinds = (("nombreentidad", no_code), ("descripcion", no_code), ("nombre_uca", F.col("cod_uca")), (nothing, F.unix_date("fechacorte")))
+    values = [F.struct(F.lit(i).alias("_dim"), (F.col(v) if isinstance(v, str) else v).alias("_value"), code.alias("_code")) for i, (v, code) in enumerate(kinds)]
+    pairs = report.select(F.explode(F.array(*values)).alias("_p")).select("_p.*")
+    numbered = number_in_order(pairs, ["_dim", "_value", "_code"], "_position")
     starts = {r["_dim"]: (r["first"], r["rows"]) for r in numbered.frame.groupBy("_dim").agg(
         F.min("_position").alias("first"), F.count("*").alias("rows")
     ).collect()}  # one row per dimension
 
-    def split(dim: int, name: str, key: str) -> Dimension:
+    def keyed(dim: int, name: str, key: str) -> Dimension:
         first, rows = starts.get(dim, (1, 0))
         frame = numbered.frame.where(F.col("_dim") == dim).select(
             F.col("_value").alias(name), (F.col("_position") - first + 1).cast("int").alias(key)
         )
         return Dimension(frame, rows)
 
-    return split(0, "nombre_entidad", "id_nombre_entidad"), split(1, "descripcion", "id_descripcion")
+    franchises = numbered.frame.where("_dim = 2").select(F.col("_code").alias("cod_uca"), F.col("_value").alias("nombre_uca"))
+    dates = numbered.frame.where("_dim = 3").select(F.date_from_unix_date("_code").alias("fechacorte"))
+    broken = dict(seen.get)
+    return ReportValues(
+        keyed(0, "nombre_entidad", "id_nombre_entidad"), keyed(1, "descripcion", "id_descripcion"), franchises, dim_date(dates), broken.pop("rows"), broken
+    )

@@ -8,7 +8,7 @@ filters; the dimension joins are then broadcast.  Top-k reports use
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tessera.functions.measures import TOTAL
 from tessera.functions.metrics import AMOUNT, COUNT
 from tessera.operators.joins import join_small
 from tessera.operators.star import FACT_COLUMNS, Star, conform
-from tessera.vocabulary import METRICS
+from tessera.vocabulary import METRICS, STAR_TABLES
 
 DETAIL_COLUMNS: tuple[str, ...] = (
     "nombre_entidad", "nombre_uca", "descripcion", "persona_natural", "persona_juridica", "valor",
@@ -58,6 +58,21 @@ def snapshot_detail(star: Star, report: DataFrame, pattern: str, date_key: int)
     return detail.orderBy(F.col("valor").desc_nulls_first())
 
 
+def year_end_detail(tables: Mapping[str, DataFrame], pattern: str, year: int) -> DataFrame:
+    """Stored fact rows at the last cut-off of a year whose label contains ``pattern``, with names.
+
+    The date dimension finds the cut-off, and Spark then reads only that
+    cut-off's folder of the fact.
+    """
+    dates = tables["dim_fecha"].where(F.col("final_mes") & (F.col("anio") == year))
+    last = dates.orderBy(F.desc("id_fecha")).limit(1).select("id_fecha")
+    labels = tables["dim_descripcion"].where(F.col("descripcion").contains(pattern))
+    rows = join_small(tables[STAR_TABLES[0]], last, on="id_fecha", rows=1)
+    for dim, key in ((labels, "id_descripcion"), (tables["dim_nombre_entidad"], "id_nombre_entidad"), (tables["dim_uca"], "cod_uca")):
+        rows = join_small(rows, dim, on=key)
+    return rows.select(*DETAIL_COLUMNS, "id_fecha")
+
+
 def balance_by_description(
     report: DataFrame, pattern: str, date_key: int, entity: str | None = None
 ) -> DataFrame:
@@ -68,6 +83,15 @@ def balance_by_description(
     return report.where(condition).groupBy("descripcion").agg(F.sum("total_tarjetas").cast(TOTAL).alias("total_valor"))
 
 
+def largest_balance_holder(report: DataFrame, pattern: str, date_key: int) -> str | None:
+    """The institution name with the most lines whose label contains ``pattern`` at one cut-off; a tie goes to the first name."""
+    lines = report.where(
+        (F.col("fechacorte") == F.lit(key_to_date(date_key))) & F.col("descripcion").contains(pattern) & F.col("nombreentidad").isNotNull()
+    )
+    first = lines.groupBy("nombreentidad").count().orderBy(F.desc("count"), "nombreentidad").first()
+    return first["nombreentidad"] if first else None
+
+
 def split_measures(fact: DataFrame) -> DataFrame:
     """The single value column split into a peso amount and a unit count by metric type."""
     metric = F.col("id_tipo_metrica")

@@ -14,21 +14,22 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import required_date_key
 from tessera.functions.metrics import metric_type
-from tessera.functions.numbers import colombian_to_decimal
+from tessera.functions.numbers import colombian_to_decimal, is_colombian_number
 from tessera.operators.dimensions import (
     Dimension,
     dim_date,
     dim_description,
     dim_entity,
     dim_entity_type,
-    entity_and_description,
     dim_franchise,
     dim_metric,
+    report_values,
+    ReportValues,
 )
 from tessera.operators.joins import join_small
 from tessera.session import checkpointed
@@ -52,6 +53,15 @@ FACT_SCHEMA = (
 )
 
 
+def fact_rules() -> dict[str, Column]:
+    """Conditions of the rows that the fact's conversions refuse, by the column at fault."""
+    number = F.col("persona_natural")
+    return {
+        "fechacorte": F.col("fechacorte").isNull(),
+        "persona_natural": number.isNotNull() & ~F.coalesce(is_colombian_number(number), F.lit(False)),
+    }
+
+
 def resolve_key(rows: DataFrame, dimension: Dimension, source: str, name: str, key: str) -> DataFrame:
     """Replace the text column ``source`` with the dimension's key; unmatched rows stay with NULL."""
     lookup = dimension.frame.where(F.col(name).isNotNull()).select(F.col(name).alias(source), key)
@@ -88,27 +98,31 @@ class Star:
         count_codes: Iterable[int] = COUNT_CODES,
         entities: Dimension | None = None,
         descriptions: Dimension | None = None,
+        values: ReportValues | None = None,
     ):
-        """``entities`` and ``descriptions`` are given when their keys are already published."""
+        """``entities`` and ``descriptions`` are given when their keys are already published, ``values`` when they are known."""
         self.report = report
         self.count_codes = tuple(count_codes)
-        if entities:
-            self.entities = entities
-        if descriptions:
-            self.descriptions = descriptions
+        given = {"entities": entities, "descriptions": descriptions, "values": values}
+        self.__dict__.update({name: value for name, value in given.items() if value})
+
+    @cached_property
+    def values(self) -> ReportValues:
+        """All distinct values, and how many rows break a rule of the fact, from one pass over the report."""
+        return report_values(self.report, fact_rules())
 
     @cached_property
     def entities(self) -> Dimension:
-        return dim_entity(self.report)
+        return self.values.entities if "values" in self.__dict__ else dim_entity(self.report)
 
     @cached_property
     def descriptions(self) -> Dimension:
-        return dim_description(self.report)
+        return self.values.descriptions if "values" in self.__dict__ else dim_description(self.report)
 
     def _keyed_dimensions(self) -> None:
         """Build both keyed dimensions in one pass unless one of them already exists."""
         if "entities" not in self.__dict__ and "descriptions" not in self.__dict__:
-            self.__dict__["entities"], self.__dict__["descriptions"] = entity_and_description(self.report)
+            self.values
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -125,7 +139,7 @@ class Star:
 
     @cached_property
     def dim_uca(self) -> DataFrame:
-        return checkpointed(dim_franchise(self.report))
+        return self.values.franchises if "values" in self.__dict__ else checkpointed(dim_franchise(self.report))
 
     @property
     def dim_descripcion(self) -> DataFrame:
@@ -137,7 +151,7 @@ class Star:
 
     @cached_property
     def dim_fecha(self) -> DataFrame:
-        return checkpointed(dim_date(self.report))
+        return self.values.dates if "values" in self.__dict__ else checkpointed(dim_date(self.report))
 
     def fact_of(self, rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
         """Fact ``columns`` for any subset of report rows, keyed with this star's dimensions.

@@ -25,7 +25,7 @@ from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
 from tessera.session import checkpointed, stored_path
 from tessera.sources import sinks
 from tessera.sources.exports import parse_export_lines, rejections_by_rule, valid_export_rows
-from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles
+from tessera.sources.tables import REPORT_COLUMNS, ingest_csv, read_card_report, read_report_exports, read_risk_roles
 
 # Parameters of the drill-down jobs.
 PORTFOLIO_LABEL = "Saldo bruto de la cartera de tarjetas"
@@ -34,7 +34,7 @@ SNAPSHOT_PATTERN = "cartera"
 BALANCE_PATTERN = "Saldo"
 SNAPSHOT_KEY = 20251231
 SNAPSHOT_DATE = datetime.date(2025, 12, 31)
-AUDITED_ENTITY = "Red Andina de Procesamiento de Pagos S.A."
+DETAIL_YEAR = 2025
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,16 +49,23 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_report(spark, folder))
 
 
+def star_place(spark: SparkSession, folder: str) -> str:
+    """Where the one stored star of a source folder is, which all jobs publish to and read."""
+    return stored_path(spark, "star", folder)
+
+
+def _published_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.StoredStar(spark, star_place(spark, folder)).fact.select(*FACT_COLUMNS)
+
+
 # Star and dimensions
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star built from the report and return the fact as read back."""
     report = _report(spark, folder)
-    star = build_star(report)
-    root = stored_path(spark, "built_star", folder)
-    sinks.publish_star(star, report, root)
-    return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
+    sinks.publish_star(build_star(report), report, star_place(spark, folder))
+    return _published_fact(spark, folder)
 
 
 def dim_entity(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +125,11 @@ def balance_by_description(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Total value per label containing 'Saldo' at 2025-12-31 for one institution chosen by exact name."""
+    """Total value per label containing 'Saldo' at 2025-12-31 for the institution name with the most such lines."""
     report = _report(spark, folder)
-    return explore.balance_by_description(report, BALANCE_PATTERN, SNAPSHOT_KEY, AUDITED_ENTITY)
+    name = explore.largest_balance_holder(report, BALANCE_PATTERN, SNAPSHOT_KEY)
+    lines = report if name is not None else report.limit(0)
+    return explore.balance_by_description(lines, BALANCE_PATTERN, SNAPSHOT_KEY, name)
 
 
 def entity_balance_by_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,6 +264,11 @@ def reporters_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 # Sinks
 
 
+def load_report_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load downloaded CSV files of the report and store the typed raw table as ``target``, replacing an earlier one."""
+    return sinks.stage_raw(ingest_csv(spark, path), target)
+
+
 def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Write an untouched copy of the report beside the model and return it as read back."""
     return sinks.stage_raw(_report(spark, folder), stored_path(spark, "raw_layer", folder))
@@ -263,7 +277,13 @@ def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
 def publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Check, then write the seven star tables; return each one's row count as read back."""
     report = _report(spark, folder)
-    return sinks.publish_star(build_star(report), report, stored_path(spark, "star", folder))
+    return sinks.publish_star(build_star(report), report, star_place(spark, folder))
+
+
+def published_year_end_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star, then list its lines of labels containing 'cartera' at the last cut-off of 2025, reading only that cut-off."""
+    publish_star(spark, folder)
+    return explore.year_end_detail(sinks.StoredStar(spark, star_place(spark, folder)).tables(), SNAPSHOT_PATTERN, DETAIL_YEAR)
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,17 +367,16 @@ def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and republish the star from the merged report; return the new fact."""
     merged = _merged(spark, folder, "star_delivery")
-    root = stored_path(spark, "refreshed_star", folder)
-    sinks.publish_star(build_star(merged), merged, root)
-    return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
+    sinks.publish_star(build_star(merged), merged, star_place(spark, folder))
+    return _published_fact(spark, folder)
 
 
 def update_star_in_place(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published star up to date after a delivery, keeping every surrogate key; return the new fact."""
-    report, root = _report(spark, folder), stored_path(spark, "updated_star", folder)
+    report, root = _report(spark, folder), star_place(spark, folder)
     sinks.publish_star(build_star(report), report, root)
     sinks.update_published_star(_merged(spark, folder, "update_delivery"), root)
-    return sinks.read_published(spark, root, "fact_tarjetas_credito_debito").select(*FACT_COLUMNS)
+    return _published_fact(spark, folder)
 
 
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:

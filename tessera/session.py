@@ -63,7 +63,7 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path in the session's shared folder; ``fresh`` appends a unique leaf."""
     pieces = [shared_dir(spark).rstrip("/"), "tessera", *parts]
     if fresh:
-        pieces.append(uuid.uuid4().hex)
+        pieces.append(new_name())
     return "/".join(pieces)
 
 
@@ -77,6 +77,17 @@ def stored_path(spark: SparkSession, job: str, source: str) -> str:
     return f"{root.rstrip('/')}/tessera/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def new_name() -> str:
+    """A name that no other run uses."""
+    return uuid.uuid4().hex
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -1,22 +1,33 @@
-"""Sinks: the raw layer, the published star and CSV exports.
-
-Tables are written as Parquet with ``mode('overwrite')``, so a rerun
-replaces earlier contents instead of appending.  The star is checked before
-anything is written: a NULL cut-off, an unparsable individuals' part or a
-NULL or repeated dimension key refuses the publication, and nothing is
-written.  The fact is partitioned by its date key, so single-cut-off queries
-on the published fact read one folder.
+"""Sinks: the raw layer, the stored star and CSV exports.
+
+A rerun replaces earlier contents instead of appending.  The star is stored in
+versions: each publication writes seven new tables to a folder of its own and
+then adds one small file to the log of versions.  Readers take the tables that
+the newest entry names, so they see all seven change at once, and a run that
+stops halfway leaves the star as it was.  A query that has begun to read an older
+version goes on reading it; old versions stay until the storage's retention
+removes them.
+
+Before anything is written the star is checked: a NULL cut-off, an unparsable
+individuals' part or a NULL or repeated dimension key refuses the publication.
+The fact is partitioned by its date key, so single-cut-off queries on it read
+one folder.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import is_colombian_number
 from tessera.operators.dimensions import extend_dimension
 from tessera.operators.star import Star
+from tessera.session import new_name, path_exists
+from tessera.vocabulary import STAR_TABLES
 
+FACT = STAR_TABLES[0]
+VERSIONS_SCHEMA = "version bigint, table_name string, path string, row_count bigint"
 UNKEYED_DIMENSIONS = ("dim_uca",)
 
 DIMENSION_KEY_COLUMNS = {
@@ -39,29 +50,19 @@ def stage_raw(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.schema(report.schema).parquet(path)
 
 
-def star_problems(star: Star, report: DataFrame) -> list[str]:
+def star_problems(star: Star) -> list[str]:
     """Reasons the star may not be published; empty when it may.
 
-    One aggregate pass over the report's cut-off and individuals' part, and
-    one small aggregate per keyed dimension.
+    What is wrong with the report's rows was counted when its dimensions were
+    derived; the dimensions' keys take one small aggregate.
     """
-    problems = []
-    checks = report.agg(
-        F.count_if(F.col("fechacorte").isNull()).alias("null_cutoff"),
-        F.count_if(
-            F.col("persona_natural").isNotNull()
-            & ~F.coalesce(is_colombian_number(F.col("persona_natural")), F.lit(False))
-        ).alias("bad_number"),
-    ).first()
-    if checks["null_cutoff"]:
-        problems.append(f"{checks['null_cutoff']} rows with a NULL fechacorte")
-    if checks["bad_number"]:
-        problems.append(f"{checks['bad_number']} rows whose persona_natural is not a number")
+    tables = star.tables()
+    problems = [f"{rows} rows whose {column} is missing or wrong" for column, rows in star.values.broken.items() if rows]
     keys = None
-    for name, frame in star.tables().items():
-        if name not in DIMENSION_KEY_COLUMNS or name in UNKEYED_DIMENSIONS:
+    for name, key in DIMENSION_KEY_COLUMNS.items():
+        if name in UNKEYED_DIMENSIONS:
             continue
-        part = frame.select(F.lit(name).alias("table_name"), F.col(DIMENSION_KEY_COLUMNS[name]).cast("long").alias("k"))
+        part = tables[name].select(F.lit(name).alias("table_name"), F.col(key).cast("long").alias("k"))
         keys = part if keys is None else keys.unionByName(part)
     counted = keys.groupBy("table_name", "k").count()
     bad = counted.groupBy("table_name").agg(
@@ -73,48 +74,103 @@ def star_problems(star: Star, report: DataFrame) -> list[str]:
     return problems
 
 
-def table_location(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+class StoredStar:
+    """The tables of one published version, by default the newest; they stay the same while others publish."""
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        log = spark.read.schema(VERSIONS_SCHEMA).parquet(_log(root))
+        entries = log.where(F.col("version") == (log.agg(F.max("version")).first()[0] if version is None else version)).collect()
+        self.spark = spark
+        self.version = entries[0]["version"] if entries else 0
+        self.paths = {row["table_name"]: row["path"] for row in entries}
+        self.row_counts = {row["table_name"]: row["row_count"] for row in entries}
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.paths[name])
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in self.paths}
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.table(FACT)
+
+    def counts(self) -> DataFrame:
+        """Each table's rows, counted when it was written."""
+        return self.spark.createDataFrame(list(self.row_counts.items()), "table_name string, row_count bigint")
+
+
+class StarDraft:
+    """A new version of the star under ``root`` that no reader sees before ``publish``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.place = f"{self.root}/versions/{new_name()}"
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, frame: DataFrame) -> None:
+        self.paths[name] = f"{self.place}/{name}"
+        if "id_fecha" in frame.columns and name == FACT:
+            write_partitioned(frame, self.paths[name], "id_fecha")
+        else:
+            frame.write.parquet(self.paths[name])
+
+    def keep(self, name: str) -> None:
+        """Take over the table of the version that readers see now."""
+        self.paths[name] = StoredStar(self.spark, self.root).paths[name]
+
+    def publish(self, fact_rows: int | None = None) -> StoredStar:
+        """Show readers the new tables, all at once, unless the fact has lost rows."""
+        counts = {name: self.spark.read.parquet(path).count() for name, path in self.paths.items()}  # from the files' footers
+        if fact_rows is not None and counts[FACT] != fact_rows:
+            raise RuntimeError(f"fact has {counts[FACT]} rows but the report has {fact_rows}")
+        last = StoredStar(self.spark, self.root).version if path_exists(self.spark, _log(self.root)) else 0
+        entries = [(last + 1, name, path, counts[name]) for name, path in self.paths.items()]
+        self.spark.createDataFrame(entries, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(_log(self.root))
+        return StoredStar(self.spark, self.root, last + 1)
+
+
+def _log(root: str) -> str:
+    return f"{root.rstrip('/')}/published"
 
 
 def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
-    """Check, then write the seven star tables under ``root``; return each one's row count as read back.
+    """Check, write and publish the seven star tables under ``root``; return each one's row count as stored.
 
     Raises ``PublishRefused`` before writing anything when the star breaks a
-    rule.  After writing, the fact's count must equal the report's.
+    rule.  A fact with more or fewer rows than the report is not published.
     """
-    problems = star_problems(star, report)
+    problems = star_problems(star)
     if problems:
         raise PublishRefused("; ".join(problems))
-    spark = report.sparkSession
+    draft = StarDraft(report.sparkSession, root)
     for name, frame in star.tables().items():
-        if name == "fact_tarjetas_credito_debito":
-            write_partitioned(frame, table_location(root, name), "id_fecha")
-        else:
-            frame.write.mode("overwrite").parquet(table_location(root, name))
-    counts = read_back_counts(spark, root, list(star.tables()))
-    fact_rows = counts.where(F.col("table_name") == "fact_tarjetas_credito_debito").first()["row_count"]
-    report_rows = report.count()
-    if fact_rows != report_rows:
-        raise RuntimeError(f"fact has {fact_rows} rows but the report has {report_rows}")
-    return counts
+        draft.write(name, frame)
+    written = report.sparkSession.read.parquet(draft.paths[FACT]).count()
+    return draft.publish(written if written == star.values.rows else report.count()).counts()
 
 
 def update_published_star(report: DataFrame, root: str) -> DataFrame:
-    """Replace the star under ``root`` by that of ``report``, keeping every surrogate key already given out.
+    """Publish the star of ``report`` under ``root``, keeping every surrogate key already given out.
 
     Names and labels that ``report`` no longer has stay in their dimension.
     Updating again with the same report changes no table.  Returns the row
-    counts as read back.
+    counts as stored.
     """
-    spark = report.sparkSession
-    entities = extend_dimension(
-        read_published(spark, root, "dim_nombre_entidad"), report, "nombreentidad", "nombre_entidad", "id_nombre_entidad"
-    )
-    descriptions = extend_dimension(
-        read_published(spark, root, "dim_descripcion"), report, "descripcion", "descripcion", "id_descripcion"
+    return publish_star(updated_star(report, StoredStar(report.sparkSession, root)), report, root)
+
+
+def updated_star(report: DataFrame, stored: StoredStar) -> Star:
+    """The star of ``report`` with the keys that ``stored`` has given out."""
+    values = Star(report).values
+    entities, descriptions = (
+        extend_dimension(stored.table(table), fresh.frame, name, name, key)
+        for table, fresh, name, key in (
+            ("dim_nombre_entidad", values.entities, "nombre_entidad", "id_nombre_entidad"),
+            ("dim_descripcion", values.descriptions, "descripcion", "id_descripcion"),
+        )
     )
-    return publish_star(Star(report, entities=entities, descriptions=descriptions), report, root)
+    return Star(report, entities=entities, descriptions=descriptions, values=values)
 
 
 def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynamic: bool = False) -> None:
@@ -132,17 +188,8 @@ def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynami
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(root, name))
-
-
-def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """Row counts of the published tables, read back from storage."""
-    counts = None
-    for name in names:
-        part = read_published(spark, root, name).agg(F.count("*").cast("long").alias("row_count"))
-        part = part.select(F.lit(name).alias("table_name"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
+    """A table of the newest published version."""
+    return StoredStar(spark, root).table(name)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -15,30 +15,6 @@ COUNT_CODES: tuple[int, ...] = (5, 10, 15, 20, 25, 30, 110, 115)
 # Report-line codes of purchase amounts.
 PURCHASE_CODES: tuple[int, ...] = (35, 45, 55)
 
-# Concept list: code and label, as the model defines it.
-CONCEPTS: tuple[tuple[int, str], ...] = (
-    (5, "Tarjetas vigentes a la fecha de corte"),
-    (10, "Tarjetas vigentes durante el mes"),
-    (15, "Tarjetas canceladas"),
-    (20, "Tarjetas bloqueadas temporalmente"),
-    (25, "Cantidad de transacciones por compras nacionales"),
-    (30, "Cantidad de transacciones por avances nacionales / retiros débito"),
-    (35, "Monto monetario por compras en el exterior / compras débito"),
-    (40, "Monto monetario por avances en el exterior / retiros débito"),
-    (45, "Monto monetario por compras crédito nacional"),
-    (50, "Monto monetario por avances crédito nacional"),
-    (55, "Monto monetario por compras en el exterior"),
-    (60, "Tarifa de intercambio (TII) / Intereses corrientes"),
-    (65, "Intereses de mora"),
-    (70, "Comisiones interbancarias y otras tarifas"),
-    (75, "Castigos de cartera - Capital"),
-    (80, "Castigos de cartera - Conceptos diferentes a capital"),
-    (85, "Saldo total de la cartera"),
-    (90, "Cupo de crédito disponible"),
-    (110, "Cantidad de tarjetas sin chip de seguridad"),
-    (115, "Cantidad de tarjetas con tecnología sin contacto (Contactless)"),
-)
-
 # Institution types of the regulator's list: code and name.
 ENTITY_TYPES: tuple[tuple[int, str], ...] = (
     (1, "Bancos Comerciales"),

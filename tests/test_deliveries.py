@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.explore import balance_by_description
+from tessera.operators.explore import balance_by_description, largest_balance_holder
 from tessera.operators.risk import Roles, load_roles, portfolio_by_code
 from tessera.sources.exports import parse_export_lines, rejections_by_rule
 from tessera.sources.tables import CARD_REPORT_SCHEMA, EXPORT_LINES_SCHEMA, REPORT_COLUMNS
@@ -73,3 +73,13 @@ def test_balance_of_one_institution(spark):
     found = balance_by_description(report(spark), "Saldo", 20251231, "Banco A")
     assert [tuple(r) for r in found.collect()] == [("Saldo x", Decimal("10.50"))]
     assert found.select(F.col("total_valor")).schema[0].dataType.precision == 38
+
+
+def test_institution_with_most_balance_lines(spark):
+    day = datetime.date(2025, 12, 31)
+    names = ["b", "b", "a", "a", None, None, None, "c"]
+    rows = [(1, 7, name, day, 1, "Visa", 85, "Saldo x", "1", None, None) for name in names]
+    rows += [(1, 7, "c", day, 1, "Visa", 85, "saldo", "1", None, None)] * 5
+    table = spark.createDataFrame(rows, CARD_REPORT_SCHEMA)
+    assert largest_balance_holder(table, "Saldo", 20251231) == "a"
+    assert largest_balance_holder(table, "Saldo", 20241231) is None

@@ -144,14 +144,18 @@ def test_stage_raw_round_trip(spark, small_report, scratch):
 
 
 def test_one_pass_keys_equal_separate_numbering(spark):
-    from tessera.operators.dimensions import dim_description, entity_and_description
+    from tessera.operators.dimensions import dim_description, dim_franchise, report_values
 
     report = read_card_report(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    entities, descriptions = entity_and_description(report)
+    values = report_values(report, {"nameless": F.col("nombreentidad").isNull()})
+    entities, descriptions = values.entities, values.descriptions
     alone_e, alone_d = dim_entity(report), dim_description(report)
     assert sorted(map(tuple, entities.frame.collect()), key=repr) == sorted(map(tuple, alone_e.frame.collect()), key=repr)
     assert sorted(map(tuple, descriptions.frame.collect()), key=repr) == sorted(map(tuple, alone_d.frame.collect()), key=repr)
     assert (entities.rows, descriptions.rows) == (alone_e.rows, alone_d.rows)
+    assert sorted(map(tuple, values.franchises.collect()), key=repr) == sorted(map(tuple, dim_franchise(report).collect()), key=repr)
+    assert sorted(map(tuple, values.dates.collect())) == sorted(map(tuple, dim_date(report).collect()))
+    assert (values.rows, values.broken) == (report.count(), {"nameless": report.where("nombreentidad is null").count()})
 
 
 def test_publish_refuses_repeated_dimension_keys(spark, small_report, scratch):
