@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_small, restrict_to
@@ -23,6 +23,7 @@ from tessera.sources.tables import REPORT_COLUMNS
 from tessera.vocabulary import REPORT_KEY
 
 ORIGIN = ("extraido_en", "archivo", "linea")
+CHANGES = ("new_keys", "restated_keys", "changed_keys")
 
 
 def latest_extract_rows(extract_rows: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
@@ -53,6 +54,33 @@ def merge_report(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] =
     )
 
 
+def delivery_changes(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """Per extract file and cut-off: keys it added, keys it restated, and those whose value it changed.
+
+    Files count in the order of (``delivered``, ``archivo``).  A file's keys are
+    compared with the last line that the latest earlier file has for them, or
+    else with the rows of ``base``, where one differing row is enough.  The
+    window holds one key's files.
+    """
+    value = F.col("total_tarjetas")
+    last = extract_rows.groupBy("archivo", "delivered", *key).agg(F.max(F.struct("extraido_en", "linea", value)).alias("_last"))
+    files = Window.partitionBy(*key).orderBy("delivered", "archivo")
+    before = last.select("*", F.col("_last.total_tarjetas").alias("_new"), F.lag("_last").over(files).alias("_before"))
+    held = base.where(F.col("subcuenta").isNotNull()).groupBy(*key).agg(
+        F.min(value).alias("_least"), F.max(value).alias("_most"), F.count_if(value.isNull()).alias("_nulls")
+    )
+    new = F.col("_new")
+    differs = F.when(new.isNull(), F.col("_most").isNotNull()).otherwise(
+        (F.col("_nulls") > 0) | F.coalesce((F.col("_least") != new) | (F.col("_most") != new), F.lit(False))
+    )
+    restated = F.col("_before").isNotNull() | F.col("_nulls").isNotNull()
+    changed = F.when(F.col("_before").isNotNull(), ~F.col("_before.total_tarjetas").eqNullSafe(new)).otherwise(F.col("_nulls").isNotNull() & differs)
+    judged = before.join(held, list(key), "left")
+    return judged.groupBy("archivo", "fechacorte").agg(
+        *[F.count_if(rule).alias(name) for name, rule in zip(CHANGES, (~restated, restated, changed), strict=True)]
+    )
+
+
 def restated_values(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Report keys present in the base and the extracts, with old values and the kept new value.
 

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import merge, risk
 from tessera.operators.joins import join_small, restrict_to
-from tessera.session import checkpointed, stored_path
+from tessera.session import checkpointed, new_name, path_exists, stored_path
 from tessera.sources.exports import parse_export_lines
 from tessera.sources.sinks import write_partitioned
 from tessera.sources.tables import (
@@ -52,6 +52,7 @@ QUARANTINE_SCHEMA = "linea int, texto string, motivo string, archivo string"
 FILE_COUNTS_SCHEMA = "archivo string, extraido_en timestamp, accepted bigint, rejected bigint"
 PORTFOLIO_SCHEMA = "fechacorte date, portfolio decimal(38,2), impairment decimal(38,2), risk_index double"
 MERGED_COLUMNS = [c for c in REPORT_COLUMNS if c != "fechacorte"] + ["fechacorte"]
+DELIVERIES_SCHEMA = "archivo string, new_keys bigint, restated_keys bigint, changed_keys bigint, fechacorte date"
 INITIAL_VERSION = -1
 
 
@@ -132,10 +133,7 @@ class ExportLineSink:
 
     def ensure_initialized(self) -> None:
         """Write the starting state when no batch has run yet."""
-        jvm = self.spark.sparkContext._jvm
-        target = jvm.org.apache.hadoop.fs.Path(self.path("landing"))
-        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(target):
+        if not path_exists(self.spark, self.path("landing")):
             self._initialize()
 
     def file_counts(self) -> DataFrame:
@@ -151,19 +149,14 @@ class ExportLineSink:
         return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
 
 
-class ExportStreamSink(ExportLineSink):
-    """Beside the counts and the quarantine, the merged report and its measures per cut-off."""
+class ParsedRowsSink(ExportLineSink):
+    """Beside the counts and the quarantine, the valid rows of every file, from which ``refresh_cutoffs`` derives more."""
 
-    def __init__(self, base: DataFrame, roles: risk.Roles, root: str):
+    def __init__(self, base: DataFrame, root: str):
         super().__init__(base.sparkSession, root)
         self.base = base
-        self.roles = roles
 
     def _initialize(self) -> None:
-        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
-        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
-        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
-        self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
         empty = self.spark.createDataFrame([], PARSED_SCHEMA).select(*PARSED_COLUMNS)
         empty.write.mode("overwrite").partitionBy("archivo").parquet(self.path("parsed"))
         super()._initialize()
@@ -172,16 +165,33 @@ class ExportStreamSink(ExportLineSink):
         # Sorted by cut-off inside each file, so row-group statistics skip untouched cut-offs.
         write_partitioned(valid.sortWithinPartitions("fechacorte"), self.path("parsed"), "archivo", dynamic=True)
         reparsed = restrict_to(self._read("parsed", PARSED_SCHEMA), touched_files, "archivo")
-        self._refresh_cutoffs(checkpointed(reparsed.select("fechacorte").distinct()), batch_id)
+        cutoffs = checkpointed(reparsed.select("fechacorte").distinct())
+        extract_rows = restrict_to(self._read("parsed", PARSED_SCHEMA), cutoffs, "fechacorte")
+        self.refresh_cutoffs(cutoffs, extract_rows, restrict_to(self.base, cutoffs, "fechacorte"), batch_id)
 
-    def _refresh_cutoffs(self, cutoffs: DataFrame, batch_id: int) -> None:
-        """Rebuild the merged report's partitions of ``cutoffs`` and a new version of the measures.
+    def refresh_cutoffs(self, cutoffs: DataFrame, extract_rows: DataFrame, base_rows: DataFrame, batch_id: int) -> None:
+        """Replace what is kept for ``cutoffs``, given all their rows of every parsed file and of the base.
 
-        The latest extract row of each key is taken over every parsed file,
-        so files applied in any order give the same result.
+        Files applied in any order thus give the same result.
         """
-        extract_rows = restrict_to(self._read("parsed", PARSED_SCHEMA), cutoffs, "fechacorte")
-        base_rows = restrict_to(self.base, cutoffs, "fechacorte")
+
+
+class ExportStreamSink(ParsedRowsSink):
+    """The merged report and its measures per cut-off."""
+
+    def __init__(self, base: DataFrame, roles: risk.Roles, root: str):
+        super().__init__(base, root)
+        self.roles = roles
+
+    def _initialize(self) -> None:
+        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
+        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
+        measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
+        self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
+        super()._initialize()
+
+    def refresh_cutoffs(self, cutoffs: DataFrame, extract_rows: DataFrame, base_rows: DataFrame, batch_id: int) -> None:
+        """Rebuild the merged report's partitions of ``cutoffs`` and a new version of the measures."""
         merged = merge.merge_report(base_rows, extract_rows)
         write_partitioned(merged.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte", dynamic=True)
         current = restrict_to(self._read("merged", CARD_REPORT_SCHEMA), cutoffs, "fechacorte")
@@ -199,6 +209,27 @@ class ExportStreamSink(ExportLineSink):
         return self._current("portfolio_by_cutoff", PORTFOLIO_SCHEMA)
 
 
+class DeliveryLogSink(ParsedRowsSink):
+    """What each extract file added to the report and changed in it, kept per file and cut-off."""
+
+    def _initialize(self) -> None:
+        empty = self.spark.createDataFrame([], DELIVERIES_SCHEMA)
+        empty.write.mode("overwrite").partitionBy("fechacorte").parquet(self.path("deliveries"))
+        super()._initialize()
+
+    def refresh_cutoffs(self, cutoffs: DataFrame, extract_rows: DataFrame, base_rows: DataFrame, batch_id: int) -> None:
+        """Judge every file's keys of ``cutoffs`` anew: a late file changes what later ones found in the report."""
+        times = self.file_counts().select("archivo", F.col("extraido_en").alias("delivered"))
+        changes = merge.delivery_changes(base_rows, join_small(extract_rows, times, on="archivo"))
+        write_partitioned(changes.select(*_columns(DELIVERIES_SCHEMA)), self.path("deliveries"), "fechacorte", dynamic=True)
+
+    def delivery_log(self) -> DataFrame:
+        """One row per extract file, in the order in which the files count."""
+        sums = self._read("deliveries", DELIVERIES_SCHEMA).groupBy("archivo").agg(*[F.sum(c).alias(c) for c in merge.CHANGES])
+        files = self.file_counts().select("archivo", "extraido_en")
+        return files.join(sums, "archivo", "left").select("archivo", "extraido_en", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in merge.CHANGES])
+
+
 def _columns(schema: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(", ")]
 
@@ -208,14 +239,11 @@ def start_export_stream(
     source: str,
     sink: ExportLineSink,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream extract lines (Parquet files under ``source``) into ``sink`` with a fixed schema."""
+    """Stream extract lines into ``sink`` with a fixed schema; ``source`` is a folder of Parquet files or a pattern."""
     reader = spark.readStream.schema(EXPORT_LINES_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source).writeStream.foreachBatch(sink.apply_batch).option("checkpointLocation", checkpoint)
@@ -223,26 +251,52 @@ def start_export_stream(
     return writer.start()
 
 
-def source_state(spark: SparkSession, folder: str, tables: Sequence[str]) -> str:
-    """A digest of the names, sizes and times of the tables' files; rewriting a file changes it."""
-    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in tables])
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
-
-
-def stream_place(spark: SparkSession, folder: str, job: str, tables: Sequence[str]) -> str:
-    """Where ``job`` keeps its state: one place for each state of its source files, so a stopped run goes on there."""
-    return f"{stored_path(spark, job, folder)}/{source_state(spark, folder, tables)}"
+def table_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """Names, sizes and times of the tables' files; rewriting a file changes its row."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(folder, name) for name in tables])
+    return files.select("path", "length", "modificationTime")
+
+
+def stream_place(spark: SparkSession, folder: str, job: str, base: Sequence[str] = ()) -> str:
+    """Where ``job`` keeps its state for the extracts of ``folder``.
+
+    Files that come later are taken on there.  If a file that was read has
+    changed or gone, or a table of ``base`` has, the state is no longer that of
+    the source, and a new place starts from nothing.
+    """
+    root = stored_path(spark, job, folder)
+    files = table_files(spark, folder, ["report_exports"]).withColumn("is_base", F.lit(False))
+    if base:
+        files = files.unionByName(table_files(spark, folder, base).withColumn("is_base", F.lit(True)))
+    runs = f"{root}/runs"
+    if path_exists(spark, runs):
+        seen = spark.read.parquet(runs)
+        place = seen.agg(F.max_by("place", "run")).first()[0]
+        known = seen.where(F.col("place") == place).select(files.columns)
+        run = seen.agg(F.max("run")).first()[0] + 1
+        added = checkpointed(files.exceptAll(known))
+        if known.exceptAll(files).isEmpty() and added.where("is_base").isEmpty():
+            if not added.isEmpty():
+                added.select("*", F.lit(place).alias("place"), F.lit(run).alias("run")).write.mode("append").parquet(runs)
+            return place
+    else:
+        run = 0
+    place = f"{root}/{new_name()}"
+    files.select("*", F.lit(place).alias("place"), F.lit(run).alias("run")).write.mode("append").parquet(runs)
+    return place
 
 
 def run_to_end(sink: ExportLineSink, folder: str) -> None:
     """Apply the folder's extract lines to ``sink`` as a stream until all have arrived."""
-    start_export_stream(sink.spark, folder, sink, f"{sink.root}/_checkpoint", glob="report_exports.parquet").awaitTermination()
+    # As a pattern the path may name a single file or a folder of files; a plain path must be a folder.
+    source = table_path(folder, "report_exports").removesuffix("t") + "[t]"
+    start_export_stream(sink.spark, source, sink, f"{sink.root}/_checkpoint").awaitTermination()
     sink.ensure_initialized()
 
 
 def run_export_stream(spark: SparkSession, folder: str, job: str) -> ExportStreamSink:
     """The report as starting state, with all extract lines applied."""
-    root = stream_place(spark, folder, job, ("card_report", "report_exports", "risk_roles"))
+    root = stream_place(spark, folder, job, ("card_report", "risk_roles"))
     sink = ExportStreamSink(read_card_report(spark, folder), risk.load_roles(read_risk_roles(spark, folder)), root)
     run_to_end(sink, folder)
     return sink
@@ -255,7 +309,7 @@ def stream_report_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected lines per extract file, kept by the stream."""
-    sink = ExportLineSink(spark, stream_place(spark, folder, "stream_quarantine_counts", ("report_exports",)))
+    sink = ExportLineSink(spark, stream_place(spark, folder, "stream_quarantine_counts"))
     run_to_end(sink, folder)
     return sink.file_counts()
 
@@ -263,3 +317,10 @@ def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_portfolio_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Market portfolio, impairment and risk index per cut-off, kept current by the stream."""
     return run_export_stream(spark, folder, "stream_portfolio_by_cutoff").portfolio_by_cutoff()
+
+
+def stream_delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Report keys that each extract file added, restated and changed, kept by the stream and corrected by late files."""
+    sink = DeliveryLogSink(read_card_report(spark, folder), stream_place(spark, folder, "stream_delivery_log", ("card_report",)))
+    run_to_end(sink, folder)
+    return sink.delivery_log()

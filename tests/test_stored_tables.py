@@ -36,9 +36,9 @@ def test_stream_goes_on_from_its_checkpoint(spark, sf0001):
 
 def test_counting_lines_keeps_no_report(spark, sf0001):
     export_streams.stream_quarantine_counts(spark, sf0001)
-    (root,) = os.scandir(stored_path(spark, "stream_quarantine_counts", sf0001).removeprefix("file:"))
-    assert {"merged", "parsed"}.isdisjoint(os.listdir(root.path))
-    assert not any(entry.is_dir() for entry in os.scandir(os.path.join(root.path, "landing", "batch_id=0")))
+    root = export_streams.stream_place(spark, sf0001, "stream_quarantine_counts").removeprefix("file:")
+    assert {"merged", "parsed"}.isdisjoint(os.listdir(root))
+    assert not any(entry.is_dir() for entry in os.scandir(os.path.join(root, "landing", "batch_id=0")))
 
 
 def test_updated_star_keeps_its_keys(spark, scratch):
