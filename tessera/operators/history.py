@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.measures import TOTAL, ratio
 from tessera.functions.numbers import colombian_to_decimal
-from tessera.vocabulary import PURCHASE_CODES, REPORT_KEY
+from tessera.vocabulary import CONCEPT_CODES, PURCHASE_CODES, REPORT_KEY
 
 AMOUNTS = ("persona_natural", "persona_juridica", "total_tarjetas")
 
@@ -100,3 +100,12 @@ def deduplicate_report(report: DataFrame, key: Sequence[str] = REPORT_KEY) -> tu
     same_line = [coded[c].eqNullSafe(contradictory[f"_key_{c}"]) for c in key]
     aside = coded.join(contradictory, same_line, "left_semi").unionByName(report.where(F.col("subcuenta").isNull()))
     return lines.where("_differs = 0").select(*report.columns), aside
+
+
+def wide_report(lines: DataFrame, codes: Sequence[int] = CONCEPT_CODES) -> DataFrame:
+    """One row per institution, franchise and cut-off with one column per report line, from one row per reported line.
+
+    A column is NULL where the line was not reported; every column exists, whether its code occurs or not.
+    """
+    columns = [F.max(F.when(F.col("subcuenta") == code, F.col("total_tarjetas"))).alias(f"subcuenta_{code}") for code in codes]
+    return lines.where(F.col("subcuenta").isin(list(codes))).groupBy("codigoentidad", "cod_uca", "fechacorte").agg(*columns)

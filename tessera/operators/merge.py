@@ -54,6 +54,29 @@ def merge_report(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] =
     )
 
 
+def report_history(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """Every version of each reported line, with the time from which and until which it was the known one.
+
+    Rows of ``base`` were known from the start (NULL).  Each extraction's last row
+    of a key is a version, unless it repeats the one before in every column.
+    The rows known at a given time are the merge of all extractions up to then.
+    The window holds one key's extractions.
+    """
+    payload = [c for c in REPORT_COLUMNS if c not in key]
+    kept = F.max(F.struct("archivo", "linea", F.struct(*payload).alias("values")))["values"]
+    versions = extract_rows.groupBy(*key, F.col("extraido_en").alias("known_from")).agg(kept.alias("_values"))
+    times = Window.partitionBy(*key).orderBy("known_from")
+    changed = versions.withColumn("_before", F.lag("_values").over(times)).where(~F.col("_values").eqNullSafe(F.col("_before")))
+    later = changed.select(*key, "_values.*", "known_from", F.lead("known_from").over(times).alias("known_to"))
+
+    first = extract_rows.groupBy(*key).agg(F.min("extraido_en").alias("known_to"))
+    touched = extract_rows.select("fechacorte").distinct()
+    replaced = restrict_to(base, touched, "fechacorte").join(first, list(key), "left")
+    untouched = restrict_to(base, touched, "fechacorte", keep=False).withColumn("known_to", F.lit(None).cast("timestamp"))
+    columns = [*REPORT_COLUMNS, F.lit(None).cast("timestamp").alias("known_from"), "known_to"]
+    return untouched.select(columns).unionByName(replaced.select(columns)).unionByName(later.select(*REPORT_COLUMNS, "known_from", "known_to"))
+
+
 def delivery_changes(base: DataFrame, extract_rows: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
     """Per extract file and cut-off: keys it added, keys it restated, and those whose value it changed.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import colombian_to_decimal
-from tessera.operators import audit, explore, history, merge, risk
+from tessera.operators import audit, explore, history, merge, outlook, risk
 from tessera.operators.dimensions import dim_date as build_dim_date
 from tessera.operators.dimensions import dim_description as build_dim_description
 from tessera.operators.dimensions import dim_entity as build_dim_entity
@@ -35,6 +35,7 @@ BALANCE_PATTERN = "Saldo"
 SNAPSHOT_KEY = 20251231
 SNAPSHOT_DATE = datetime.date(2025, 12, 31)
 DETAIL_YEAR = 2025
+YEAR_BEFORE = datetime.date(2024, 12, 31)
 
 
 def _report(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +397,13 @@ def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     return audit.dry_run_diff(build_star(report), build_star(merge.merge_report(report, staged)))
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every version of each reported line, with the period in which it was the known one."""
+    path = stored_path(spark, "report_history", folder)
+    merge.report_history(_report(spark, folder), _staged_rows(spark, folder, "history_rows")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def restated_values(spark: SparkSession, folder: str) -> DataFrame:
     """Report keys that the extracts restate, with old values and the kept new value."""
     return merge.restated_values(_report(spark, folder), _staged_rows(spark, folder, "restated_rows"))
@@ -504,3 +512,26 @@ def deduplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     kept, aside = history.deduplicate_report(_report(spark, folder))
     aside.write.mode("overwrite").parquet(stored_path(spark, "contradictory_lines", folder))
     return kept
+
+
+def wide_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per institution, franchise and cut-off, with one column per report line."""
+    return history.wide_report(history.deduplicate_report(_report(spark, folder))[0])
+
+
+# Outlook
+
+
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported values far outside what the same institution, franchise and report line showed before."""
+    return outlook.implausible_values(history.deduplicate_report(_report(spark, folder))[0])
+
+
+def risk_index_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What each institution contributed to the change of the market's risk index during 2025."""
+    return outlook.risk_index_drivers(_report(spark, folder), _roles(spark, folder), YEAR_BEFORE, SNAPSHOT_DATE)
+
+
+def portfolio_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's portfolio expected in the twelve months of 2025, from the reports up to the end of 2024."""
+    return outlook.portfolio_forecast(history.deduplicate_report(_report(spark, folder))[0], _roles(spark, folder), YEAR_BEFORE)
