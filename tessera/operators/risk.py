@@ -15,18 +15,21 @@ import datetime
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.measures import TOTAL, conditional_sum, ratio
-from tessera.operators.joins import join_small
+from tessera.operators.joins import join_small, restrict_to
+from tessera.operators.merge import merge_report
 from tessera.operators.ordering import dense_rank
 from tessera.session import checkpointed
+from tessera.sources.writing import write_partitioned
 from tessera.vocabulary import IMPAIRMENT_ROLE, PORTFOLIO_ROLE
 
 ROLE_LIST_LIMIT = 10_000
 PORTFOLIO_FLAG = "_tessera_portfolio"
 IMPAIRMENT_FLAG = "_tessera_impairment"
+CUTOFF_SUMS_SCHEMA = "nombre_entidad string, cod_uca int, portfolio decimal(38,2), impairment decimal(38,2), fechacorte date"
 
 
 class Roles(NamedTuple):
@@ -196,10 +199,38 @@ def month_end_portfolio(report: DataFrame, dim_fecha: DataFrame, roles: Roles) -
 
 
 def materialize_risk_index(report: DataFrame, roles: Roles, path: str) -> DataFrame:
-    """Store the risk measures by institution name and franchise code, replacing the stored table."""
-    measures = risk_measures(by_institution(report), roles, ["nombre_entidad", "cod_uca"])
-    measures.write.mode("overwrite").parquet(path)
-    return report.sparkSession.read.parquet(path)
+    """Store the risk measures by institution name and franchise code, replacing the stored table.
+
+    The sums of each cut-off are stored beside them, so that
+    ``refresh_risk_index`` can replace single cut-offs.
+    """
+    write_partitioned(cutoff_sums(report, roles), f"{path}_cutoffs", "fechacorte")
+    return _store_index(report.sparkSession, path)
+
+
+def refresh_risk_index(base: DataFrame, extract_rows: DataFrame, roles: Roles, path: str) -> DataFrame:
+    """Bring the index stored under ``path`` from ``base`` up to date with a delivery.
+
+    Only the cut-offs that the delivery touches are summed anew.  Repeating a
+    delivery changes nothing.
+    """
+    touched = checkpointed(extract_rows.select("fechacorte").distinct())
+    merged = merge_report(restrict_to(base, touched, "fechacorte"), extract_rows)
+    write_partitioned(cutoff_sums(merged, roles), f"{path}_cutoffs", "fechacorte", dynamic=True)
+    return _store_index(base.sparkSession, path)
+
+
+def cutoff_sums(report: DataFrame, roles: Roles) -> DataFrame:
+    """Portfolio and impairment by institution name, franchise code and cut-off."""
+    return risk_measures(by_institution(report), roles, ["nombre_entidad", "cod_uca", "fechacorte"]).drop("risk_index")
+
+
+def _store_index(spark: SparkSession, path: str) -> DataFrame:
+    sums = spark.read.schema(CUTOFF_SUMS_SCHEMA).parquet(f"{path}_cutoffs").groupBy("nombre_entidad", "cod_uca").agg(
+        *[F.sum(c).cast(TOTAL).alias(c) for c in ("portfolio", "impairment")]
+    )
+    sums.withColumn("risk_index", ratio(F.col("impairment"), F.col("portfolio"))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def concentration_index_by_cutoff(report: DataFrame, roles: Roles) -> DataFrame:

@@ -22,10 +22,11 @@ from tessera.operators.dimensions import dim_description as build_dim_descriptio
 from tessera.operators.dimensions import dim_entity as build_dim_entity
 from tessera.operators.dimensions import dim_franchise as build_dim_franchise
 from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
-from tessera.session import checkpointed, stored_path
+from tessera.session import checkpointed, path_exists, stored_path
 from tessera.sources import sinks
 from tessera.sources.exports import parse_export_lines, rejections_by_rule, valid_export_rows
-from tessera.sources.tables import REPORT_COLUMNS, ingest_csv, read_card_report, read_report_exports, read_risk_roles
+from tessera.sources.report_files import ingest_csv
+from tessera.sources.tables import REPORT_COLUMNS, read_card_report, read_report_exports, read_risk_roles, table_state
 
 # Parameters of the drill-down jobs.
 PORTFOLIO_LABEL = "Saldo bruto de la cartera de tarjetas"
@@ -381,9 +382,12 @@ def update_star_in_place(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute and replace the stored risk index from the merged report."""
-    merged = _merged(spark, folder, "risk_delivery")
-    return risk.materialize_risk_index(merged, _roles(spark, folder), stored_path(spark, "refreshed_risk_index", folder))
+    """Bring the stored risk index up to date after a delivery, summing only the cut-offs that it touches."""
+    report, roles = _report(spark, folder), _roles(spark, folder)
+    path = f"{stored_path(spark, 'refreshed_risk_index', folder)}/{table_state(spark, folder, 'card_report', 'risk_roles')}"
+    if not path_exists(spark, path):
+        risk.materialize_risk_index(report, roles, path)
+    return risk.refresh_risk_index(report, _staged_rows(spark, folder, "risk_rows"), roles, path)
 
 
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.operators.dimensions import extend_dimension
 from tessera.operators.star import Star
 from tessera.session import new_name, path_exists
+from tessera.sources.writing import write_partitioned
 from tessera.vocabulary import STAR_TABLES
 
 FACT = STAR_TABLES[0]
@@ -173,20 +174,6 @@ def updated_star(report: DataFrame, stored: StoredStar) -> Star:
     return Star(report, entities=entities, descriptions=descriptions, values=values)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynamic: bool = False) -> None:
-    """Overwrite ``path`` partitioned by ``columns``, rebalanced first.
-
-    The rebalance lets adaptive execution pack small partitions into few
-    files and split a hot partition value across tasks.  With ``dynamic``
-    only the partitions present in ``df`` are replaced.
-    """
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    writer = df.hint("rebalance", *columns).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
-
-
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the newest published version."""
     return StoredStar(spark, root).table(name)

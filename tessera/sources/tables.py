@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import MONEY, colombian_to_decimal
-from tessera.operators.joins import join_small
-
 CARD_REPORT_SCHEMA = (
     "tipoentidad int, codigoentidad bigint, nombreentidad string, fechacorte date, "
     "cod_uca int, nombre_uca string, subcuenta int, descripcion string, "
@@ -19,8 +18,6 @@ REPORT_COLUMNS: tuple[str, ...] = (
 )
 
 EXPORT_LINES_SCHEMA = "archivo string, extraido_en timestamp, linea int, texto string"
-CSV_NULL = "\0"
-"""Stands for an empty field while CSV is read, which keeps it apart from empty text."""
 RISK_ROLES_SCHEMA = "subcuenta bigint, rol string, nota string"
 
 
@@ -43,43 +40,12 @@ def read_risk_roles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RISK_ROLES_SCHEMA).parquet(table_path(folder, "risk_roles"))
 
 
-def ingest_csv(
-    spark: SparkSession,
-    path: str,
-    date_format: str = "dd/MM/yyyy",
-    amounts_in_colombian_notation: bool = False,
-) -> DataFrame:
-    """Load the raw report from CSV files, each with a header of the eleven column names in its own order.
-
-    A quoted field may hold commas, doubled quotes and line breaks, so each
-    file is read by one task, as a stream.  An empty field is NULL and ``""``
-    is empty text.  Every field is read as text and then typed; with ANSI mode
-    on, a bad integer, amount or date, a line with too few or too many fields
-    and a file without a header fail the load instead of silently becoming
-    something else.  ``PERSONA_NATURAL`` stays text for the star build to
-    convert.  When ``amounts_in_colombian_notation`` is set, the two other
-    amounts are converted from '1.234,56' text as well.
-    """
-    reader = spark.read.schema(", ".join(f"f{i} string" for i in range(len(REPORT_COLUMNS))))
-    options = {"header": False, "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": True, "mode": "FAILFAST", "nullValue": CSV_NULL}
-    texts = F.array(*[f"f{i}" for i in range(len(REPORT_COLUMNS))])
-    lines = reader.options(**options).csv(path).select(F.col("_metadata.file_path").alias("file"), texts.alias("texts"))
-
-    names = F.transform("texts", lambda text: F.upper(F.trim(F.regexp_replace(text, "^\ufeff", ""))))
-    is_header = F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(map(str.upper, REPORT_COLUMNS))]), F.lit(False))
-    headers = lines.where(is_header).groupBy("file").agg(F.first(names).alias("names"))
-    data = join_small(lines.where(~is_header), headers, on="file", how="left")
-
-    def text(name: str):
-        place = F.when(F.col("names").isNull(), F.raise_error(F.concat(F.lit("no header in "), "file")).cast("int"))
-        return F.element_at("texts", place.otherwise(F.array_position("names", name.upper()).cast("int")))
-
-    def typed(name: str, kind: str):
-        if name == "fechacorte":
-            return F.to_date(text(name), date_format)
-        if kind == MONEY and amounts_in_colombian_notation:
-            return colombian_to_decimal(text(name))
-        return text(name).cast(kind)
-
-    kinds = (column.split(" ") for column in CARD_REPORT_SCHEMA.split(", "))
-    return data.select(*[typed(name, kind).alias(name) for name, kind in kinds])
+def table_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """Names, sizes and times of the tables' files; rewriting a file changes its row."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(folder, name) for name in tables])
+    return files.select("path", "length", "modificationTime")
+
+
+def table_state(spark: SparkSession, folder: str, *tables: str) -> str:
+    """A name for the present contents of some tables; it changes with any of their files."""
+    return str(table_files(spark, folder, tables).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

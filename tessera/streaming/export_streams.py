@@ -36,15 +36,16 @@ from tessera.operators import merge, risk
 from tessera.operators.joins import join_small, restrict_to
 from tessera.session import checkpointed, new_name, path_exists, stored_path
 from tessera.sources.exports import parse_export_lines
-from tessera.sources.sinks import write_partitioned
 from tessera.sources.tables import (
     CARD_REPORT_SCHEMA,
     EXPORT_LINES_SCHEMA,
     REPORT_COLUMNS,
     read_card_report,
     read_risk_roles,
+    table_files,
     table_path,
 )
+from tessera.sources.writing import write_partitioned
 
 PARSED_SCHEMA = f"{CARD_REPORT_SCHEMA}, extraido_en timestamp, linea int, archivo string"
 PARSED_COLUMNS = [*REPORT_COLUMNS, "extraido_en", "linea", "archivo"]
@@ -251,12 +252,6 @@ def start_export_stream(
     return writer.start()
 
 
-def table_files(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
-    """Names, sizes and times of the tables' files; rewriting a file changes its row."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(folder, name) for name in tables])
-    return files.select("path", "length", "modificationTime")
-
-
 def stream_place(spark: SparkSession, folder: str, job: str, base: Sequence[str] = ()) -> str:
     """Where ``job`` keeps its state for the extracts of ``folder``.
 

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from tessera.sources.tables import CARD_REPORT_SCHEMA, REPORT_COLUMNS, ingest_csv, read_card_report
+from tessera.sources.report_files import csv_records, ingest_csv
+from tessera.sources.tables import CARD_REPORT_SCHEMA, REPORT_COLUMNS, read_card_report
 from tests.conftest import data_root
 
 
@@ -78,3 +79,26 @@ def test_amounts_in_colombian_notation(spark, scratch):
     row = ingest_csv(spark, path, amounts_in_colombian_notation=True).first()
     assert row["nombreentidad"] == "Banco, S.A." and row["persona_natural"] == "1.234,56"
     assert str(row["persona_juridica"]) == "10.00" and str(row["total_tarjetas"]) == "1244.56"
+
+
+@pytest.mark.parametrize("size", [700, 15_000, 40_000])
+def test_one_large_file_is_read_by_several_tasks(spark, scratch, size):
+    day = datetime.date(2025, 12, 31)
+    # Names made up so that quoted line breaks, some longer than a byte range, fall on range borders.
+    names = ["x", "a\nb", '"\n"', "\n\n\n", "a\r\nb", "z" * 300, "\n".join("line" for _ in range(200)), 'q"', None]
+    rows = [(1, i, names[i % len(names)], day, 1, "Visa", 85, "Saldo", "1", None, Decimal(i)) for i in range(400)]
+    path = os.path.join(scratch, "raw_csv")
+    _write_raw_csv(rows, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", f"{size}")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, ingest_csv(spark, path).collect()), key=repr) == sorted(rows, key=repr)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_without_line_breaks_need_no_shuffle(spark, scratch):
+    path = os.path.join(scratch, "raw_csv")
+    _write_raw_csv([(1, 7, "x", datetime.date(2025, 12, 31), 1, "Visa", 85, "Saldo", "1", None, None)], path)
+    records = csv_records(spark, path)
+    assert records.count() == 2 and "Exchange" not in records._jdf.queryExecution().executedPlan().toString()

@@ -1,12 +1,16 @@
 """Risk measures on hand-written institutions, and the market share jobs against brute force."""
 
 import datetime
+import os
 from decimal import Decimal
 
 import pytest
 
 from tessera.operators import risk
-from tessera.sources.tables import CARD_REPORT_SCHEMA, read_card_report, read_risk_roles
+from tessera.operators.merge import merge_report
+from tessera.sources.exports import valid_export_rows
+from tessera.sources.tables import CARD_REPORT_SCHEMA, read_card_report, read_report_exports, read_risk_roles
+from tests.comparison import assert_same_multiset, spark_rows
 
 ROLES = risk.Roles(portfolio=(85,), impairment=(65, 75, 80))
 DAY = datetime.date(2025, 12, 31)
@@ -90,3 +94,16 @@ def test_long_role_table_is_joined_with_the_same_results(spark, sf001):
         a = sorted(map(tuple, job(report, listed).collect()), key=repr)
         b = sorted(map(tuple, job(report, joined).collect()), key=repr)
         assert a == b
+
+
+def test_refresh_sums_only_touched_cutoffs_and_equals_a_rebuild(spark, sf0001, scratch):
+    base, roles = read_card_report(spark, sf0001), risk.load_roles(read_risk_roles(spark, sf0001))
+    rows = valid_export_rows(read_report_exports(spark, sf0001))
+    risk.materialize_risk_index(base, roles, f"{scratch}/kept")
+    places = {name: os.listdir(f"{scratch}/kept_cutoffs/{name}") for name in os.listdir(f"{scratch}/kept_cutoffs") if "=" in name}
+    for _ in range(2):
+        refreshed = spark_rows(risk.refresh_risk_index(base, rows, roles, f"{scratch}/kept"))
+        assert_same_multiset(refreshed, spark_rows(risk.materialize_risk_index(merge_report(base, rows), roles, f"{scratch}/rebuilt")))
+    touched = {f"fechacorte={r[0]}" for r in rows.select("fechacorte").distinct().collect()}
+    same = {name for name, files in places.items() if os.listdir(f"{scratch}/kept_cutoffs/{name}") == files}
+    assert same == set(places) - touched and same and touched
