@@ -16,7 +16,8 @@ one folder.
 
 from __future__ import annotations
 
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,9 +121,15 @@ class StarDraft:
         """Take over the table of the version that readers see now."""
         self.paths[name] = StoredStar(self.spark, self.root).paths[name]
 
+    @cached_property
+    def row_counts(self) -> dict[str, int]:
+        """Rows of each written table, from one job."""
+        parts = [self.spark.read.parquet(path).agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name, path in self.paths.items()]
+        return dict(map(tuple, reduce(DataFrame.unionByName, parts).collect()))
+
     def publish(self, fact_rows: int | None = None) -> StoredStar:
         """Show readers the new tables, all at once, unless the fact has lost rows."""
-        counts = {name: self.spark.read.parquet(path).count() for name, path in self.paths.items()}  # from the files' footers
+        counts = self.row_counts
         if fact_rows is not None and counts[FACT] != fact_rows:
             raise RuntimeError(f"fact has {counts[FACT]} rows but the report has {fact_rows}")
         last = StoredStar(self.spark, self.root).version if path_exists(self.spark, _log(self.root)) else 0
@@ -145,10 +152,11 @@ def publish_star(star: Star, report: DataFrame, root: str) -> DataFrame:
     if problems:
         raise PublishRefused("; ".join(problems))
     draft = StarDraft(report.sparkSession, root)
-    for name, frame in star.tables().items():
-        draft.write(name, frame)
-    written = report.sparkSession.read.parquet(draft.paths[FACT]).count()
-    return draft.publish(written if written == star.values.rows else report.count()).counts()
+    tables = star.tables()
+    with ThreadPoolExecutor(len(tables)) as pool:  # the dimensions are small and need not wait for the fact
+        list(pool.map(draft.write, tables.keys(), tables.values()))
+    counted = draft.row_counts[FACT] == star.values.rows
+    return draft.publish(star.values.rows if counted else report.count()).counts()
 
 
 def update_published_star(report: DataFrame, root: str) -> DataFrame:
