@@ -49,7 +49,8 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", primes
 
 
 def _with_keeper(prints: DataFrame, groups: DataFrame, by: list[str], key: str) -> DataFrame:
-    joined = prints.join(groups, by)
+    # Stored first, so that Spark can split the join where one text has many copies.
+    joined = prints.join(checkpointed(groups), by)
     kept = F.col("key").eqNullSafe(F.col("keep_id"))
     return joined.select(F.col("key").alias(key), "keep_id", "group_size", kept.alias("kept"), "n_bytes", "text_sha256")
 

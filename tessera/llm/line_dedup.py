@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 3) -> DataFrame:
     """``docs`` without the lines that repeat an earlier passage of ``window`` lines or more.
@@ -19,26 +21,28 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``removed_lines`` their number (replacing a column of that name).  NULL
     texts stay NULL, texts shorter than ``window`` lines stay as they are, and
     a text of which nothing is left becomes empty.  Rows with one key and one
-    text are one document and keep the same lines; a NULL key sorts first.
+    text are one document and keep the same lines; different texts under one key,
+    or without a key, are documents of their own.  A NULL key sorts first.
     """
-    runs = _runs(docs.select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")), window)
+    text_hash = F.xxhash64(text)
+    runs = _runs(docs.select(F.struct(F.col(key).alias("key"), text_hash.alias("text")).alias("doc"), F.split(text, "\n").alias("lines")), window)
     first = runs.groupBy("hash_a", "hash_b").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
-    later = runs.join(first.where("n > 1"), ["hash_a", "hash_b"]).where(
-        ~(F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("at") == F.col("first.at")))
-    )
+    # Stored first, so that Spark can split the join where a passage holds many of the rows.
+    later = runs.join(checkpointed(first.where("n > 1").drop("n")), ["hash_a", "hash_b"]).where("doc <> first.doc or at <> first.at")
     beyond_first = F.greatest("at", F.col("first.at") + window)
     covered = later.select(
         "doc",
-        F.when(F.col("doc").eqNullSafe(F.col("first.doc")), beyond_first).otherwise(F.col("at")).alias("start"),
+        F.when(F.col("doc") == F.col("first.doc"), beyond_first).otherwise(F.col("at")).alias("start"),
         (F.col("at") + window).alias("end"),
     )
-    cuts = _merged(covered)
+    found = _merged(covered)
 
     own = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() != "removed_lines"])
-    joined = own.join(cuts, own[key].eqNullSafe(cuts["doc"]), "left")
+    cuts = found["cuts"]
+    joined = own.join(found, F.struct(own[key].alias("key"), F.xxhash64(own[text]).alias("text")) == found["doc"], "left")
     result = {c: own[f"`{c}`"] for c in own.columns}
-    result[text] = F.when(F.col("cuts").isNull(), own[text]).otherwise(_without(F.split(own[text], "\n"), F.col("cuts")))
-    removed = F.aggregate("cuts", F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
+    result[text] = F.when(cuts.isNull(), own[text]).otherwise(_without(F.split(own[text], "\n"), cuts))
+    removed = F.aggregate(cuts, F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
     return joined.select(*[v.alias(c) for c, v in result.items()], F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 

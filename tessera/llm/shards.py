@@ -19,7 +19,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """
     scores = []
     for shard, weight in enumerate(weights):
-        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
         scores.append(F.struct((F.lit(-float(weight)) / F.ln(unit)).alias("score"), F.lit(shard).alias("shard")))
     return F.array_max(F.array(*scores))["shard"]
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import join_small
+from tessera.session import checkpointed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,14 +55,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     best = matched.groupBy("url").agg(F.min(F.struct("order", "rule", "verdict")).alias("best"))
 
     own = pages.select(*[pages[f"`{c}`"] for c in pages.columns if c.lower() not in {"host", "path", "rule", "verdict"} or c == url])
-    joined = own.join(best.withColumnRenamed("url", "_best_url"), own[url] == F.col("_best_url"), "left")
+    # Stored first, so that Spark can split the join where one URL holds many of the rows.
+    judged = checkpointed(best.select("url", "best.rule", "best.verdict"))
+    joined = own.join(judged, own[url] == judged["url"], "left")
     kept = [own[f"`{c}`"] for c in own.columns]
     return joined.select(
         *kept,
         host_of(own[url]).alias("host"),
         path_of(own[url]).alias("path"),
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        judged["rule"],
+        F.coalesce(judged["verdict"], F.lit(default)).alias("verdict"),
     )
 
 

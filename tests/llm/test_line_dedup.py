@@ -33,3 +33,11 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc\nd"), (2, "a\nb\nc")], "doc_id int, text string")
     assert sorted((r.doc_id or 0, r.text) for r in drop_repeated_lines(docs).collect()) == [(0, "a\nb\nc\nd"), (1, ""), (1, ""), (2, "")]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_texts_under_one_key_or_none_are_documents_of_their_own(spark):
+    rows = [(1, "a\nb\nc\nd"), (1, "x\ny\nz"), (None, "a\nb\nc"), (None, "p\nq\nr\ns"), (None, "a\nb\nc\nd\ne"), (2, "x\ny\nz\n1")]
+    docs = spark.createDataFrame([(*r, "c", "d") for r in rows], "doc_id int, text string, cuts string, doc string")
+    found = drop_repeated_lines(docs).collect()
+    lines = [line for r in found for line in r.text.split("\n") if line]
+    assert sorted(lines) == sorted("abcdexyz1pqrs") and all(r.cuts == "c" and r.doc == "d" for r in found)
