@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -22,9 +23,13 @@ IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "t
 """Elements that a head can hold; any other one ends it, since its end tag may be left out."""
 WITHOUT_END = set("area base br col embed hr img input link meta param source track wbr".split())
 PATH_SIZE, WORD_SIZE = 256, 32
+PATH_NAMES = 100
+"""Innermost tags and classes that a block's path holds at most."""
 HIDDEN = 16
 TRAINING_PAGES = 900
 """Made-up pages that the network is trained on."""
+UNFAMILIAR = 0.4
+"""Share of them whose class names mean nothing."""
 
 
 class Blocks(HTMLParser):
@@ -33,7 +38,8 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[tuple[str, ...], str, float]] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, tuple[str, ...]]] = []  # each open element with the path down to it
+        self.names = Counter()
         self.pieces: list[str] = []
         self.silent = self.links = self.linked = 0
 
@@ -52,7 +58,10 @@ class Blocks(HTMLParser):
         if tag in WITHOUT_END:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        self.open.append((tag, (tag, *("." + w for w in re.findall("[a-z]+", named.lower())))))
+        path = self.open[-1][1] if self.open else ()
+        deeper = joined(path, (tag, *("." + w for w in re.findall("[a-z]+", named.lower()))))
+        self.open.append((tag, path if deeper == path else deeper))
+        self.names[tag] += 1
         self.silent += tag in WITHOUT_TEXT
 
     def handle_endtag(self, tag):
@@ -60,12 +69,13 @@ class Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         if tag not in INLINE:
             self.flush()
-            if any(name == tag for name, _ in self.open):
+            if self.names[tag]:
                 self.leave(tag)
 
     def leave(self, tag: str) -> None:
         while self.open:
             name, _ = self.open.pop()
+            self.names[name] -= 1
             self.silent -= name in WITHOUT_TEXT
             if name == tag:
                 break
@@ -84,10 +94,15 @@ class Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.found.append((tuple(x for _, names in self.open for x in names), text, min(1.0, self.linked / len(text))))
+            self.found.append((self.open[-1][1] if self.open else (), text, min(1.0, self.linked / len(text))))
         self.pieces, self.linked, self.links = [], 0, 0
 
 
+def joined(path: tuple[str, ...], names: tuple[str, ...]) -> tuple[str, ...]:
+    """A path with one more element; tags and classes that return move to its end, so it stays short however deep a page nests."""
+    return tuple(dict.fromkeys((*reversed(names), *reversed(path))))[:PATH_NAMES][::-1]
+
+
 def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, float]]:
     parser = Blocks()
     parser.feed(html)
@@ -108,28 +123,40 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return vector
 
 
-def vectors(pages: list[list[tuple[tuple[str, ...], str, float]]]) -> np.ndarray:
-    """Tag path, hashed words, length, links and sentence marks of each block, and its surroundings' share of the page."""
+def features(pages: list[list[tuple[tuple[str, ...], str, float]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the network reads: the vectors of the distinct tag paths, each block's path, and the rest of each block's vector.
+
+    The rest is its hashed words, length, links and sentence marks, and its surroundings' share of the page.
+    """
     blocks = [block for page in pages for block in page]
     data, offsets = texts.utf8(pa.array([text for _, text, _ in blocks], pa.string()))
     words, counts = texts.word_hashes(data, offsets)
     slot = np.repeat(np.arange(len(blocks)), counts) * WORD_SIZE + (words % np.uint64(WORD_SIZE)).astype(np.int64)
-    hashed = np.bincount(slot, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE) / np.maximum(1, counts)[:, None]
+    hashed = np.bincount(slot, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE).astype(np.float32) / np.maximum(1, counts)[:, None].astype(np.float32)
     marks = np.diff(np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(b".,;:!?", np.uint8)))))[offsets])
-    more = np.stack([np.minimum(1.25, np.log1p(counts) / 4), np.array([link for _, _, link in blocks]), np.minimum(1, marks / 5), *_shares(pages, counts)], axis=1)
-    return np.hstack([np.array([_path_vector(path) for path, _, _ in blocks]), hashed, more]).astype(np.float32)
+    numbers: dict[tuple[str, ...], int] = {}
+    own = np.fromiter((numbers.setdefault(path, len(numbers)) for path, _, _ in blocks), np.int64, len(blocks))
+    links = np.fromiter((link for _, _, link in blocks), np.float32, len(blocks))
+    more = np.stack([np.minimum(1.25, np.log1p(counts) / 4), links, np.minimum(1, marks / 5), *_shares(pages, counts, own, list(numbers))], axis=1)
+    return np.array([_path_vector(path) for path in numbers], np.float32).reshape(-1, PATH_SIZE), own, np.hstack([hashed, more.astype(np.float32)])
+
+
+def vectors(pages: list[list[tuple[tuple[str, ...], str, float]]]) -> np.ndarray:
+    """The whole vector of each block."""
+    paths, own, rest = features(pages)
+    return np.hstack([paths[own], rest])
 
 
-def _shares(pages: list, counts: np.ndarray) -> list[np.ndarray]:
+def _shares(pages: list, counts: np.ndarray, own: np.ndarray, paths: list[tuple[str, ...]]) -> list[np.ndarray]:
     """Share of a page's words that stand under the same path as each block, and under the same parent."""
-    paths = [[(i, path), (i, path[:-1])] for i, page in enumerate(pages) for path, _, _ in page]
-    totals = np.bincount(np.repeat(np.arange(len(pages)), [len(p) for p in pages]), counts, len(pages))
+    page = np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    totals = np.maximum(1, np.bincount(page, counts, len(pages)))
+    parents: dict[tuple[str, ...], int] = {}
+    above = np.array([parents.setdefault(path[:-1], len(parents)) for path in paths], np.int64)
     shares = []
-    for level in range(2):
-        held: dict[tuple, int] = {}
-        for path, n in zip(paths, counts.tolist(), strict=True):
-            held[path[level]] = held.get(path[level], 0) + n
-        shares.append(np.array([held[path[level]] / max(1, totals[path[level][0]]) for path in paths]))
+    for place in (own, above[own] if len(own) else own):
+        _, group = np.unique(page * (len(paths) + 1) + place, return_inverse=True)
+        shares.append(np.bincount(group, counts)[group] / totals[page] if len(own) else np.zeros(0))
     return shares
 
 
@@ -145,6 +172,18 @@ class Lstm:
         self.weights = [scale(size, 4 * HIDDEN), scale(HIDDEN, 4 * HIDDEN), np.zeros(4 * HIDDEN, np.float32)]
         self.weights[2][HIDDEN : 2 * HIDDEN] = 1  # remember by default
 
+    def read(self, projected: np.ndarray, starts: np.ndarray, active: np.ndarray) -> np.ndarray:
+        """The outputs for inputs already multiplied by the weights; nothing is kept for training."""
+        out = np.zeros((len(projected), HIDDEN), np.float32)
+        h = c = np.zeros((len(starts), HIDDEN), np.float32)
+        for t, n in enumerate(active):
+            at = starts[:n] + t
+            z = projected[at] + h[:n] @ self.weights[1]
+            take, keep, show = np.split(_sigmoid(z[:, : 3 * HIDDEN]), 3, axis=1)
+            c = keep * c[:n] + take * np.tanh(z[:, 3 * HIDDEN :])
+            out[at] = h = show * np.tanh(c)
+        return out
+
     def forward(self, x: np.ndarray, starts: np.ndarray, active: np.ndarray) -> np.ndarray:
         projected = x @ self.weights[0] + self.weights[2]
         out, cells = np.zeros((2, len(x), HIDDEN), np.float32)
@@ -192,15 +231,33 @@ class BlockLabeller:
 
     def score(self, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How likely each block is main text; ``lengths`` has the number of blocks of each page."""
-        starts = np.cumsum(lengths) - lengths
-        order = np.argsort(-lengths, kind="stable")
-        active = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(1, lengths.max(initial=0) + 1))
-        self.mirror = np.repeat(2 * starts + lengths - 1, lengths) - np.arange(len(x))
+        starts, order, active, self.mirror = self.layout(lengths)
         ahead = self.ways[0].forward(x, starts[order], active)
         back = self.ways[1].forward(x[self.mirror], starts[order], active)[self.mirror]
         self.both = np.hstack([ahead, back])
         return _sigmoid(self.both @ self.top[0] + self.top[1])
 
+    @staticmethod
+    def layout(lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where pages start, their order by length, how many reach each step, and each block's place read backwards."""
+        starts = np.cumsum(lengths) - lengths
+        active = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(1, lengths.max(initial=0) + 1))
+        mirror = np.repeat(2 * starts + lengths - 1, lengths) - np.arange(lengths.sum())
+        return starts, np.argsort(-lengths, kind="stable"), active, mirror
+
+    def main_text(self, pages: list[list[tuple[tuple[str, ...], str, float]]]) -> np.ndarray:
+        """Which blocks are main text, in memory of about half a kilobyte a block."""
+        starts, order, active, mirror = self.layout(np.array([len(blocks) for blocks in pages]))
+        paths, own, rest = features(pages)
+        total = np.full(len(own), self.top[1][0], np.float32)
+        for i, way in enumerate(self.ways):
+            by_path = paths @ way.weights[0][:PATH_SIZE] + way.weights[2]
+            at = mirror if i else slice(None)
+            projected = rest[at] @ way.weights[0][PATH_SIZE:]
+            projected += by_path[own[at]]
+            total += (way.read(projected, starts[order], active) @ self.top[0][i * HIDDEN : (i + 1) * HIDDEN])[at]
+        return total > 0
+
     def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 20, at_once: int = 40) -> BlockLabeller:
         """Train on pages of block vectors and labels by Adam."""
         rng = np.random.default_rng(2)
@@ -236,24 +293,42 @@ ASIDE = [
 COMMENTS = ["section .comments", "div .comments", "ol .comment .list", "div .comment", "div .discussion", "section .responses", "div .disqus .thread", "div .reader .comments"]
 EDGES = {"header": ["header", "div .header", "div .masthead", "div .banner"], "footer": ["footer", "div .footer", "div .copyright", "div .legal .footer"]}
 
+SECTIONS = {"article", "aside", "footer", "header", "main", "nav", "section"}
+
 KNOWN_CLASSES = {x for options in (MAIN, MENU, ASIDE, COMMENTS, *EDGES.values()) for path in options for x in path.split() if x[0] == "."}
 """Class names that the training pages use; the network has learned nothing about others and does not see them."""
 
 
-def made_up_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
-    """Blocks of an invented page, and which of them are its article."""
+def made_up_page(rng: np.random.Generator, unfamiliar: float = 0.0) -> tuple[list, np.ndarray]:
+    """Blocks of an invented page, and which of them are its article.
+
+    With the probability ``unfamiliar`` the page's classes get names that mean
+    nothing, and mostly its sectioning tags are plain too, so that the network
+    learns to go by place, length, links and shares of the text as well.
+    """
+    strange = rng.random() < unfamiliar
+    plain = strange and rng.random() < 0.7
+    renamed: dict[str, str] = {}
+
+    def disguise(names):
+        if not strange:
+            return names
+        named = [x if x[0] == "." or not plain or x not in SECTIONS else "div" for x in names]
+        if plain and not any(x[0] == "." for x in names):
+            named.append("." + "".join(names))
+        return [renamed.setdefault(x, f".{x[1:]}zq") if x[0] == "." else x for x in named]
+
     blocks, labels = [], []
     known = ["".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 9))) for _ in range(300)]
     usual = 1 / np.arange(1, 301)  # a few words make up much of any text
     wrap = [[], ["div"], ["div", ".wrapper"], ["div", ".page", ".container"]][rng.integers(4)]
-    pick = lambda options: options[rng.integers(len(options))].replace("#", "").split()
-
+    pick = lambda options: disguise(options[rng.integers(len(options))].replace("#", "").split())
 
     def add(path, tag, low, high, main, link=0.0):
         words = rng.choice(known, int(np.exp(rng.uniform(np.log(low), np.log(high + 1)))), p=usual / usual.sum())
         ends = "." if rng.random() < (0.9 if main or high > 20 else 0.3) else ""
         text = " ".join(w + ("," if rng.random() < 0.06 and high > 20 else "." if rng.random() < 0.08 and high > 20 else "") for w in words) + ends
-        blocks.append((("html", "body", *wrap, *path, *tag.split()), text, float(link)))
+        blocks.append((joined((), ("html", "body", *wrap, *path, *tag.split())), text, float(link)))
         labels.append(main)
 
     def extra(path=()):
@@ -292,7 +367,7 @@ def made_up_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
 def train_labeller(pages: int = TRAINING_PAGES, seed: int = 3) -> BlockLabeller:
     """A labeller trained on ``pages`` made-up pages, the same on every run."""
     rng = np.random.default_rng(seed)
-    made = [made_up_page(rng) for _ in range(pages)]
+    made = [made_up_page(rng, UNFAMILIAR) for _ in range(pages)]
     return BlockLabeller().fit([(vectors([blocks]), labels) for blocks, labels in made])
 
 
@@ -318,7 +393,7 @@ def extract_text(pages: DataFrame, labeller: BlockLabeller, html: str = "html",
                 found = [blocks_of(page or "") for page in piece.column(len(carried)).to_pylist()]
                 lengths = np.array([len(blocks) for blocks in found])
                 every = [block for blocks in found for block in blocks]
-                main = table.value.score(vectors(found), lengths) > 0.5 if every else np.zeros(0, bool)
+                main = table.value.main_text(found) if every else np.zeros(0, bool)
                 ends = np.cumsum(lengths)
                 joined = ["\n\n".join(every[i][1] for i in range(a, b) if main[i]) for a, b in zip(ends - lengths, ends, strict=True)]
                 sizes = pa.array([len(text) for text in joined], pa.int64())

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,30 @@ def test_a_head_without_end_tag_ends_where_the_body_begins(spark, labeller):
     open_head = PAGE.replace("</head>", "")
     assert blocks_of(open_head) == blocks_of(PAGE)
     assert extract_text(spark.createDataFrame([(1, open_head)], "page_id int, html string"), labeller).first().text == TEXT
+
+
+NEWS = "The council voted on Tuesday to widen the old bridge, which carries most of the traffic into town. "
+# An invented page whose class names say nothing.
+PLAIN = f"""<html><body><div class="zork"><a href=/>Start</a></div><div class="plim"><ul><li><a href=/a>World</a><li><a href=/b>Sport</a><li><a href=/c>Money</a></ul></div>
+<div class="blorb"><h1>Bridge to be widened</h1><p>{NEWS * 3}</p><p>{NEWS * 2}</p><h2>What comes next</h2><p>{NEWS * 4}</p><p>{NEWS}</p></div>
+<div class="quib"><ul><li><a href=/1>Ten cakes to bake this week</a><li><a href=/2>Rain is on its way</a></ul></div>
+<div class="replies"><h3>3 replies</h3><p>Anna: I drive there every day and it is awful.</p><p>Ben: About time!</p></div>
+<div class="fin"><p>&copy; 2026 The Town Post. All rights reserved.</p></div></body></html>"""
+
+
+def test_pages_with_unfamiliar_names(labeller):
+    rng = np.random.default_rng(78)
+    pages = [made_up_page(rng, unfamiliar=1) for _ in range(100)]
+    assert (labeller.main_text([b for b, _ in pages]) == np.concatenate([y for _, y in pages])).mean() > 0.9
+    blocks = blocks_of(PLAIN)
+    kept = [text for (_, text, _), main in zip(blocks, labeller.main_text([blocks]), strict=True) if main]
+    assert kept == ["Bridge to be widened", *((NEWS * n).strip() for n in (3, 2)), "What comes next", *((NEWS * n).strip() for n in (4, 1))]
+
+
+def test_deep_pages_take_little_memory(labeller):
+    tracemalloc.start()
+    blocks = blocks_of("<div><section>a" * 20_000 + "</b></p>" * 20_000)
+    assert len(blocks) == 20_000 and len(labeller.main_text([blocks])) == 20_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
