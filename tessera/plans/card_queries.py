@@ -51,13 +51,13 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return build_star(_report(spark, folder))
 
 
-def star_place(spark: SparkSession, folder: str) -> str:
+def _star_place(spark: SparkSession, folder: str) -> str:
     """Where the one stored star of a source folder is, which all jobs publish to and read."""
     return stored_path(spark, "star", folder)
 
 
 def _published_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.StoredStar(spark, star_place(spark, folder)).fact.select(*FACT_COLUMNS)
+    return sinks.StoredStar(spark, _star_place(spark, folder)).fact.select(*FACT_COLUMNS)
 
 
 # Star and dimensions
@@ -66,7 +66,7 @@ def _published_fact(spark: SparkSession, folder: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star built from the report and return the fact as read back."""
     report = _report(spark, folder)
-    sinks.publish_star(build_star(report), report, star_place(spark, folder))
+    sinks.publish_star(build_star(report), report, _star_place(spark, folder))
     return _published_fact(spark, folder)
 
 
@@ -279,13 +279,13 @@ def stage_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
 def publish_star(spark: SparkSession, folder: str) -> DataFrame:
     """Check, then write the seven star tables; return each one's row count as read back."""
     report = _report(spark, folder)
-    return sinks.publish_star(build_star(report), report, star_place(spark, folder))
+    return sinks.publish_star(build_star(report), report, _star_place(spark, folder))
 
 
 def published_year_end_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star, then list its lines of labels containing 'cartera' at the last cut-off of 2025, reading only that cut-off."""
     publish_star(spark, folder)
-    return explore.year_end_detail(sinks.StoredStar(spark, star_place(spark, folder)).tables(), SNAPSHOT_PATTERN, DETAIL_YEAR)
+    return explore.year_end_detail(sinks.StoredStar(spark, _star_place(spark, folder)).tables(), SNAPSHOT_PATTERN, DETAIL_YEAR)
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,13 +369,13 @@ def merge_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and republish the star from the merged report; return the new fact."""
     merged = _merged(spark, folder, "star_delivery")
-    sinks.publish_star(build_star(merged), merged, star_place(spark, folder))
+    sinks.publish_star(build_star(merged), merged, _star_place(spark, folder))
     return _published_fact(spark, folder)
 
 
 def update_star_in_place(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the published star up to date after a delivery, keeping every surrogate key; return the new fact."""
-    report, root = _report(spark, folder), star_place(spark, folder)
+    report, root = _report(spark, folder), _star_place(spark, folder)
     sinks.publish_star(build_star(report), report, root)
     sinks.update_published_star(_merged(spark, folder, "update_delivery"), root)
     return _published_fact(spark, folder)
