@@ -222,16 +222,3 @@ def multiset_difference(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
         F.sum(F.greatest(F.col("_p") - F.col("_r"), F.lit(0))).cast("long").alias("only_published"),
         F.sum(F.greatest(F.col("_r") - F.col("_p"), F.lit(0))).cast("long").alias("only_rebuilt"),
     ).select(F.coalesce("only_published", F.lit(0)).alias("only_published"), F.coalesce("only_rebuilt", F.lit(0)).alias("only_rebuilt"))
-
-
-def dry_run_diff(published: Star, rebuilt: Star) -> DataFrame:
-    """Per star table, rows only in the published star and only in the rebuilt one; writes nothing."""
-    parts = []
-    rebuilt_tables = rebuilt.tables()
-    for name, frame in published.tables().items():
-        diff = multiset_difference(frame, rebuilt_tables[name].select(*frame.columns))
-        parts.append(diff.select(F.lit(name).alias("table_name"), "only_published", "only_rebuilt"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result

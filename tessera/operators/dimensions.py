@@ -8,6 +8,7 @@ for a given set of values and never depend on row order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, month_name_es, weekday_name_es
 from tessera.operators.joins import join_small
-from tessera.operators.ordering import number_in_order
+from tessera.operators.ordering import Numbered, number_in_order
 from tessera.session import checkpointed
 from tessera.vocabulary import ENTITY_TYPES, METRICS
 
@@ -119,7 +120,9 @@ class ReportValues(NamedTuple):
     broken: dict[str, int]
 
 
-def report_values(report: DataFrame, rules: dict[str, Column]) -> ReportValues:
+def report_values(
+    report: DataFrame, rules: dict[str, Column], number: Callable[[DataFrame, list[str], str], Numbered] = number_in_order
+) -> ReportValues:
     """Every dimension's values from one scan and one numbering pass.
 
     (dimension, value) pairs are numbered together, dimension first, so each
@@ -134,7 +137,7 @@ def report_values(report: DataFrame, rules: dict[str, Column]) -> ReportValues:
     kinds = (("nombreentidad", no_code), ("descripcion", no_code), ("nombre_uca", F.col("cod_uca")), (nothing, F.unix_date("fechacorte")))
     values = [F.struct(F.lit(i).alias("_dim"), (F.col(v) if isinstance(v, str) else v).alias("_value"), code.alias("_code")) for i, (v, code) in enumerate(kinds)]
     pairs = report.select(F.explode(F.array(*values)).alias("_p")).select("_p.*")
-    numbered = number_in_order(pairs, ["_dim", "_value", "_code"], "_position")
+    numbered = number(pairs, ["_dim", "_value", "_code"], "_position")
     starts = {r["_dim"]: (r["first"], r["rows"]) for r in numbered.frame.groupBy("_dim").agg(
         F.min("_position").alias("first"), F.count("*").alias("rows")
     ).collect()}  # one row per dimension

@@ -10,7 +10,8 @@ row order, repeats or the input's partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,30 @@ def number_in_order(
     return Numbered(numbered, running)
 
 
+BOUNDS = 127
+
+
+def number_by_bounds(values: DataFrame, columns: Sequence[str], key: str) -> Numbered:
+    """``number_in_order`` for distinct ``values`` without storing anything.
+
+    A sample of the values, those with the least hashes, divides them into
+    ranges that are counted and then numbered each on its own.  Which range a
+    value falls in depends on the value alone, so the numbers stay the same
+    when Spark computes some of them again.  The values are read several times.
+    """
+    columns = list(columns)
+    place = F.struct(*[part for c in columns for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])  # NULLs last
+    sample = values.select(place.alias("bound")).orderBy(F.xxhash64("bound"), "bound").limit(BOUNDS)
+    bounds, kind = sample.agg(F.to_json(F.collect_list("bound"))).first()[0], sample.agg(F.collect_list("bound")).schema[0].dataType
+    passed = F.size(F.filter(F.from_json(F.lit(bounds), kind), lambda bound: bound <= place))
+    ranged = values.select(*columns, passed.alias(_PART))
+    sizes = {row[_PART]: row["count"] for row in ranged.groupBy(_PART).count().collect()}  # one row per range
+    offsets = [0, *accumulate(sizes.get(part, 0) for part in range(BOUNDS + 1))]
+    local = F.row_number().over(Window.partitionBy(_PART).orderBy(*_order(columns, False)))
+    offset = F.get(F.array(*[F.lit(n) for n in offsets]), F.col(_PART))
+    return Numbered(ranged.withColumn(_LOCAL, local).select(*columns, (offset + F.col(_LOCAL)).cast("int").alias(key)), offsets[-1])
+
+
 def dense_rank(
     df: DataFrame,
     value: str,

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import colombian_to_decimal
-from tessera.operators import audit, explore, history, merge, outlook, risk
+from tessera.operators import audit, dry_run, explore, history, merge, outlook, risk
 from tessera.operators.dimensions import dim_date as build_dim_date
 from tessera.operators.dimensions import dim_description as build_dim_description
 from tessera.operators.dimensions import dim_entity as build_dim_entity
 from tessera.operators.dimensions import dim_franchise as build_dim_franchise
 from tessera.operators.star import FACT_COLUMNS, Star, build_star, conform
-from tessera.session import checkpointed, path_exists, stored_path
+from tessera.session import path_exists, stored_path
 from tessera.sources import sinks
 from tessera.sources.exports import parse_export_lines, rejections_by_rule, valid_export_rows
 from tessera.sources.report_files import ingest_csv
@@ -391,14 +391,8 @@ def refresh_risk_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dry_run_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the star of the report with the star of the merged report; publishes nothing.
-
-    Only the extract rows and the dimensions are checkpointed; the merged
-    report is never stored.
-    """
-    report = _report(spark, folder)
-    staged = checkpointed(valid_export_rows(read_report_exports(spark, folder)))
-    return audit.dry_run_diff(build_star(report), build_star(merge.merge_report(report, staged)))
+    """Compare the star of the report with the star of the merged report, writing nothing."""
+    return dry_run.dry_run_diff(_report(spark, folder), valid_export_rows(read_report_exports(spark, folder)))
 
 
 def report_history(spark: SparkSession, folder: str) -> DataFrame:

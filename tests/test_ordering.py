@@ -3,7 +3,7 @@
 import random
 
 
-from tessera.operators.ordering import dense_rank, number_in_order
+from tessera.operators.ordering import dense_rank, number_by_bounds, number_in_order
 
 
 def test_number_in_order_matches_sorted_distinct(spark):
@@ -29,6 +29,16 @@ def test_keys_ignore_row_order_and_partitioning(spark):
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
 
 
+def test_numbering_without_storing_equals_numbering_in_order(spark):
+    rng = random.Random(8)
+    pick = lambda: rng.choice([None, "", "a", "Z", "ñ", "\U0001f600", "zz"])
+    rows = [(rng.choice([None, 1, 2]), pick() if rng.random() < 0.1 else f"{pick()}{rng.randrange(400)}") for _ in range(3000)]
+    for df in (spark.createDataFrame(rows, "n int, v string"), spark.createDataFrame(rows[:1], "n int, v string"), spark.createDataFrame([], "n int, v string")):
+        expected, got = number_in_order(df, ["n", "v"], "k"), number_by_bounds(df.distinct(), ["n", "v"], "k")
+        assert got.rows == expected.rows
+        assert set(map(tuple, got.frame.collect())) == set(map(tuple, expected.frame.collect()))
+
+
 def _brute_dense_rank(rows):
     """Dense rank of value descending within group; NULL value gets NULL."""
     out = []
