@@ -71,3 +71,16 @@ def test_long_chains_are_connected(spark):
     random.Random(4).shuffle(edges)
     roots = {r.node: r.root for r in connect(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert roots == {**dict.fromkeys(range(61), 0), **dict.fromkeys((100, 101, 102), 100)}
+
+
+@pytest.mark.parametrize("shared", [0, 60])
+def test_pairs_just_at_the_threshold_are_found_with_the_default_recall(spark, shared):
+    """Of 100 sequences, each pair shares exactly 80; with ``shared``, all texts begin with one long notice, so that buckets are split."""
+    pairs, notice = 2000, [f"n{i}" for i in range(shared)]
+    docs = []
+    for pair in range(pairs):
+        common = notice + [f"c{pair}x{i}" for i in range(84 - shared)]
+        docs += [(2 * pair + side, " ".join(common + [f"{side}e{pair}x{i}" for i in range(10)])) for side in (0, 1)]
+    assert len(sequences(docs[0][1]) & sequences(docs[1][1])) * 10 == 8 * len(sequences(docs[0][1]) | sequences(docs[1][1]))
+    found = link_similar(spark.createDataFrame(docs, "doc_id int, text string").repartition(8)).where("n_links = 1 and class_id = doc_id - doc_id % 2")
+    assert found.count() >= 2 * pairs * 0.999
