@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,13 @@ from tessera.session import checkpointed
 
 LENGTH = 200
 """Bytes of the shortest string that is removed when it repeats."""
-GRAM = 40
-"""Bytes hashed to choose the cover sample; each string of LENGTH bytes holds a sampled position."""
-CELL = 32
-"""Neighbouring suffixes that are settled together where their surroundings agree."""
+PERIOD = 133
+COVER = 0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109
+"""A difference cover: every distance is, modulo PERIOD, the difference of two of these numbers."""
 
 
 def remove_repeated_strings(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM, cell: int = CELL
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, period: int = PERIOD, cover: Sequence[int] = COVER
 ) -> DataFrame:
     """One row per document: ``key``, kept (the remaining bytes), n_bytes, n_removed and n_spans.
 
@@ -32,13 +32,13 @@ def remove_repeated_strings(
 
     The suffixes of the corpus are sorted bucket by bucket, so that one task
     holds one bucket at a time, and only as far as ``length`` bytes.  Suffixes
-    are named by hashes of their first bytes.  A sample of positions, chosen by
-    the text around them, covers every string of ``length`` bytes, at the same
-    place in each copy.  Neighbouring suffixes under one sampled position form
-    a cell.  A first sort compares what all suffixes of a cell share and what
-    they span: cells with nothing in common with any other are done, and so
-    are cells whose whole span repeats.  Only cells with ties between unequal
-    spans are sorted suffix by suffix.
+    are named by hashes of their first bytes.  First come those that start at
+    the places of the difference cover, a small part of all: wherever two equal
+    strings of ``length`` bytes stand, some place of the cover lies in both at
+    the same distance from their starts, less than ``period``.  So a cover
+    suffix that is alone with its first bytes settles the strings around it,
+    and so does one whose surroundings repeat as a whole.  Only the suffixes
+    around the remaining ties are sorted themselves.
 
     A text block sends each distinct hash once and gets one bit back for it, so
     a string with any number of copies weighs no more than one per block.
@@ -47,7 +47,9 @@ def remove_repeated_strings(
     must come in the same order each time, as from a stored table.
     """
     spark = docs.sparkSession
-    size = length, gram, cell
+    if period >= length or len({(a - b) % period for a in cover for b in cover}) < period:
+        raise ValueError("the cover must have all differences modulo a period shorter than the strings")
+    size = length, period, tuple(cover)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
     source = docs.select(F.col(text).alias("text"), F.col(key).alias("key"))
@@ -73,55 +75,32 @@ def remove_repeated_strings(
 
 
 class Suffixes:
-    """The suffixes of a block of texts, and their cells."""
+    """The suffixes of a block of texts, and the cells of those around each place of the cover."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: tuple[int, int, int]):
-        self.length, gram, cell = size
-        self.data, self.offsets = data, offsets
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: tuple[int, int, tuple[int, ...]]):
+        self.length, period, cover = size
         self.sums = texts.prefix_sums(data)
-        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        starts = np.flatnonzero(left >= self.length)
-        self.first = self.last = self.high = np.zeros(0, np.int64)
-        self.shared = self.spanned = np.zeros(0, np.uint64)
-        self.span_start = self.span_end = self.first
-        if not len(starts):
-            return
-        sampled = self._sample(gram)[starts]
-        place = (sampled - starts) // cell
-        new = np.append(True, (np.diff(sampled) != 0) | (np.diff(place) != 0) | (np.diff(starts) != 1))
-        at = np.flatnonzero(new)
-        self.first, self.last = starts[at], starts[np.append(at[1:], len(starts)) - 1]
-        high = self.high = sampled[at] - place[at] * cell
-        low = high - cell + 1
-        own = np.searchsorted(offsets, self.first, side="right") - 1
-        self.span_start, self.span_end = np.maximum(low, offsets[own]), np.minimum(high + self.length, offsets[own + 1])
+        covered = np.zeros(period, bool)
+        covered[list(cover)] = True
+        begins, ends = np.repeat(offsets[:-1], np.diff(offsets)), np.repeat(offsets[1:], np.diff(offsets))
+        at = np.flatnonzero(covered[(np.arange(len(data)) - begins) % period])
+        low, begins, ends = at - period + 1, begins[at], ends[at]
+        some = np.maximum(low, begins) <= np.minimum(at, ends - self.length)  # a whole string lies around the place
+        high, low, begins, ends = at[some], low[some], begins[some], ends[some]
+        self.high = high
+        self.first, self.last = np.maximum(low, begins), np.minimum(high, ends - self.length)
+        self.span_start, self.span_end = self.first, self.last + self.length
         self.shared = texts.span_hashes(self.sums, high, low + self.length) & np.uint64(0xFFFFFFFFFFFF0000)
-        cut = (self.span_start - low) * cell * 2 + (high + self.length - self.span_end)
+        cut = (self.first - low) * period + (high - self.last)
         self.spanned = texts.mix(texts.span_hashes(self.sums, self.span_start, self.span_end) + cut.astype(np.uint64)) >> np.uint64(24)
 
-    def _sample(self, gram: int) -> np.ndarray:
-        """For every suffix, the position of the least hash in its first bytes; of equal ones the last."""
-        n = len(self.data)
-        bits = np.uint64(max(24, n.bit_length()))
-        at = np.arange(n - gram + 1)
-        least = texts.span_hashes(self.sums, at, at + gram) >> bits << bits
-        least |= (np.uint64(n) - at.astype(np.uint64))
-        width, wanted = 1, self.length - gram + 1
-        while width < wanted:
-            step = min(width, wanted - width)
-            least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
-            width += step
-        found = np.zeros(n, np.int64)
-        found[: len(least)] = n - (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        return found
-
     def hashes(self, starts: np.ndarray) -> np.ndarray:
         return texts.span_hashes(self.sums, starts, starts + self.length)
 
     def inside(self, cells: np.ndarray) -> np.ndarray:
-        """All suffixes of the given cells."""
-        sizes = self.last[cells] - self.first[cells] + 1
-        return np.repeat(self.first[cells] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        """All suffixes of the given cells, each once although cells overlap."""
+        edges = np.bincount(self.first[cells], minlength=len(self.sums) + 1) - np.bincount(self.last[cells] + 1, minlength=len(self.sums) + 1)
+        return np.flatnonzero(np.cumsum(edges) > 0)
 
 
 def _named_pieces(batches):
@@ -157,8 +136,7 @@ def _distinct_cells(found: Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray
     new = np.append(True, (shared[1:] != shared[:-1]) | (spanned[1:] != spanned[:-1]))[: len(order)]
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(new) - 1
-    places = np.unique(found.high, return_index=True)[1]  # cells of two sampled positions can be at one place
-    return shared[new], spanned[new], which, np.bincount(which[places], minlength=int(new.sum()))
+    return shared[new], spanned[new], which, np.bincount(which, minlength=int(new.sum()))
 
 
 def _ask_cells(size, buckets: int):

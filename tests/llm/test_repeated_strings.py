@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tessera.llm import texts
-from tessera.llm.repeated_strings import remove_repeated_strings
+from tessera.llm.repeated_strings import COVER, PERIOD, remove_repeated_strings
 
 
 def expected(docs, length):
@@ -30,12 +30,12 @@ def corpus(seed):
     return docs + [(150, None), (151, ""), (152, "a" * 300), (153, "ab" * 200), (None, docs[3][1]), (3, docs[3][1]), (154, "a" * 21)]
 
 
-@pytest.mark.parametrize("seed, length, gram, cell", [(1, 20, 4, 4), (2, 20, 20, 3), (3, 25, 8, 8), (4, 200, 40, 32)])
-def test_removed_bytes_equal_a_search_of_every_string(spark, monkeypatch, seed, length, gram, cell):
+@pytest.mark.parametrize("seed, length, period, cover", [(1, 20, 13, (0, 1, 3, 9)), (2, 20, 7, (1, 2, 4)), (3, 25, 1, (0,)), (4, 200, PERIOD, COVER)])
+def test_removed_bytes_equal_a_search_of_every_string(spark, monkeypatch, seed, length, period, cover):
     monkeypatch.setattr(texts, "BLOCK_BYTES", 1000)
     docs = corpus(seed)
     frame = spark.createDataFrame([(k, t, "x") for k, t in docs], "doc_id int, text string, kept string").repartition(3, "doc_id")
-    rows = remove_repeated_strings(frame, length=length, gram=gram, cell=cell).collect()
+    rows = remove_repeated_strings(frame, length=length, period=period, cover=cover).collect()
     got = sorted([(r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows], key=str)
     assert got == expected(docs, length)
 
