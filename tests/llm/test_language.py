@@ -1,6 +1,6 @@
 import random
 
-from tessera.llm.language import fit_languages, tell_languages
+from tessera.llm.language import fit_languages, fit_languages_and_bound, tell_languages
 
 SYLLABLES = {"en": "th er on an the and ing", "de": "sch ein ung der keit ü ge", "fr": "eau ou é ment la que ê", "xx": "кра зо ми ла"}
 
@@ -32,3 +32,16 @@ def test_one_language_and_none(spark):
     for unlabelled in (docs.where("lang is null"), docs.limit(0)):
         told = tell_languages(docs, fit_languages(unlabelled)).collect()
         assert [(r.lang_pred, r.score) for r in told] == [("und", 0.0)] * 3
+
+
+def test_texts_beyond_the_first_sample_count(spark):
+    rng = random.Random(4)  # invented words
+    rows = [(i, language := ["en", "de"][i % 2], sentence(rng, language)) for i in range(800)]
+    # A second kind of German, too rare for a sample of a few texts to hold much of it.
+    rows += [(i, "de", sentence(rng, "fr")) for i in range(800, 840)]
+    docs = spark.createDataFrame(rows, "doc_id int, lang string, text string")
+    model, bound = fit_languages_and_bound(docs, sample=10)
+    found = tell_languages(docs, model)
+    assert found.where("lang <> lang_pred").count() == 0
+    misfits = found.where(f"score < {bound}").count()
+    assert 0 < bound < 1 and misfits <= 0.02 * len(rows)
