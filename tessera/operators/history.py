@@ -89,17 +89,44 @@ def deduplicate_report(report: DataFrame, key: Sequence[str] = REPORT_KEY) -> tu
     differ between the rows of a line are taken from the first in code-point
     order.
     """
-    coded = report.where(F.col("subcuenta").isNotNull())
-    converted = coded.withColumn("persona_natural", colombian_to_decimal(F.col("persona_natural")))
-    others = [c for c in report.columns if c not in key]
-    lines = converted.groupBy(*key).agg(
-        *[F.min(c).alias(c) for c in others],
-        F.greatest(*[F.coalesce((F.min(c) < F.max(c)).cast("int"), F.lit(0)) for c in AMOUNTS]).alias("_differs"),
+    judged = judged_rows(report, key)
+    aside = judged.where("_differs").select(*report.columns).unionByName(report.where(F.col("subcuenta").isNull()))
+    return _one_row_per_line(judged, report.columns, key), aside
+
+
+def judged_rows(report: DataFrame, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """The rows with a code, each with the values of its line, whether they differ, and its number in the line.
+
+    Rows move once, to the other cut-offs of their series, so that what follows
+    over a series needs no further shuffle.  The windows hold one line.
+    """
+    placed = report.where(F.col("subcuenta").isNotNull()).repartition(*[c for c in key if c != "fechacorte"])
+    line = Window.partitionBy(*key).orderBy("fechacorte")
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = {c: F.col(c) for c in report.columns if c not in key} | {"persona_natural": F.col("_natural")}
+    least = {f"_line_{c}": F.min(value).over(whole) for c, value in values.items()}
+    differs = F.greatest(*[F.coalesce(F.min(values[c]).over(whole) < F.max(values[c]).over(whole), F.lit(False)) for c in AMOUNTS])
+    return placed.withColumn("_natural", colombian_to_decimal(F.col("persona_natural"))).select(
+        *report.columns, *[value.alias(c) for c, value in least.items()], differs.alias("_differs"), F.row_number().over(line).alias("_row")
     )
-    contradictory = lines.where("_differs = 1").select(*[F.col(c).alias(f"_key_{c}") for c in key])
-    same_line = [coded[c].eqNullSafe(contradictory[f"_key_{c}"]) for c in key]
-    aside = coded.join(contradictory, same_line, "left_semi").unionByName(report.where(F.col("subcuenta").isNull()))
-    return lines.where("_differs = 0").select(*report.columns), aside
+
+
+def _one_row_per_line(judged: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    return judged.where("_row = 1 and not _differs").select(*[F.col(c if c in key else f"_line_{c}").alias(c) for c in columns])
+
+
+def store_deduplicated(report: DataFrame, lines_path: str, aside_path: str, key: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """Write both tables of ``deduplicate_report`` from one pass over the report, and return the first as read back."""
+    spark, columns = report.sparkSession, report.columns
+    # Lines and contradictory rows share their columns: the latter also keep the individuals' part as it was written.
+    values = [F.when(F.col("_differs"), F.col(c)).otherwise(F.col(f"_line_{c}")).alias(c) for c in columns if c not in (*key, "persona_natural")]
+    natural = F.when(~F.col("_differs"), F.col("_line_persona_natural")).alias("_natural")
+    written = F.when(F.col("_differs"), F.col("persona_natural")).alias("persona_natural")
+    judged_rows(report, key).where("_differs or _row = 1").select(*key, *values, natural, written, "_differs").write.mode("overwrite").parquet(lines_path)
+    stored = spark.read.parquet(lines_path)
+    aside = stored.where("_differs").select(*columns).unionByName(report.where(F.col("subcuenta").isNull()))
+    aside.write.mode("overwrite").parquet(aside_path)
+    return stored.where("not _differs").withColumn("persona_natural", F.col("_natural")).select(*columns)
 
 
 def wide_report(lines: DataFrame, codes: Sequence[int] = CONCEPT_CODES) -> DataFrame:

@@ -76,3 +76,9 @@ def test_forecast_follows_yearly_growth_and_ignores_later_reports(spark):
     found = {(r.codigoentidad, r.month.month): r.forecast for r in outlook.portfolio_forecast(lines(spark, rows), Roles((85,), ()), START).collect()}
     assert {bank for bank, _ in found} == {1, 3} and found[3, 12] == 7
     assert found[1, 12] == pytest.approx(1e6 * 1.2**4, rel=0.02)
+
+
+def test_a_series_is_judged_where_its_lines_were_counted(spark, sf001):
+    judged = outlook.implausible_values(deduplicate_report(read_card_report(spark, sf001))[0])
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
