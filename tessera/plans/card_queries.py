@@ -507,9 +507,7 @@ def year_to_date_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report with every line counted once; contradictory lines and rows without a code go to their own table."""
-    kept, aside = history.deduplicate_report(_report(spark, folder))
-    aside.write.mode("overwrite").parquet(stored_path(spark, "contradictory_lines", folder))
-    return kept
+    return history.store_deduplicated(_report(spark, folder), stored_path(spark, "single_lines", folder), stored_path(spark, "contradictory_lines", folder))
 
 
 def wide_report(spark: SparkSession, folder: str) -> DataFrame:

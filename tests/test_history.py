@@ -63,7 +63,7 @@ def test_year_to_date_needs_no_row_in_the_same_month(spark):
     assert found == {(2024, 1): (10, None, None), (2024, 12): (15, None, None), (2025, 2): (20, 10, 2.0)}
 
 
-def test_contradictory_lines_are_set_aside(spark):
+def test_contradictory_lines_are_set_aside(spark, scratch):
     made = report(
         spark,
         (1, None, 1, "2025-01-31", 85, None),
@@ -77,3 +77,6 @@ def test_contradictory_lines_are_set_aside(spark):
     kept, aside = history.deduplicate_report(made)
     assert [(r.codigoentidad, r.nombreentidad, r.persona_natural, r.total_tarjetas) for r in kept.collect()] == [(1, "A", 1, 3)]
     assert rows(aside) == rows(made.where("codigoentidad > 1"))
+    stored = history.store_deduplicated(made, f"{scratch}/lines", f"{scratch}/aside")
+    assert rows(stored) == rows(kept) and stored.schema.simpleString() == kept.schema.simpleString()
+    assert rows(spark.read.parquet(f"{scratch}/aside")) == rows(aside)
