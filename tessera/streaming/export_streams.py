@@ -178,15 +178,18 @@ class ParsedRowsSink(ExportLineSink):
 
 
 class ExportStreamSink(ParsedRowsSink):
-    """The merged report and its measures per cut-off."""
+    """The merged report and its measures per cut-off.
+
+    Only cut-offs that extracts touch are stored; the others stay in the base.
+    """
 
     def __init__(self, base: DataFrame, roles: risk.Roles, root: str):
         super().__init__(base, root)
         self.roles = roles
 
     def _initialize(self) -> None:
-        """Write the starting state: the base report, its measures per cut-off, empty extract tables."""
-        write_partitioned(self.base.select(*MERGED_COLUMNS), self.path("merged"), "fechacorte")
+        """Write the starting state: the base report's measures per cut-off, no merged cut-off, empty extract tables."""
+        self.base.limit(0).select(*MERGED_COLUMNS).write.mode("overwrite").partitionBy("fechacorte").parquet(self.path("merged"))
         measures = risk.risk_measures(self.base, self.roles, ["fechacorte"]).select(*_columns(PORTFOLIO_SCHEMA))
         self._write_version(measures, "portfolio_by_cutoff", INITIAL_VERSION)
         super()._initialize()
@@ -202,8 +205,9 @@ class ExportStreamSink(ParsedRowsSink):
         self._write_version(kept.unionByName(measures), "portfolio_by_cutoff", batch_id)
 
     def merged_report(self) -> DataFrame:
-        """The merged report as it stands."""
-        return self._read("merged", CARD_REPORT_SCHEMA).select(*REPORT_COLUMNS)
+        """The merged report as it stands: the cut-offs that extracts touch as stored, all others from the base."""
+        merged = self._read("merged", CARD_REPORT_SCHEMA).select(*REPORT_COLUMNS)
+        return restrict_to(self.base, merged, "fechacorte", keep=False).select(*REPORT_COLUMNS).unionByName(merged)
 
     def portfolio_by_cutoff(self) -> DataFrame:
         """Market portfolio, impairment and risk index per cut-off, newest version."""

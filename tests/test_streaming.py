@@ -103,3 +103,11 @@ def test_header_after_data_lines(spark, sf0001, scratch):
     sink.apply_batch(lines.where(F.col("linea") == 1), 1)
     expected = merge.merge_report(base, valid_export_rows(lines))
     assert _norm(map(tuple, sink.merged_report().collect())) == _norm(map(tuple, expected.collect()))
+
+
+def test_only_cutoffs_in_extracts_are_stored(spark, sf0001, scratch):
+    base = read_card_report(spark, sf0001)
+    sink = ExportStreamSink(base, risk.load_roles(read_risk_roles(spark, sf0001)), scratch)
+    sink.ensure_initialized()
+    assert spark.read.schema(base.schema).parquet(f"{scratch}/merged").isEmpty()
+    assert _norm(map(tuple, sink.merged_report().collect())) == _norm(map(tuple, base.collect()))
