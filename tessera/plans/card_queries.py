@@ -324,7 +324,7 @@ def apply_delivery(base: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     parsed.unpersist()
     staged = spark.read.parquet(staged_path)
     # Written as it comes, so rows of untouched cut-offs go from scan to file without a shuffle.
-    merge.merge_report(base, staged).write.mode("overwrite").parquet(merged_path)
+    merge.merge_report(base, staged).write.mode("overwrite").option("compression", "zstd").parquet(merged_path)
     return spark.read.parquet(merged_path).select(*REPORT_COLUMNS)
 
 

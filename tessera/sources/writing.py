@@ -13,7 +13,7 @@ def write_partitioned(df: DataFrame, path: str, columns: str | list[str], dynami
     only the partitions present in ``df`` are replaced.
     """
     columns = [columns] if isinstance(columns, str) else list(columns)
-    writer = df.hint("rebalance", *columns).write.mode("overwrite")
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("compression", "zstd")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*columns).parquet(path)
