@@ -70,18 +70,21 @@ def ingest_csv(
     other amounts are converted from '1.234,56' text as well.
     """
     records = csv_records(spark, path).select("file", F.regexp_replace("record", r"\r\z", "").alias("record")).where("record <> ''")
-    lines = records.select("file", F.transform(split_csv_line(F.col("record")), lambda field: F.when(field != "", unquote(field))).alias("texts"))
-    names = F.transform("texts", lambda text: F.upper(F.trim(F.regexp_replace(text, "^\ufeff", ""))))
-    is_header = F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(map(str.upper, REPORT_COLUMNS))]), F.lit(False))
-    headers = lines.where(is_header).groupBy("file").agg(F.first(names).alias("names"))
-    data = join_small(lines.where(~is_header), headers, on="file", how="left")
+    texts = F.transform(split_csv_line(F.col("record")), lambda field: F.when(field.startswith('"'), unquote(field)).when(field != "", field))
+    names = F.transform(texts, lambda text: F.upper(F.trim(F.regexp_replace(text, "^\ufeff", ""))))
+    # Only a record that mentions a column name is split to see whether it is a header.
+    named = F.upper("record").contains(REPORT_COLUMNS[0].upper())
+    is_header = F.when(named, F.coalesce(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(map(str.upper, REPORT_COLUMNS))]), F.lit(False))).otherwise(False)
+    headers = checkpointed(records.where(is_header).groupBy("file").agg(F.first(names).alias("names")))
+    places = headers.select("file", *[F.array_position("names", c.upper()).cast("int").alias(f"at_{c}") for c in REPORT_COLUMNS])
+    data = join_small(records.where(~is_header), places, on="file", how="left").withColumn("texts", texts)
 
     def text(name: str) -> Column:
         place = (
-            F.when(F.col("names").isNull(), F.raise_error(F.concat(F.lit("no header in "), "file")).cast("int"))
+            F.when(F.col(f"at_{name}").isNull(), F.raise_error(F.concat(F.lit("no header in "), "file")).cast("int"))
             .when(F.size("texts") != len(REPORT_COLUMNS), F.raise_error(F.concat(F.lit("wrong number of fields in "), "file")).cast("int"))
         )
-        return F.element_at("texts", place.otherwise(F.array_position("names", name.upper()).cast("int")))
+        return F.element_at("texts", place.otherwise(F.col(f"at_{name}")))
 
     def typed(name: str, kind: str) -> Column:
         if name == "fechacorte":

@@ -102,3 +102,11 @@ def test_files_without_line_breaks_need_no_shuffle(spark, scratch):
     _write_raw_csv([(1, 7, "x", datetime.date(2025, 12, 31), 1, "Visa", 85, "Saldo", "1", None, None)], path)
     records = csv_records(spark, path)
     assert records.count() == 2 and "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_split_once(spark, scratch):
+    path = os.path.join(scratch, "plain_csv")
+    _write_raw_csv([(1, 7, "x", datetime.date(2025, 12, 31), 1, "Visa", 85, "Saldo", "1,00", None, None)], path)
+    plan = ingest_csv(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line and "regexp_extract_all" in line]
+    assert all("Contains(" in line for line in filters)  # only records that may be headers are split to find out
