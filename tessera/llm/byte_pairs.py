@@ -24,6 +24,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """How the vocabularies of this kind split a text into words."""
 DICTIONARY_BYTES = 8 << 20
 """Text whose words share one dictionary."""
+TASKS_A_PARTITION = 4
+"""Tasks that put texts together, for each shuffle partition: Spark hands the tokens of up to 10,000 texts of a task to Python at once."""
 ROWS_AT_ONCE = 500
 
 
@@ -59,7 +61,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: S
     both = answered.select("dictionary", F.lit(0).alias("kind"), "payload", F.lit(None).cast(row.dataType).alias("row")).unionByName(
         placed.select("dictionary", F.lit(1).alias("kind"), "payload", "row")
     )
-    together = both.repartition(parts, "dictionary").sortWithinPartitions("dictionary", "kind")
+    together = both.repartition(parts * TASKS_A_PARTITION, "dictionary").sortWithinPartitions("dictionary", "kind")
     schema = T.StructType([row, T.StructField("tokens", T.ArrayType(T.IntegerType()))])
     return together.mapInArrow(_assembled, schema).select(*[F.col(f"row.`{c}`").alias(c) for c in carried], "tokens")
 
@@ -101,42 +103,50 @@ def _unpack(payload: bytes):
     return pickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), codec="zstd", asbytes=True))
 
 
-def _numbered(batches, split: str):
-    """For each dictionary: its name, its words in order of appearance, and each text's words as numbers."""
-    find = regex.compile(split).findall
-    for batch in batches:
-        for piece in texts.pieces(batch, 0, DICTIONARY_BYTES):
-            words: dict[str, int] = defaultdict(count().__next__)
-            name = hashlib.blake2b(digest_size=16)
-            placed = []
-            for text in piece.column(0):
-                found = find(text.as_py() or "")
-                name.update(b"%d," % len(found))
-                placed.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
-            for word in map(str.encode, words):
-                name.update(b"%d:" % len(word))
-                name.update(word)
-            yield name.hexdigest(), words, placed, piece
+def _numbered(find, piece: pa.RecordBatch) -> tuple[str, dict[str, int], list[np.ndarray]]:
+    """A dictionary for the texts of ``piece``: its name, its words in order of appearance, and each text's words as numbers."""
+    words: dict[str, int] = defaultdict(count().__next__)
+    name = hashlib.blake2b(digest_size=16)
+    placed = []
+    for text in piece.column(0):
+        found = find(text.as_py() or "")
+        name.update(b"%d," % len(found))
+        placed.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
+    for word in map(str.encode, words):
+        name.update(b"%d:" % len(word))
+        name.update(word)
+    return name.hexdigest(), words, placed
 
 
-def _words(split: str, parts: int):
+def _each_dictionary(split: str, use):
+    """What ``use`` makes of each dictionary and its texts; a dictionary is gone before the next one is built."""
+
     def run(batches):
-        for name, words, _, _ in _numbered(batches, split):
-            by_part = defaultdict(list)
-            for word, number in words.items():
-                by_part[zlib.crc32(word.encode()) % parts].append((word, number))
-            payloads = []
-            for found in by_part.values():
-                found.sort()
-                payloads.append(_pack(([w for w, _ in found], np.array([n for _, n in found], np.uint32))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(payloads), pa.string()), pa.array(list(by_part), pa.int32()), pa.array(payloads, pa.binary())],
-                ["dictionary", "part", "payload"],
-            )
+        find = regex.compile(split).findall
+        for batch in batches:
+            for piece in texts.pieces(batch, 0, DICTIONARY_BYTES):
+                yield use(piece, *_numbered(find, piece))
 
     return run
 
 
+def _words(split: str, parts: int):
+    def asked(_, name, words, placed):
+        by_part = defaultdict(list)
+        for word in words:
+            by_part[zlib.crc32(word.encode()) % parts].append(word)
+        payloads = []
+        for found in by_part.values():
+            found.sort()
+            payloads.append(_pack((found, np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name] * len(payloads), pa.string()), pa.array(list(by_part), pa.int32()), pa.array(payloads, pa.binary())],
+            ["dictionary", "part", "payload"],
+        )
+
+    return _each_dictionary(split, asked)
+
+
 def _encoded(table, split: str):
     def run(batches):
         encoder = tiktoken.Encoding("words", pat_str=split, mergeable_ranks=table.value, special_tokens={})
@@ -148,25 +158,23 @@ def _encoded(table, split: str):
                 if part != current:
                     known, current = {}, part
                 words, numbers = _unpack(payload.as_py())
-                new = [w for w in words if w not in known]
-                known.update(zip(new, map(encoder.encode_ordinary, new), strict=True))
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoder.encode_ordinary(word), small).tobytes()
                 ids = [known[w] for w in words]
-                sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
-                payloads.append(texts.pack(numbers, sizes, np.fromiter((t for x in ids for t in x), small, int(sizes.sum()))))
+                sizes = np.fromiter(map(len, ids), np.uint32, len(ids)) // np.uint32(np.dtype(small).itemsize)
+                payloads.append(texts.pack(numbers, sizes, np.frombuffer(b"".join(ids), small)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(payloads, pa.binary())], ["dictionary", "payload"])
 
     return run
 
 
 def _positions(split: str):
-    def run(batches):
-        for name, _, placed, piece in _numbered(batches, split):
-            payloads = [texts.pack(p) for p in placed]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(placed), pa.string()), pa.array(payloads, pa.binary()), piece.column(1)], ["dictionary", "payload", "row"]
-            )
+    def placed_texts(piece, name, words, placed):
+        payloads = pa.array([texts.pack(p) for p in placed], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([name] * len(placed), pa.string()), payloads, piece.column(1)], ["dictionary", "payload", "row"])
 
-    return run
+    return _each_dictionary(split, placed_texts)
 
 
 def _assembled(batches):

@@ -31,6 +31,8 @@ PENALTY, NEAR, STEPS_AGAIN = 1e-4, 0.002, 100
 MISFITS = 0.01
 """Share of labelled texts that may score below the bound for texts in no learned language."""
 ROWS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 17
+"""Text whose byte pairs and triples are counted at once; the arrays for it take some fifty bytes per text byte."""
 
 LETTERS = texts.LOWER.copy()
 LETTERS[:128][~texts.IN_WORD[:128]] = 32
@@ -156,11 +158,13 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs and triples in each whole text."""
     n = len(offsets) - 1
     counts = np.zeros(n * BUCKETS)
-    for start in range(int(offsets[0]), int(offsets[-1]), texts.BLOCK_BYTES):
-        end = min(start + texts.BLOCK_BYTES, int(offsets[-1]))
+    for start in range(int(offsets[0]), int(offsets[-1]), BYTES_AT_ONCE):
+        end = min(start + BYTES_AT_ONCE, int(offsets[-1]))
         part = LETTERS[data[start : min(end + 2, int(offsets[-1]))]].astype(np.int32)
         owner = np.repeat(np.arange(n), np.diff(np.clip(offsets, start, end)))
         until = offsets[owner + 1] - start
+        first = owner[0]
+        own = counts[first * BUCKETS : (owner[-1] + 1) * BUCKETS]
         for width in (2, 3):
             m = min(end - start, len(part) - width + 1)
             if m <= 0:
@@ -169,9 +173,10 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             if width == 3:
                 code += part[2 : m + 2] * 66041 + 7
             whole = np.arange(m) + width <= until[:m]
-            counts += np.bincount((owner[:m] * BUCKETS + (code ^ (code >> 11)) % BUCKETS)[whole], minlength=len(counts))
+            own += np.bincount(((owner[:m] - first) * BUCKETS + (code ^ (code >> 11)) % BUCKETS)[whole], minlength=len(own))
     counts = counts.reshape(n, BUCKETS)
-    return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32)
+    counts /= np.maximum(1, counts.sum(axis=1, keepdims=True))
+    return np.sqrt(counts, out=counts).astype(np.float32)
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -38,3 +40,19 @@ def test_blocks_whose_words_run_together_alike_stay_apart(spark, ranks):
     docs = spark.createDataFrame([(0, "a"), (0, "b"), (1, "ab"), (1, "ab")], "part int, text string").repartitionByRange(2, "part")
     assert docs.rdd.getNumPartitions() == 2
     assert {(r.text, bytes(r.decoded)) for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()} == {("a", b"a"), ("b", b"b"), ("ab", b"ab")}
+
+
+def test_only_one_dictionary_is_held_at_a_time(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "DICTIONARY_BYTES", 400_000)
+    texts = [" ".join(f"{chr(97 + i)}{n:x}" for n in range(j, 50_000, 20)) for i in range(5) for j in range(20)]
+
+    def peak(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        tracemalloc.start()
+        found = sum(1 for _ in byte_pairs._words(byte_pairs.SPLIT, 4)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, most
+
+    (one, least), (all_of_them, most) = peak(texts[:20]), peak(texts)
+    assert one == 1 and all_of_them >= 4 and most < 1.3 * least

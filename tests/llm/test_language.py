@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from tessera.llm.language import fit_languages, fit_languages_and_bound, tell_languages
+import numpy as np
+
+from tessera.llm.language import BUCKETS, features, fit_languages, fit_languages_and_bound, tell_languages
 
 SYLLABLES = {"en": "th er on an the and ing", "de": "sch ein ung der keit ü ge", "fr": "eau ou é ment la que ê", "xx": "кра зо ми ла"}
 
@@ -45,3 +48,13 @@ def test_texts_beyond_the_first_sample_count(spark):
     assert found.where("lang <> lang_pred").count() == 0
     misfits = found.where(f"score < {bound}").count()
     assert 0 < bound < 1 and misfits <= 0.02 * len(rows)
+
+
+def test_counting_letters_takes_little_more_than_the_counts():
+    data, offsets = np.tile(np.arange(60, 124, dtype=np.uint8), 16_000), np.arange(257) * 4000
+    tracemalloc.start()
+    found = features(data, offsets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.shape == (256, BUCKETS) and np.allclose((found**2).sum(axis=1), 1)
+    assert most < 3 * 8 * found.size
